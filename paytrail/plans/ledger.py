@@ -103,8 +103,8 @@ def _tags(base_keys: DataFrame, rto: DataFrame, rt: DataFrame, payment_scope: Se
 def _order_type() -> F.Column:
     return F.concat(
         F.lit("Sale"),
-        F.when(F.col("_in_rto"), F.lit(" + RTO")).otherwise(F.lit("")),
-        F.when(F.col("_in_rt"), F.lit(" + RT")).otherwise(F.lit("")),
+        F.when(F.coalesce(F.col("_in_rto"), F.lit(False)), F.lit(" + RTO")).otherwise(F.lit("")),
+        F.when(F.coalesce(F.col("_in_rt"), F.lit(False)), F.lit(" + RT")).otherwise(F.lit("")),
     )
 
 
@@ -207,28 +207,45 @@ def build_ledger(
     join_keys = [*payment_scope, "order_id"]
     base = order_base(sales, sales_scope)
     f = forward_by_order(fwd, payment_scope).select(
-        *join_keys, *[F.col(c).alias("f_" + c) for c in ("ctt", "logistics", "add_pre", "add_post", "actual", "pending")]
+        *join_keys, *[F.col(c).alias("f_" + c) for c in FORWARD_PARTS]
     )
     r = reverse_by_order(rev, payment_scope).select(
-        *join_keys, *[F.col(c).alias("r_" + c) for c in ("ctt", "logistics", "add_pre", "add_post", "pending")]
+        *join_keys, *[F.col(c).alias("r_" + c) for c in REVERSE_PARTS]
     )
     joined = _tags(base, rto, rt, payment_scope).join(f, join_keys, "left").join(r, join_keys, "left")
+    return ledger_from_parts(joined, sales_scope, tolerance)
+
+
+# Per-order sums the ledger formulas read, forward and reverse.
+FORWARD_PARTS = ("ctt", "logistics", "add_pre", "add_post", "actual", "pending")
+REVERSE_PARTS = ("ctt", "logistics", "add_pre", "add_post", "pending")
+
+
+def ledger_from_parts(parts: DataFrame, scope: Sequence[str] = (), tolerance: float = DEFAULT_TOLERANCE) -> DataFrame:
+    """Apply the ledger formulas to one row of per-order parts.
+
+    ``parts`` has ``order_id``, the first sales line's ``seller_price``,
+    ``order_status``, ``payment_method`` and ``article_type``, return
+    membership flags ``_in_rto`` / ``_in_rt`` with the last ``rto_value`` /
+    ``rt_value``, and the forward (``f_*``) and reverse (``r_*``) sums; a
+    missing sum counts as 0.  Batch and streaming ledgers share this step.
+    """
 
     def z(name: str) -> F.Column:
-        return F.coalesce(F.col(name), F.lit(0).cast(OUT_MONEY))
+        return F.coalesce(out_money(F.col(name)), F.lit(0).cast(OUT_MONEY))
 
-    staged = joined.select(
-        *sales_scope,
+    staged = parts.select(
+        *scope,
         "order_id",
         _order_type().alias("order_type"),
-        "seller_price",
+        out_money(F.col("seller_price")).alias("seller_price"),
         "order_status",
         "payment_method",
         "article_type",
         out_money(F.coalesce(F.col("rto_value"), F.lit(0))).alias("rto_value"),
         out_money(F.coalesce(F.col("rt_value"), F.lit(0))).alias("rt_value"),
         out_money(
-            F.col("seller_price")
+            out_money(F.col("seller_price"))
             - F.abs(z("f_ctt"))
             - F.abs(z("f_logistics"))
             - F.abs(z("f_add_pre"))
@@ -247,7 +264,7 @@ def build_ledger(
             "net_amount": out_money(F.col("fwd_received") - F.col("rev_deducted")),
         }
     )
-    return staged.withColumn("payment_status", payment_status(tolerance)).select(*sales_scope, *LEDGER_COLUMNS)
+    return staged.withColumn("payment_status", payment_status(tolerance)).select(*scope, *LEDGER_COLUMNS)
 
 
 def order_settlement(

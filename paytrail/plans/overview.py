@@ -121,7 +121,7 @@ def _dated_sums(lines: DataFrame, value_name: str) -> DataFrame | None:
     return sum_then_unpivot(lines, dates, "column", value_name)
 
 
-def _column_date(col: F.Column) -> F.Column:
+def column_date(col: F.Column) -> F.Column:
     """Date named by a ``Settlement_on_YYYY_MM_DD`` column."""
     return F.to_date(F.substring(col, len("Settlement_on_") + 1, 10), "yyyy_MM_dd")
 
@@ -156,7 +156,7 @@ def settlement_calendar(fwd: DataFrame, rev: DataFrame) -> DataFrame:
     return (
         per_date.where((F.col("forward_sum") != 0) | (F.col("reverse_sum") != 0))
         .select(
-            _column_date(F.col("column")).alias("settlement_date"),
+            column_date(F.col("column")).alias("settlement_date"),
             out_money(F.col("forward_sum")).alias("forward_sum"),
             out_money(F.col("reverse_sum")).alias("reverse_sum"),
             out_money(F.col("forward_sum") + F.col("reverse_sum")).alias("net_sum"),
