@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from paytrail.functions.cleaning import OUT_MONEY, out_money
 from paytrail.functions.numeric import percent_of_at_least_one
 from paytrail.functions.text import in_list
-from paytrail.plans.ledger import LEDGER_COLUMNS, build_ledger
+from paytrail.plans.ledger import LEDGER_COLUMNS, LEDGER_SQL_COLUMNS, build_ledger, ledger_sql_ctes
 from paytrail.sources import history as H
 from paytrail.sources.reports import ReportSet
 
@@ -236,3 +236,27 @@ def browse_history(store: H.HistoryStore, table: str, month: str | None = None)
     if table == H.LEDGER_TABLE:
         return df.select(*LEDGER_COLUMNS, "month_label", "saved_at")
     return df
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) over the raw report tables.
+# ---------------------------------------------------------------------------
+
+# Default close time of a month label in DuckDB: 00:00 UTC on the 5th of the next month.
+CLOSE_TIME_SQL = "(strptime('1 ' || {label}, '%d %B %Y') + INTERVAL 1 MONTH + INTERVAL 4 DAY)"
+
+SETTLEMENT_SNAPSHOT_SQL = f"""WITH {ledger_sql_ctes(sales_scoped=True, payments_scoped=True)}
+SELECT {LEDGER_SQL_COLUMNS}, scope AS month_label, {CLOSE_TIME_SQL.format(label="scope")} AS saved_at
+FROM ledger"""
+
+ALL_MONTHS_RECONCILIATION_SQL = f"""WITH {ledger_sql_ctes(sales_scoped=True, payments_scoped=False)}
+SELECT {LEDGER_SQL_COLUMNS}, scope AS sales_month FROM ledger"""
+
+LATE_SETTLED_ORDERS_SQL = f"""WITH
+snap AS ({SETTLEMENT_SNAPSHOT_SQL}),
+every AS ({ALL_MONTHS_RECONCILIATION_SQL})
+SELECT e.sales_month, e.order_id, m.payment_status AS month_status, e.payment_status AS final_status,
+  m.fwd_received AS month_received, e.fwd_received AS final_received,
+  m.fwd_difference AS month_difference, e.fwd_difference AS final_difference
+FROM snap m JOIN every e ON m.month_label = e.sales_month AND m.order_id = e.order_id
+WHERE m.payment_status IN ('Not Received', 'Pending') AND e.payment_status = 'Received'"""

@@ -398,21 +398,36 @@ def settlement_summary(ledger: DataFrame) -> DataFrame:
 # Reference SQL (DuckDB) over the raw report tables, used to test the above.
 # ---------------------------------------------------------------------------
 
-_LEDGER_CTES = f"""
+def ledger_sql_ctes(sales_scoped: bool = False, payments_scoped: bool = False, sales_filter: str = "TRUE") -> str:
+    """CTEs ``base``, ``fs``, ``rs``, ``tags`` and ``ledger`` of the reference ledger query.
+
+    With ``sales_scoped`` every CTE carries a ``scope`` column (the sales
+    line's upload month); with ``payments_scoped`` too, payments and returns
+    are matched within the same month.  ``sales_filter`` restricts the sales
+    lines.
+    """
+    s_scope = "report_month" if sales_scoped else "''"
+    p_scope = "report_month" if payments_scoped else "''"
+    on = "USING (scope, order_id)" if payments_scoped else "USING (order_id)"
+
+    def side(name: str) -> str:
+        return name if payments_scoped else f"(SELECT * EXCLUDE (scope) FROM {name})"
+
+    return f"""
 s AS ({SALES}),
 f AS ({FWD}),
 r AS ({REV}),
 o AS ({RTO}),
 t AS ({RT}),
 base AS (
-  SELECT order_release_id AS order_id, line_no AS first_line_no,
+  SELECT {s_scope} AS scope, order_release_id AS order_id, line_no AS first_line_no,
          CAST(seller_price AS DECIMAL(20,2)) AS seller_price, order_status, payment_method,
          article_type, SKU, CAST(invoiceamount AS DECIMAL(20,2)) AS invoiceamount
-  FROM s WHERE order_release_id IS NOT NULL
-  QUALIFY row_number() OVER (PARTITION BY order_release_id ORDER BY line_no) = 1
+  FROM s WHERE order_release_id IS NOT NULL AND ({sales_filter})
+  QUALIFY row_number() OVER (PARTITION BY {s_scope}, order_release_id ORDER BY line_no) = 1
 ),
 fs AS (
-  SELECT order_release_id AS order_id,
+  SELECT {p_scope} AS scope, order_release_id AS order_id,
     CAST(sum(total_commission_plus_tcs_tds_deduction) AS DECIMAL(20,2)) AS ctt,
     CAST(sum(total_logistics_deduction) AS DECIMAL(20,2)) AS logistics,
     CAST(sum(forwardAdditionalCharges_prepaid) AS DECIMAL(20,2)) AS add_pre,
@@ -420,36 +435,37 @@ fs AS (
     CAST(sum(total_actual_settlement) AS DECIMAL(20,2)) AS actual,
     CAST(sum(total_expected_settlement) AS DECIMAL(20,2)) AS expected,
     CAST(sum(amount_pending_settlement) AS DECIMAL(20,2)) AS pending
-  FROM f WHERE order_release_id IS NOT NULL GROUP BY 1
+  FROM f WHERE order_release_id IS NOT NULL GROUP BY 1, 2
 ),
 rs AS (
-  SELECT order_release_id AS order_id,
+  SELECT {p_scope} AS scope, order_release_id AS order_id,
     CAST(sum(total_commission_plus_tcs_tds_deduction) AS DECIMAL(20,2)) AS ctt,
     CAST(sum(total_logistics_deduction) AS DECIMAL(20,2)) AS logistics,
     CAST(sum(reverseAdditionalCharges_prepaid) AS DECIMAL(20,2)) AS add_pre,
     CAST(sum(reverseAdditionalCharges_postpaid) AS DECIMAL(20,2)) AS add_post,
     CAST(sum(total_actual_settlement) AS DECIMAL(20,2)) AS actual,
     CAST(sum(amount_pending_settlement) AS DECIMAL(20,2)) AS pending
-  FROM r WHERE order_release_id IS NOT NULL GROUP BY 1
+  FROM r WHERE order_release_id IS NOT NULL GROUP BY 1, 2
 ),
 rto_last AS (
-  SELECT order_release_id AS order_id, rto_value FROM o WHERE order_release_id IS NOT NULL
-  QUALIFY row_number() OVER (PARTITION BY order_release_id ORDER BY line_no DESC) = 1
+  SELECT {p_scope} AS scope, order_release_id AS order_id, rto_value FROM o WHERE order_release_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY {p_scope}, order_release_id ORDER BY line_no DESC) = 1
 ),
 rt_last AS (
-  SELECT order_release_id AS order_id, rt_value FROM t WHERE order_release_id IS NOT NULL
-  QUALIFY row_number() OVER (PARTITION BY order_release_id ORDER BY line_no DESC) = 1
+  SELECT {p_scope} AS scope, order_release_id AS order_id, rt_value FROM t WHERE order_release_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY {p_scope}, order_release_id ORDER BY line_no DESC) = 1
 ),
 tags AS (
-  SELECT b.order_id,
+  SELECT b.scope, b.order_id,
     'Sale' || CASE WHEN o.order_id IS NOT NULL THEN ' + RTO' ELSE '' END
            || CASE WHEN t.order_id IS NOT NULL THEN ' + RT' ELSE '' END AS order_type,
     CAST(coalesce(o.rto_value, 0) AS DECIMAL(20,2)) AS rto_value,
     CAST(coalesce(t.rt_value, 0) AS DECIMAL(20,2)) AS rt_value
-  FROM base b LEFT JOIN rto_last o USING (order_id) LEFT JOIN rt_last t USING (order_id)
+  FROM base b LEFT JOIN {side("rto_last")} o {on}
+              LEFT JOIN {side("rt_last")} t {on}
 ),
 calc AS (
-  SELECT b.order_id, g.order_type, b.seller_price, b.order_status, b.payment_method, b.article_type,
+  SELECT b.scope, b.order_id, g.order_type, b.seller_price, b.order_status, b.payment_method, b.article_type,
     g.rto_value, g.rt_value,
     CAST(b.seller_price - abs(coalesce(fs.ctt, 0)) - abs(coalesce(fs.logistics, 0))
          - abs(coalesce(fs.add_pre, 0)) - abs(coalesce(fs.add_post, 0)) AS DECIMAL(20,2)) AS fwd_calculated,
@@ -458,10 +474,12 @@ calc AS (
     CAST(abs(coalesce(rs.ctt, 0)) - abs(coalesce(rs.logistics, 0)) + abs(coalesce(rs.add_pre, 0))
          + abs(coalesce(rs.add_post, 0)) AS DECIMAL(20,2)) AS rev_deducted,
     CAST(coalesce(rs.pending, 0) AS DECIMAL(20,2)) AS rev_pending
-  FROM base b JOIN tags g USING (order_id) LEFT JOIN fs USING (order_id) LEFT JOIN rs USING (order_id)
+  FROM base b JOIN tags g USING (scope, order_id)
+    LEFT JOIN {side("fs")} fs {on}
+    LEFT JOIN {side("rs")} rs {on}
 ),
 ledger AS (
-  SELECT order_id, order_type, seller_price, order_status, payment_method, article_type, rto_value, rt_value,
+  SELECT scope, order_id, order_type, seller_price, order_status, payment_method, article_type, rto_value, rt_value,
     fwd_calculated, fwd_received, CAST(fwd_calculated - fwd_received AS DECIMAL(20,2)) AS fwd_difference,
     fwd_pending, rev_deducted, rev_pending, CAST(fwd_received - rev_deducted AS DECIMAL(20,2)) AS net_amount,
     CASE
@@ -475,15 +493,21 @@ ledger AS (
 )
 """
 
-ORDER_BASE_SQL = f"WITH {_LEDGER_CTES} SELECT * FROM base"
 
-ORDER_TYPE_TAGS_SQL = f"WITH {_LEDGER_CTES} SELECT * FROM tags"
+# Column list of the ledger in reference SQL, without the scope column.
+LEDGER_SQL_COLUMNS = ", ".join(LEDGER_COLUMNS)
+
+_LEDGER_CTES = ledger_sql_ctes()
+
+ORDER_BASE_SQL = f"WITH {_LEDGER_CTES} SELECT * EXCLUDE (scope) FROM base"
+
+ORDER_TYPE_TAGS_SQL = f"WITH {_LEDGER_CTES} SELECT * EXCLUDE (scope) FROM tags"
 
-FORWARD_BY_ORDER_SQL = f"WITH {_LEDGER_CTES} SELECT * FROM fs"
+FORWARD_BY_ORDER_SQL = f"WITH {_LEDGER_CTES} SELECT * EXCLUDE (scope) FROM fs"
 
-REVERSE_BY_ORDER_SQL = f"WITH {_LEDGER_CTES} SELECT * FROM rs"
+REVERSE_BY_ORDER_SQL = f"WITH {_LEDGER_CTES} SELECT * EXCLUDE (scope) FROM rs"
 
-ORDER_SETTLEMENT_SQL = f"WITH {_LEDGER_CTES} SELECT * FROM ledger"
+ORDER_SETTLEMENT_SQL = f"WITH {_LEDGER_CTES} SELECT {LEDGER_SQL_COLUMNS} FROM ledger"
 
 SETTLEMENT_KPIS_SQL = f"""WITH {_LEDGER_CTES}
 SELECT count(*) AS orders,
@@ -501,7 +525,7 @@ SELECT count(*) AS orders,
 FROM ledger"""
 
 SETTLEMENT_SEARCH_SQL = f"""WITH {_LEDGER_CTES}
-SELECT * FROM ledger
+SELECT {LEDGER_SQL_COLUMNS} FROM ledger
 WHERE order_type IN ('Sale + RT', 'Sale + RTO + RT') AND payment_status IN ('Pending', 'Received')
   AND regexp_matches(order_id, '00', 'i') AND abs(fwd_difference) > 100"""
 
