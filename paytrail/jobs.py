@@ -359,3 +359,14 @@ def late_settled_orders(spark: SparkSession, folder: str) -> DataFrame:
     """Orders unpaid in their month that later payments settle."""
     r = _reports(spark, folder)
     return history.late_settled_orders(history.settlement_snapshot(r), history.all_months_reconciliation(r))
+
+
+def settlement_progress_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Per sales month, own-month status against status over all payments."""
+    r = _reports(spark, folder)
+    return history.settlement_progress_by_month(history.settlement_snapshot(r), history.all_months_reconciliation(r))
+
+
+def repeated_payment_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Forward packets reported on more than one payment line."""
+    return packets.repeated_payment_lines(_reports(spark, folder).fwd)

@@ -82,6 +82,44 @@ def late_settled_orders(snapshot: DataFrame, all_months: DataFrame) -> DataFrame
     )
 
 
+def settlement_progress_by_month(snapshot: DataFrame, all_months: DataFrame) -> DataFrame:
+    """Per sales month: orders by own-month status and by status against all payments.
+
+    ``settled_later`` counts orders not Received in their own month's
+    snapshot that are Received once payments of every month are matched.
+    Both inputs have one row per (month, order), so the join never
+    multiplies rows.
+    """
+    month = snapshot.select(
+        F.col("month_label").alias("sales_month"),
+        "order_id",
+        F.col("payment_status").alias("m_status"),
+        F.col("net_amount").alias("m_net"),
+    )
+    final = all_months.select(
+        "sales_month", "order_id", F.col("payment_status").alias("f_status"), F.col("net_amount").alias("f_net")
+    )
+    both = month.join(final, ["sales_month", "order_id"], "inner")
+    m, f = F.col("m_status"), F.col("f_status")
+    zero = F.lit(0).cast(OUT_MONEY)
+    return (
+        both.groupBy("sales_month")
+        .agg(
+            F.count(F.lit(1)).alias("orders"),
+            F.count_if(m == "Received").alias("month_received"),
+            F.count_if(m == "Pending").alias("month_pending"),
+            F.count_if(m == "Not Received").alias("month_not_received"),
+            F.count_if(f == "Received").alias("final_received"),
+            F.count_if(f == "Pending").alias("final_pending"),
+            F.count_if(f == "Not Received").alias("final_not_received"),
+            F.count_if((m != "Received") & (f == "Received")).alias("settled_later"),
+            out_money(F.coalesce(F.sum("m_net"), zero)).alias("month_net"),
+            out_money(F.coalesce(F.sum("f_net"), zero)).alias("final_net"),
+        )
+        .orderBy("sales_month")
+    )
+
+
 def monthly_close(
     reports: ReportSet, month: str, saved_at: dt.datetime, store: H.HistoryStore
 ) -> list[tuple[str, str, int]]:
@@ -260,3 +298,19 @@ SELECT e.sales_month, e.order_id, m.payment_status AS month_status, e.payment_st
   m.fwd_difference AS month_difference, e.fwd_difference AS final_difference
 FROM snap m JOIN every e ON m.month_label = e.sales_month AND m.order_id = e.order_id
 WHERE m.payment_status IN ('Not Received', 'Pending') AND e.payment_status = 'Received'"""
+
+SETTLEMENT_PROGRESS_BY_MONTH_SQL = f"""WITH
+snap AS ({SETTLEMENT_SNAPSHOT_SQL}),
+every AS ({ALL_MONTHS_RECONCILIATION_SQL})
+SELECT e.sales_month, count(*) AS orders,
+  count(*) FILTER (WHERE m.payment_status = 'Received') AS month_received,
+  count(*) FILTER (WHERE m.payment_status = 'Pending') AS month_pending,
+  count(*) FILTER (WHERE m.payment_status = 'Not Received') AS month_not_received,
+  count(*) FILTER (WHERE e.payment_status = 'Received') AS final_received,
+  count(*) FILTER (WHERE e.payment_status = 'Pending') AS final_pending,
+  count(*) FILTER (WHERE e.payment_status = 'Not Received') AS final_not_received,
+  count(*) FILTER (WHERE m.payment_status <> 'Received' AND e.payment_status = 'Received') AS settled_later,
+  CAST(coalesce(sum(m.net_amount), 0) AS DECIMAL(20,2)) AS month_net,
+  CAST(coalesce(sum(e.net_amount), 0) AS DECIMAL(20,2)) AS final_net
+FROM snap m JOIN every e ON m.month_label = e.sales_month AND m.order_id = e.order_id
+GROUP BY e.sales_month ORDER BY e.sales_month"""
