@@ -91,6 +91,38 @@ def _quote(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+# The same rules as SQL text, for building wide projections in one call.
+_EDGE_SQL = "' \\u0009\\u000D\\u000A\\u000C\\u000B'"
+
+
+def quoted(name: str) -> str:
+    """A column name quoted for Spark SQL."""
+    return _quote(name)
+
+
+def strip_edges_sql(expr: str) -> str:
+    return f"btrim(CAST({expr} AS STRING), {_EDGE_SQL})"
+
+
+def clean_id_sql(expr: str) -> str:
+    """SQL text of ``clean_id``."""
+    return f"nullif({strip_edges_sql(expr)}, '')"
+
+
+def money_sql(expr: str) -> str:
+    """SQL text of ``money``."""
+    return f"coalesce(try_cast({strip_edges_sql(expr)} AS DECIMAL(18,4)), CAST(0 AS DECIMAL(18,4)))"
+
+
+def packed_day_sql(expr: str) -> str:
+    """SQL text of ``packed_day``."""
+    text = strip_edges_sql(expr)
+    return (
+        f"CASE WHEN {text} RLIKE '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}( [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}})?$' "
+        f"THEN to_date(coalesce(try_to_timestamp({text}, 'yyyy-MM-dd HH:mm:ss'), try_to_timestamp({text}, 'yyyy-MM-dd'))) END"
+    )
+
+
 def column(name: str) -> Column:
     """Column reference that tolerates dots and spaces in report headers."""
     return F.col(_quote(name))

@@ -370,3 +370,19 @@ def settlement_progress_by_month(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_payment_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Forward packets reported on more than one payment line."""
     return packets.repeated_payment_lines(_reports(spark, folder).fwd)
+
+
+def ingest_uploads(spark: SparkSession, folder: str, canonical_root: str) -> dict[str, str]:
+    """Load an upload folder and store each canonical report partitioned by upload month.
+
+    Rerunning replaces only the months present in the upload.  Returns the
+    path written per report.
+    """
+    from paytrail.sources.files import write_canonical
+
+    written = {}
+    for name, df in _reports(spark, folder).named().items():
+        path = f"{canonical_root.rstrip('/')}/{name}"
+        write_canonical(df, path)
+        written[name] = path
+    return written

@@ -60,6 +60,8 @@ def read_report_csv(
     if number_lines and "line_no" not in table.columns:
         order = [F.asc("_source_file"), F.asc("_block"), F.asc("_file_offset")]
         table = global_rank(table, order, name="line_no")
+    elif not number_lines:
+        table = table.drop("_source_file")
     return table.drop("_block", "_file_offset")
 
 
@@ -83,3 +85,26 @@ def export_report(df: DataFrame, path: str, fmt: str = "csv", single_file: bool
         out.write.mode("overwrite").parquet(path)
     else:
         raise ValueError(f"unknown export format {fmt!r}")
+
+
+def write_canonical(df: DataFrame, path: str) -> None:
+    """Store a canonical report partitioned by ``report_month``.
+
+    Dynamic partition overwrite replaces only the months present in ``df``;
+    months loaded earlier and absent now are left as they are, so loading one
+    new month never rewrites the rest of the table.
+    """
+    (
+        df.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("report_month")
+        .parquet(path)
+    )
+
+
+def read_canonical(spark: SparkSession, path: str, months: Sequence[str] | None = None) -> DataFrame:
+    """A stored canonical report, for the chosen months (partition-pruned) or all."""
+    df = spark.read.option("basePath", path).parquet(path)
+    if months:
+        df = df.where(F.col("report_month").isin(list(months)))
+    return df

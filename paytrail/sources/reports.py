@@ -8,6 +8,7 @@ cast in one projection, so loading is a single narrow stage per report.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from pathlib import PurePath
 
@@ -22,16 +23,7 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
-from paytrail.functions.cleaning import (
-    MONEY,
-    clean_id,
-    column,
-    id_or_null,
-    money,
-    money_or_zero,
-    packed_day,
-    text_or_null,
-)
+from paytrail.functions.cleaning import MONEY, clean_id_sql, money_sql, packed_day_sql, quoted
 from paytrail.sources import schemas as S
 
 
@@ -77,49 +69,58 @@ def _pick(df_columns: list[str], aliases, position: int | None) -> int | None:
     return None
 
 
-def _line_no(df: DataFrame) -> F.Column:
-    if "line_no" not in df.columns:
+def _lit(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def _as(expr: str, name: str) -> str:
+    return f"{expr} AS {quoted(name)}"
+
+
+_NULL_TEXT = "CAST(NULL AS STRING)"
+_ZERO_MONEY = "CAST(0 AS DECIMAL(18,4))"
+
+
+def _require_line_no(columns) -> None:
+    if "line_no" not in columns:
         raise MissingColumnError("report lacks line_no; read files with the readers in paytrail.sources.files")
-    return F.col("line_no").cast(LongType()).alias("line_no")
 
 
-def _report_month(df: DataFrame, report_month: str | None) -> F.Column:
+def _month_sql(columns, report_month: str | None, name_of=lambda n: n) -> str:
     if report_month is not None:
-        return F.lit(report_month).alias("report_month")
-    return text_or_null(df, "report_month").alias("report_month")
+        return _lit(report_month)
+    if "report_month" in columns:
+        return f"CAST({quoted(name_of('report_month'))} AS STRING)"
+    return _NULL_TEXT
+
+
+def _timestamp_sql(df: DataFrame, name: str) -> str:
+    if isinstance(df.schema[name].dataType, TimestampType):
+        return quoted(name)
+    return f"try_cast(CAST({quoted(name)} AS STRING) AS TIMESTAMP)"
 
 
-def _timestamp_or_null(df: DataFrame, name: str) -> F.Column:
-    if name not in df.columns:
-        return F.lit(None).cast(TimestampType())
-    field = df.schema[name].dataType
-    if isinstance(field, TimestampType):
-        return F.col(name)
-    return F.col(name).cast("string").try_cast(TimestampType())
+def _payment_report(raw: DataFrame, ids, texts, moneys, report_month: str | None) -> DataFrame:
+    cols = set(raw.columns)
+    _require_line_no(cols)
+    exprs = [_as("CAST(`line_no` AS BIGINT)", "line_no"), _as(_month_sql(cols, report_month), "report_month")]
+    exprs += [_as(clean_id_sql(quoted(n)) if n in cols else _NULL_TEXT, n) for n in ids]
+    exprs += [_as(f"CAST({quoted(n)} AS STRING)" if n in cols else _NULL_TEXT, n) for n in texts]
+    exprs += [_as(money_sql(quoted(n)) if n in cols else _ZERO_MONEY, n) for n in moneys]
+    exprs += [_as(money_sql(quoted(n)), n) for n in S.settlement_date_columns(raw.columns)]
+    return raw.selectExpr(*exprs)
 
 
 def load_forward_report(raw: DataFrame, report_month: str | None = None) -> DataFrame:
     """Canonical forward (payment-gateway) report, one row per input line."""
     _require(raw, S.FORWARD_REQUIRED, "forward payment")
-    dates = S.settlement_date_columns(raw.columns)
-    cols = [_line_no(raw), _report_month(raw, report_month)]
-    cols += [id_or_null(raw, n).alias(n) for n in S.FORWARD_IDS]
-    cols += [text_or_null(raw, n).alias(n) for n in S.FORWARD_TEXT + S.FORWARD_LEG_TEXT]
-    cols += [money_or_zero(raw, n).alias(n) for n in S.FORWARD_MONEY]
-    cols += [money(column(n)).alias(n) for n in dates]
-    return raw.select(*cols)
+    return _payment_report(raw, S.FORWARD_IDS, S.FORWARD_TEXT + S.FORWARD_LEG_TEXT, S.FORWARD_MONEY, report_month)
 
 
 def load_reverse_report(raw: DataFrame, report_month: str | None = None) -> DataFrame:
     """Canonical reverse (returns) payment report, one row per input line."""
     _require(raw, S.REVERSE_REQUIRED, "reverse payment")
-    dates = S.settlement_date_columns(raw.columns)
-    cols = [_line_no(raw), _report_month(raw, report_month)]
-    cols += [id_or_null(raw, n).alias(n) for n in S.REVERSE_IDS]
-    cols += [text_or_null(raw, n).alias(n) for n in S.REVERSE_TEXT]
-    cols += [money_or_zero(raw, n).alias(n) for n in S.REVERSE_MONEY]
-    cols += [money(column(n)).alias(n) for n in dates]
-    return raw.select(*cols)
+    return _payment_report(raw, S.REVERSE_IDS, S.REVERSE_TEXT, S.REVERSE_MONEY, report_month)
 
 
 def load_sales_sheet(
@@ -144,44 +145,44 @@ def load_sales_sheet(
     if price_at is None:
         raise MissingColumnError("sales sheet lacks a seller price column")
     status_at = _pick(original, S.SALES_STATUS_ALIASES, None)
-
-    def named(name: str):
-        return names[original.index(name)] if name in original else None
-
-    def text(name: str):
-        n = named(name)
-        return column(n).cast("string") if n else F.lit(None).cast(StringType())
-
-    def ident(name: str):
-        n = named(name)
-        return clean_id(column(n)) if n else F.lit(None).cast(StringType())
-
-    def amount(name: str):
-        n = named(name)
-        return money(column(n)) if n else F.lit(0).cast(MONEY)
-
-    line = named("line_no")
-    if line is None:
-        raise MissingColumnError("sales sheet lacks line_no; read files with the readers in paytrail.sources.files")
-    month = F.lit(report_month) if report_month is not None else text("report_month")
-    status = column(names[status_at]).cast("string") if status_at is not None else F.lit(None).cast(StringType())
-    status_meta = {} if status_at is not None else {ABSENT: True}
-    return df.select(
-        column(line).cast(LongType()).alias("line_no"),
-        month.alias("report_month"),
-        clean_id(column(names[oid_at])).alias("order_release_id"),
-        ident("order_id").alias("order_id"),
-        ident("packet_id").alias("packet_id"),
-        text("SKU").alias("SKU"),
-        text("article_type").alias("article_type"),
-        text("payment_method").alias("payment_method"),
-        status.alias("order_status", metadata=status_meta),
-        text("order_packed_date").alias("order_packed_date"),
-        packed_day(text("order_packed_date")).alias("packed_day"),
-        text("state").alias("state"),
-        money(column(names[price_at])).alias("seller_price"),
-        *[amount(n).alias(n) for n in S.SALES_MONEY[1:]],
-    )
+    _require_line_no(original)
+
+    def ref(name: str) -> str | None:
+        return quoted(names[original.index(name)]) if name in original else None
+
+    def text(name: str) -> str:
+        r = ref(name)
+        return f"CAST({r} AS STRING)" if r else _NULL_TEXT
+
+    def ident(name: str) -> str:
+        r = ref(name)
+        return clean_id_sql(r) if r else _NULL_TEXT
+
+    def amount(name: str) -> str:
+        r = ref(name)
+        return money_sql(r) if r else _ZERO_MONEY
+
+    status = f"CAST({quoted(names[status_at])} AS STRING)" if status_at is not None else _NULL_TEXT
+    exprs = [
+        _as(f"CAST({ref('line_no')} AS BIGINT)", "line_no"),
+        _as(_month_sql(original, report_month, lambda n: names[original.index(n)]), "report_month"),
+        _as(clean_id_sql(quoted(names[oid_at])), "order_release_id"),
+        _as(ident("order_id"), "order_id"),
+        _as(ident("packet_id"), "packet_id"),
+        _as(text("SKU"), "SKU"),
+        _as(text("article_type"), "article_type"),
+        _as(text("payment_method"), "payment_method"),
+        _as(status, "order_status"),
+        _as(text("order_packed_date"), "order_packed_date"),
+        _as(packed_day_sql(text("order_packed_date")), "packed_day"),
+        _as(text("state"), "state"),
+        _as(money_sql(quoted(names[price_at])), "seller_price"),
+        *[_as(amount(n), n) for n in S.SALES_MONEY[1:]],
+    ]
+    out = df.selectExpr(*exprs)
+    if status_at is None:
+        out = out.withMetadata("order_status", {ABSENT: True})
+    return out
 
 
 def _load_return_report(
@@ -202,30 +203,21 @@ def _load_return_report(
     if oid_at is None:
         raise MissingColumnError(f"return report lacks an order id column (position {id_position + 1})")
     value_at = _pick(original, (value_name,), value_position)
-    line = names[original.index("line_no")] if "line_no" in original else None
-    if line is None:
-        raise MissingColumnError("return report lacks line_no; read files with the readers in paytrail.sources.files")
+    _require_line_no(original)
 
-    def text(name: str):
-        return column(names[original.index(name)]).cast("string") if name in original else F.lit(None).cast(StringType())
+    def ref(name: str) -> str:
+        return quoted(names[original.index(name)])
 
-    stamp = (
-        _timestamp_or_null(df, names[original.index(stamp_name)])
-        if stamp_name in original
-        else F.lit(None).cast(TimestampType())
-    )
-    value = money(column(names[value_at])) if value_at is not None else F.lit(0).cast(MONEY)
-    month = F.lit(report_month) if report_month is not None else text("report_month")
     exprs = {
-        "line_no": column(line).cast(LongType()),
-        "report_month": month,
-        "order_release_id": clean_id(column(names[oid_at])),
-        stamp_name: stamp,
-        value_name: value,
+        "line_no": f"CAST({ref('line_no')} AS BIGINT)",
+        "report_month": _month_sql(original, report_month, lambda n: names[original.index(n)]),
+        "order_release_id": clean_id_sql(quoted(names[oid_at])),
+        stamp_name: _timestamp_sql(df, names[original.index(stamp_name)]) if stamp_name in original else "CAST(NULL AS TIMESTAMP)",
+        value_name: money_sql(quoted(names[value_at])) if value_at is not None else _ZERO_MONEY,
     }
     for n in text_names:
-        exprs[n] = text(n)
-    return df.select(*[exprs[c].alias(c) for c in out_columns])
+        exprs[n] = f"CAST({ref(n)} AS STRING)" if n in original else _NULL_TEXT
+    return df.selectExpr(*[_as(exprs[c], c) for c in out_columns])
 
 
 def load_rto_report(raw: DataFrame | None, report_month: str | None = None, spark: SparkSession | None = None) -> DataFrame:
@@ -328,11 +320,17 @@ def load_report_set(spark: SparkSession, folder: str) -> ReportSet:
 
     ``sales_sheet``, ``pg_forward`` and ``pg_reverse`` are required;
     ``rto_report`` and ``rt_report`` may be absent and then read as empty.
+    The five file footers are resolved concurrently; nothing is read yet.
     """
+    names = ("sales", "fwd", "rev", "rto", "rt")
+    with ThreadPoolExecutor(max_workers=len(names)) as pool:
+        found = dict(
+            zip(names, pool.map(lambda k: read_raw_report(spark, folder, REPORT_FILES[k], optional=k in ("rto", "rt")), names))
+        )
     return ReportSet(
-        sales=load_sales_sheet(read_raw_report(spark, folder, REPORT_FILES["sales"])),
-        fwd=load_forward_report(read_raw_report(spark, folder, REPORT_FILES["fwd"])),
-        rev=load_reverse_report(read_raw_report(spark, folder, REPORT_FILES["rev"])),
-        rto=load_rto_report(read_raw_report(spark, folder, REPORT_FILES["rto"], optional=True), spark=spark),
-        rt=load_rt_report(read_raw_report(spark, folder, REPORT_FILES["rt"], optional=True), spark=spark),
+        sales=load_sales_sheet(found["sales"]),
+        fwd=load_forward_report(found["fwd"]),
+        rev=load_reverse_report(found["rev"]),
+        rto=load_rto_report(found["rto"], spark=spark),
+        rt=load_rt_report(found["rt"], spark=spark),
     )

@@ -6,6 +6,8 @@ import io
 import os
 import zipfile
 
+import pytest
+
 from paytrail.sources.files import export_report, read_report_csv
 from paytrail.sources.reports import load_sales_sheet
 from paytrail.sources.workbooks import column_index, read_workbooks, sheet_rows
@@ -87,3 +89,34 @@ def test_csv_round_trip_keeps_text_and_order(spark, scratch):
     assert [g[0] for g in got] == [1, 2, 3]
     assert [g[1] for g in got] == ["0123", " 77\t", "5"]
     assert [g[2] for g in got] == ["12.50", "NA", "1e3"]
+
+
+def test_canonical_rerun_replaces_only_loaded_months(spark, scratch, sf0001):
+    from pyspark.sql import functions as F
+
+    from paytrail import jobs
+    from paytrail.sources.files import read_canonical, write_canonical
+
+    fwd = jobs.load_forward_report(spark, sf0001)
+    path = os.path.join(scratch, "fwd")
+    write_canonical(fwd, path)
+    before = {r["report_month"]: r["count"] for r in read_canonical(spark, path).groupBy("report_month").count().collect()}
+    feb = fwd.where(F.col("report_month") == "February 2026").limit(3)
+    write_canonical(feb, path)
+    after = {r["report_month"]: r["count"] for r in read_canonical(spark, path).groupBy("report_month").count().collect()}
+    assert after["February 2026"] == 3
+    assert {m: n for m, n in after.items() if m != "February 2026"} == {m: n for m, n in before.items() if m != "February 2026"}
+    assert read_canonical(spark, path, ["January 2026"]).count() == before["January 2026"]
+
+
+@pytest.mark.parametrize("name", ["order_settlement", "packet_reconciliation", "return_details", "order_charges"])
+def test_export_all_rows_round_trip(spark, scratch, sf0001, name):
+    from paytrail import jobs
+
+    report = getattr(jobs, name)(spark, sf0001)
+    out = os.path.join(scratch, name)
+    export_report(report, out)
+    back = read_report_csv(spark, out, number_lines=False)
+    assert back.columns == report.columns
+    as_text = report.select([report[c].cast("string").alias(c) for c in report.columns])
+    assert sorted(map(tuple, back.collect()), key=str) == sorted(map(tuple, as_text.collect()), key=str)
