@@ -52,8 +52,8 @@ _BASE_FIELDS = ("seller_price", "order_status", "payment_method", "article_type"
 
 def _keyed(lines: DataFrame, scope: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """Lines with a non-null order id, projected to the scope, the id as ``order_id`` and ``columns``."""
-    return lines.where(F.col("order_release_id").isNotNull()).select(
-        *scope, F.col("order_release_id").alias("order_id"), *dict.fromkeys(columns)
+    return lines.where("order_release_id IS NOT NULL").selectExpr(
+        *scope, "order_release_id AS order_id", *dict.fromkeys(columns)
     )
 
 
@@ -65,20 +65,20 @@ def order_base(sales: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     line.  Lines without an order id are left out.
     """
     keys = [*scope, "order_id"]
-    first = F.min_by(F.struct("line_no", *_BASE_FIELDS), "line_no")
+    first = F.expr(f"min_by(struct(line_no, {', '.join(_BASE_FIELDS)}), line_no)").alias("first")
     return (
         _keyed(sales, scope, ["line_no", *_BASE_FIELDS])
         .groupBy(*keys)
-        .agg(first.alias("first"))
-        .select(
+        .agg(first)
+        .selectExpr(
             *keys,
-            F.col("first.line_no").alias("first_line_no"),
-            out_money(F.col("first.seller_price")).alias("seller_price"),
-            F.col("first.order_status").alias("order_status"),
-            F.col("first.payment_method").alias("payment_method"),
-            F.col("first.article_type").alias("article_type"),
-            F.col("first.SKU").alias("SKU"),
-            out_money(F.col("first.invoiceamount")).alias("invoiceamount"),
+            "first.line_no AS first_line_no",
+            "CAST(first.seller_price AS DECIMAL(20,2)) AS seller_price",
+            "first.order_status AS order_status",
+            "first.payment_method AS payment_method",
+            "first.article_type AS article_type",
+            "first.SKU AS SKU",
+            "CAST(first.invoiceamount AS DECIMAL(20,2)) AS invoiceamount",
         )
     )
 
@@ -89,14 +89,14 @@ def last_return_values(returns: DataFrame, value: str, scope: Sequence[str] = ()
     return (
         _keyed(returns, scope, ["line_no", value])
         .groupBy(*keys)
-        .agg(F.max_by(F.col(value), F.col("line_no")).alias(value))
+        .agg(F.expr(f"max_by({value}, line_no)").alias(value))
     )
 
 
 def _tags(base_keys: DataFrame, rto: DataFrame, rt: DataFrame, payment_scope: Sequence[str]) -> DataFrame:
     join_keys = [*payment_scope, "order_id"]
-    rto_last = last_return_values(rto, "rto_value", payment_scope).withColumn("_in_rto", F.lit(True))
-    rt_last = last_return_values(rt, "rt_value", payment_scope).withColumn("_in_rt", F.lit(True))
+    rto_last = last_return_values(rto, "rto_value", payment_scope).selectExpr("*", "true AS _in_rto")
+    rt_last = last_return_values(rt, "rt_value", payment_scope).selectExpr("*", "true AS _in_rt")
     return base_keys.join(rto_last, join_keys, "left").join(rt_last, join_keys, "left")
 
 
@@ -152,7 +152,7 @@ def _sums_by_order(lines: DataFrame, sums: dict[str, str], scope: Sequence[str])
     return (
         _keyed(lines, scope, list(sums.values()))
         .groupBy(*keys)
-        .agg(*[out_money(F.sum(src)).alias(name) for name, src in sums.items()])
+        .agg(*[F.expr(f"CAST(sum({src}) AS DECIMAL(20,2))").alias(name) for name, src in sums.items()])
     )
 
 
@@ -166,27 +166,6 @@ def reverse_by_order(rev: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     return _sums_by_order(rev, _REVERSE_SUMS, scope)
 
 
-def payment_status(tolerance: float = DEFAULT_TOLERANCE) -> F.Column:
-    """Status of a ledger row; the first rule that holds wins.
-
-    1. nothing received and nothing pending: Not Received;
-    2. money pending on either side: Pending;
-    3. within the tolerance: Received;
-    4. short by more than the tolerance: Pending;
-    5. otherwise (overpaid): Received.
-    """
-    received, pending = F.col("fwd_received"), F.col("fwd_pending")
-    diff, rev_pending = F.col("fwd_difference"), F.col("rev_pending")
-    tol = F.lit(tolerance)
-    return (
-        F.when((received == 0) & (pending == 0), F.lit("Not Received"))
-        .when((pending > 0) | (rev_pending > 0), F.lit("Pending"))
-        .when(F.abs(diff) <= tol, F.lit("Received"))
-        .when(diff > tol, F.lit("Pending"))
-        .otherwise(F.lit("Received"))
-    )
-
-
 def build_ledger(
     sales: DataFrame,
     fwd: DataFrame,
@@ -206,12 +185,8 @@ def build_ledger(
         raise ValueError("payment scope must be part of the sales scope")
     join_keys = [*payment_scope, "order_id"]
     base = order_base(sales, sales_scope)
-    f = forward_by_order(fwd, payment_scope).select(
-        *join_keys, *[F.col(c).alias("f_" + c) for c in FORWARD_PARTS]
-    )
-    r = reverse_by_order(rev, payment_scope).select(
-        *join_keys, *[F.col(c).alias("r_" + c) for c in REVERSE_PARTS]
-    )
+    f = forward_by_order(fwd, payment_scope).selectExpr(*join_keys, *[f"{c} AS f_{c}" for c in FORWARD_PARTS])
+    r = reverse_by_order(rev, payment_scope).selectExpr(*join_keys, *[f"{c} AS r_{c}" for c in REVERSE_PARTS])
     joined = _tags(base, rto, rt, payment_scope).join(f, join_keys, "left").join(r, join_keys, "left")
     return ledger_from_parts(joined, sales_scope, tolerance)
 
@@ -224,6 +199,11 @@ REVERSE_PARTS = ("ctt", "logistics", "add_pre", "add_post", "pending")
 def ledger_from_parts(parts: DataFrame, scope: Sequence[str] = (), tolerance: float = DEFAULT_TOLERANCE) -> DataFrame:
     """Apply the ledger formulas to one row of per-order parts.
 
+    Status, the first rule that holds: nothing received and nothing pending
+    is Not Received; money pending on either side is Pending; a gap within
+    the tolerance is Received; a shortfall above it is Pending; an
+    overpayment is Received.
+
     ``parts`` has ``order_id``, the first sales line's ``seller_price``,
     ``order_status``, ``payment_method`` and ``article_type``, return
     membership flags ``_in_rto`` / ``_in_rt`` with the last ``rto_value`` /
@@ -231,40 +211,49 @@ def ledger_from_parts(parts: DataFrame, scope: Sequence[str] = (), tolerance: fl
     missing sum counts as 0.  Batch and streaming ledgers share this step.
     """
 
-    def z(name: str) -> F.Column:
-        return F.coalesce(out_money(F.col(name)), F.lit(0).cast(OUT_MONEY))
+    def z(name: str) -> str:
+        return f"coalesce(CAST({name} AS DECIMAL(20,2)), CAST(0 AS DECIMAL(20,2)))"
 
-    staged = parts.select(
+    def money2(expr: str) -> str:
+        return f"CAST({expr} AS DECIMAL(20,2))"
+
+    staged = parts.selectExpr(
         *scope,
         "order_id",
-        _order_type().alias("order_type"),
-        out_money(F.col("seller_price")).alias("seller_price"),
+        "concat('Sale', CASE WHEN coalesce(_in_rto, false) THEN ' + RTO' ELSE '' END,"
+        " CASE WHEN coalesce(_in_rt, false) THEN ' + RT' ELSE '' END) AS order_type",
+        f"{money2('seller_price')} AS seller_price",
         "order_status",
         "payment_method",
         "article_type",
-        out_money(F.coalesce(F.col("rto_value"), F.lit(0))).alias("rto_value"),
-        out_money(F.coalesce(F.col("rt_value"), F.lit(0))).alias("rt_value"),
-        out_money(
-            out_money(F.col("seller_price"))
-            - F.abs(z("f_ctt"))
-            - F.abs(z("f_logistics"))
-            - F.abs(z("f_add_pre"))
-            - F.abs(z("f_add_post"))
-        ).alias("fwd_calculated"),
-        z("f_actual").alias("fwd_received"),
-        z("f_pending").alias("fwd_pending"),
-        out_money(F.abs(z("r_ctt")) - F.abs(z("r_logistics")) + F.abs(z("r_add_pre")) + F.abs(z("r_add_post"))).alias(
-            "rev_deducted"
-        ),
-        z("r_pending").alias("rev_pending"),
+        f"{money2('coalesce(rto_value, 0)')} AS rto_value",
+        f"{money2('coalesce(rt_value, 0)')} AS rt_value",
+        money2(
+            f"{money2('seller_price')} - abs({z('f_ctt')}) - abs({z('f_logistics')})"
+            f" - abs({z('f_add_pre')}) - abs({z('f_add_post')})"
+        )
+        + " AS fwd_calculated",
+        f"{z('f_actual')} AS fwd_received",
+        f"{z('f_pending')} AS fwd_pending",
+        money2(f"abs({z('r_ctt')}) - abs({z('r_logistics')}) + abs({z('r_add_pre')}) + abs({z('r_add_post')})")
+        + " AS rev_deducted",
+        f"{z('r_pending')} AS rev_pending",
     )
-    staged = staged.withColumns(
-        {
-            "fwd_difference": out_money(F.col("fwd_calculated") - F.col("fwd_received")),
-            "net_amount": out_money(F.col("fwd_received") - F.col("rev_deducted")),
-        }
+    tol = repr(float(tolerance))
+    return staged.selectExpr(
+        *scope,
+        *LEDGER_COLUMNS[:10],
+        f"{money2('fwd_calculated - fwd_received')} AS fwd_difference",
+        "fwd_pending",
+        "rev_deducted",
+        "rev_pending",
+        f"{money2('fwd_received - rev_deducted')} AS net_amount",
+        "CASE WHEN fwd_received = 0 AND fwd_pending = 0 THEN 'Not Received'"
+        " WHEN fwd_pending > 0 OR rev_pending > 0 THEN 'Pending'"
+        f" WHEN abs(fwd_calculated - fwd_received) <= {tol} THEN 'Received'"
+        f" WHEN fwd_calculated - fwd_received > {tol} THEN 'Pending'"
+        " ELSE 'Received' END AS payment_status",
     )
-    return staged.withColumn("payment_status", payment_status(tolerance)).select(*scope, *LEDGER_COLUMNS)
 
 
 def order_settlement(
