@@ -1,7 +1,7 @@
 """Reusable DataFrame operators: skew-safe matching, global ranking and reshaping."""
 
-from paytrail.operators.joins import left_join_zero, match_both_ways
+from paytrail.operators.joins import match_both_ways
 from paytrail.operators.ranking import global_rank
-from paytrail.operators.reshape import columns_to_rows, sum_then_unpivot
+from paytrail.operators.reshape import columns_to_rows
 
-__all__ = ["columns_to_rows", "global_rank", "left_join_zero", "match_both_ways", "sum_then_unpivot"]
+__all__ = ["columns_to_rows", "global_rank", "match_both_ways"]

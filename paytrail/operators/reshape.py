@@ -1,4 +1,4 @@
-"""Reshaping: wide per-date columns and repeating column groups to rows."""
+"""Reshaping: repeating column groups to rows."""
 
 from __future__ import annotations
 
@@ -17,15 +17,3 @@ def columns_to_rows(df: DataFrame, rows: Sequence[dict[str, Column]]) -> DataFra
     """
     structs = [F.struct(*[expr.alias(name) for name, expr in row.items()]) for row in rows]
     return df.select(F.inline(F.array(*structs)))
-
-
-def sum_then_unpivot(df: DataFrame, columns: Sequence[str], name_col: str, value_col: str) -> DataFrame:
-    """Sum each column over all rows, then turn the one-row result into rows.
-
-    Aggregating first keeps the unpivot to one row per column instead of one
-    per input cell.
-    """
-    if not columns:
-        raise ValueError("no columns to unpivot")
-    totals = df.agg(*[F.sum(F.col(f"`{c}`")).alias(c) for c in columns])
-    return totals.unpivot([], list(columns), name_col, value_col)

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
-from paytrail.functions.cleaning import OUT_MONEY, out_money
+from paytrail.functions.cleaning import OUT_MONEY, out_money, quoted
 from paytrail.functions.numeric import percent
-from paytrail.operators.reshape import columns_to_rows, sum_then_unpivot
+from paytrail.operators.reshape import columns_to_rows
 from paytrail.plans.sql_common import FWD, REV, WS
 from paytrail.sources.schemas import settlement_date_columns
 
@@ -114,13 +114,6 @@ def payment_mode_split(fwd: DataFrame) -> DataFrame:
     return rows.orderBy(F.desc("mode"))
 
 
-def _dated_sums(lines: DataFrame, value_name: str) -> DataFrame | None:
-    dates = settlement_date_columns(lines.columns)
-    if not dates:
-        return None
-    return sum_then_unpivot(lines, dates, "column", value_name)
-
-
 def column_date(col: F.Column) -> F.Column:
     """Date named by a ``Settlement_on_YYYY_MM_DD`` column."""
     return F.to_date(F.substring(col, len("Settlement_on_") + 1, 10), "yyyy_MM_dd")
@@ -129,32 +122,36 @@ def column_date(col: F.Column) -> F.Column:
 def settlement_calendar(fwd: DataFrame, rev: DataFrame) -> DataFrame:
     """Money settled per settlement date, from the ``Settlement_on_YYYY_MM_DD`` columns.
 
-    Each side's date columns are summed first (one row per side), then
-    unpivoted, so the shuffle carries one row per date.  A date is left out
+    Both reports' date columns are summed in one aggregation over their
+    union (one output row), then unpivoted to one row per date, so no
+    shuffle carries more than the per-task partial sums.  A date is left out
     only when both its sums are 0.
     """
-    parts = []
-    f = _dated_sums(fwd, "forward_sum")
-    if f is not None:
-        parts.append(f.withColumn("reverse_sum", _zero().cast(f.schema["forward_sum"].dataType)))
-    r = _dated_sums(rev, "reverse_sum")
-    if r is not None:
-        parts.append(r.withColumn("forward_sum", _zero().cast(r.schema["reverse_sum"].dataType)))
-    if not parts:
+    f_dates, r_dates = settlement_date_columns(fwd.columns), settlement_date_columns(rev.columns)
+    dates = sorted(set(f_dates) | set(r_dates))
+    if not dates:
         schema = StructType(
             [StructField("settlement_date", DateType())]
             + [StructField(n, OUT_MONEY) for n in ("forward_sum", "reverse_sum", "net_sum")]
         )
         return fwd.sparkSession.createDataFrame([], schema)
-    both = parts[0]
-    for p in parts[1:]:
-        both = both.unionByName(p)
-    per_date = both.groupBy("column").agg(
-        F.coalesce(F.sum("forward_sum"), _zero()).alias("forward_sum"),
-        F.coalesce(F.sum("reverse_sum"), _zero()).alias("reverse_sum"),
+    null_money = "CAST(NULL AS DECIMAL(18,4))"
+
+    def side(df: DataFrame, tag: str, present: list[str]) -> DataFrame:
+        have = set(present)
+        return df.selectExpr(
+            *[f"{quoted(d) if (t == tag and d in have) else null_money} AS `{t}|{d}`" for t in ("f", "r") for d in dates]
+        )
+
+    totals = side(fwd, "f", f_dates).unionByName(side(rev, "r", r_dates)).agg(
+        *[F.expr(f"coalesce(sum(`{t}|{d}`), CAST(0 AS DECIMAL(18,4)))").alias(f"{t}|{d}") for t in ("f", "r") for d in dates]
+    )
+    rows = ", ".join(
+        f"named_struct('column', '{d}', 'forward_sum', `f|{d}`, 'reverse_sum', `r|{d}`)" for d in dates
     )
     return (
-        per_date.where((F.col("forward_sum") != 0) | (F.col("reverse_sum") != 0))
+        totals.selectExpr(f"inline(array({rows}))")
+        .where("forward_sum != 0 OR reverse_sum != 0")
         .select(
             column_date(F.col("column")).alias("settlement_date"),
             out_money(F.col("forward_sum")).alias("forward_sum"),
