@@ -37,3 +37,12 @@ def global_rank(df: DataFrame, order: Sequence[Column], name: str = "rank", part
         .withColumn(name, (F.col("_offset") + F.col("_pos")).cast("long"))
         .drop("_part", "_pos", "_offset")
     )
+
+
+def head_rows(df: DataFrame, n: int, order: str = "line_no") -> DataFrame:
+    """The first ``n`` rows in file order, for previews.
+
+    Spark plans this as a top-k (each task keeps its own ``n`` best), so the
+    driver receives at most ``n`` rows per task.
+    """
+    return df.orderBy(order).limit(n)

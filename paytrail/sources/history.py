@@ -19,7 +19,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType, Tim
 
 from paytrail.functions.cleaning import MONEY, OUT_MONEY
 from paytrail.sources import schemas as S
-from paytrail.sources.reports import RT_SCHEMA, RTO_SCHEMA, SALES_SCHEMA
+from paytrail.sources.reports import RT_SCHEMA, RTO_SCHEMA, SALES_SCHEMA, sanitize_columns
 
 # Stored copies of the five inputs, and the stored order ledger.
 FORWARD_TABLE = "pg_forward_data"
@@ -129,7 +129,7 @@ class HistoryStore:
         Rows are stamped with the month and save time.  An empty ``df``
         writes nothing.
         """
-        stamped = stamp_snapshot(df.drop("month_label", "saved_at"), month, saved_at)
+        stamped = stamp_snapshot(sanitize_columns(df.drop("month_label", "saved_at")), month, saved_at)
         return self._write_month(stamped, table)
 
     def _write_month(self, stamped: DataFrame, table: str) -> int:

@@ -40,6 +40,21 @@ class MissingColumnError(ValueError):
     """A report lacks a column the job cannot do without."""
 
 
+def sanitize_columns(df: DataFrame) -> DataFrame:
+    """Column names fit for storage: parentheses dropped, spaces and ``/`` become ``_``.
+
+    Parquet does not accept some characters in column names; report headers
+    sometimes carry them (``Amount (Rs)``, ``Zone/Region``).
+    """
+    names = [c.replace("(", "").replace(")", "").replace(" ", "_").replace("/", "_") for c in df.columns]
+    return df.toDF(*names) if names != df.columns else df
+
+
+def tag_source(df: DataFrame, label: str) -> DataFrame:
+    """Mark rows with the report they came from (``_type``, e.g. ``Forward`` or ``Return``)."""
+    return df.withColumn("_type", F.lit(label))
+
+
 def _require(df: DataFrame, names, report: str) -> None:
     missing = [n for n in names if n not in df.columns]
     if missing:

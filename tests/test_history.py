@@ -113,3 +113,12 @@ def test_all_months_and_late_settled(spark, small):
     assert snap.count() == every.count()
     late = P.late_settled_orders(snap, every).collect()
     assert all(r["final_status"] == "Received" and r["month_status"] in ("Not Received", "Pending") for r in late)
+
+
+def test_stored_inputs_keep_every_canonical_column(spark, small, store):
+    reports = load_report_set(spark, small)
+    for table, df in ((H.FORWARD_TABLE, reports.fwd), (H.REVERSE_TABLE, reports.rev), (H.SALES_TABLE, reports.sales),
+                      (H.RTO_TABLE, reports.rto), (H.RT_TABLE, reports.rt)):
+        stored = store.scan(table)
+        assert set(df.columns) <= set(stored.columns), table
+        assert {"month_label", "saved_at"} <= set(stored.columns)

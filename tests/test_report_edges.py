@@ -115,3 +115,51 @@ def test_overview_handles_empty_forward(spark):
     assert k["reverse_settled_abs"] == Decimal("10.00") and k["net_settled"] == Decimal("-10.00")
     modes = {r["mode"]: r["share_pct"] for r in overview.payment_mode_split(fwd).collect()}
     assert modes == {"Prepaid (Online)": None, "Postpaid (COD)": None}
+
+
+def test_abs_before_sum_for_totals_after_sum_for_shares(spark):
+    from paytrail.plans import charges
+
+    fwd = _fwd(spark, ["article_type", "total_commission"], [("1", "a", 100, 1, "Tops", "-10"), ("2", "b", 100, 1, "Tops", "4")])
+    totals = charges.charge_totals(fwd).first()
+    assert totals["commission_abs_total"] == Decimal("14.00")
+    share = charges.commission_by_article(fwd).first()
+    assert share["commission_sum"] == Decimal("-6.00") and share["commission_share_pct"] == 3.0
+
+
+def test_junk_counts_as_zero_in_means(spark):
+    from paytrail.plans import sales
+
+    from tests.helpers import raw as make
+    from paytrail.sources.reports import load_sales_sheet
+
+    s = load_sales_sheet(make(spark, ["order_release_id", "seller_price", "invoiceamount"], [("1", "1", "100"), ("2", "1", "1,200"), ("3", "1", "abc")]))
+    k = sales.sales_kpis(s).first()
+    # The mean of decimals carries eight places.
+    assert k["invoice_sum"] == Decimal("100.00") and abs(k["invoice_mean"] - 100 / 3) < 1e-7
+
+
+def test_previews_keep_file_order(spark):
+    fwd = _fwd(spark, ["order_release_id_copy"], [(str(i), f"p{i}", 1, 1, "x") for i in range(10)], start=100)
+    from paytrail.plans import charges
+
+    assert [r["line_no"] for r in charges.order_charges(fwd, limit=3).collect()] == [100, 101, 102]
+
+
+def test_equals_or_all_and_month_labels(spark):
+    import datetime as dt
+
+    from paytrail.functions.text import equals_or_all, month_label
+
+    df = spark.createDataFrame([("a",), ("b",), (None,)], "v string")
+    assert df.where(equals_or_all(F.col("v"), None)).count() == 3
+    assert df.where(equals_or_all(F.col("v"), "a")).count() == 1
+    day = spark.createDataFrame([(dt.date(2026, 1, 31),)], "d date")
+    assert day.select(month_label(F.col("d"))).first()[0] == "January 2026"
+
+
+def test_storage_names_are_sanitized(spark):
+    from paytrail.sources.reports import sanitize_columns
+
+    df = spark.createDataFrame([(1, 2, 3)], "`Amount (Rs)` int, `Zone/Region` int, plain int")
+    assert sanitize_columns(df).columns == ["Amount_Rs", "Zone_Region", "plain"]
