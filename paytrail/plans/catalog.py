@@ -13,17 +13,21 @@ def filter_option_values(reports: ReportSet) -> DataFrame:
 
     Order statuses and payment methods come from the sales sheet, return
     types from the reverse report and report months from all five reports.
-    Values are exact text; nothing is trimmed.
+    Values are exact text; nothing is trimmed.  Each report is scanned once:
+    its fields become (field, value) rows in a narrow ``inline``, and one
+    distinct (combined map-side) removes repeats.
     """
-
-    def values(df: DataFrame, name: str, field: str) -> DataFrame:
-        return df.where(F.col(name).isNotNull()).select(F.lit(field).alias("field"), F.col(name).alias("value"))
-
-    parts = [
-        values(reports.sales, "order_status", "order_status"),
-        values(reports.sales, "payment_method", "payment_method"),
-        values(reports.rev, "return_type", "return_type"),
-    ] + [values(t, "report_month", "report_month") for t in reports.tables()]
+    fields_of = [
+        (reports.sales, ("order_status", "payment_method", "report_month")),
+        (reports.fwd, ("report_month",)),
+        (reports.rev, ("return_type", "report_month")),
+        (reports.rto, ("report_month",)),
+        (reports.rt, ("report_month",)),
+    ]
+    parts = []
+    for df, fields in fields_of:
+        pairs = ", ".join(f"named_struct('field', '{f}', 'value', CAST({f} AS STRING))" for f in fields)
+        parts.append(df.selectExpr(f"inline(array({pairs}))").where("value IS NOT NULL"))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
