@@ -357,14 +357,12 @@ def all_months_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
 
 def late_settled_orders(spark: SparkSession, folder: str) -> DataFrame:
     """Orders unpaid in their month that later payments settle."""
-    r = _reports(spark, folder)
-    return history.late_settled_orders(history.settlement_snapshot(r), history.all_months_reconciliation(r))
+    return history.late_settled_orders(*history.month_and_all_months(_reports(spark, folder)))
 
 
 def settlement_progress_by_month(spark: SparkSession, folder: str) -> DataFrame:
     """Per sales month, own-month status against status over all payments."""
-    r = _reports(spark, folder)
-    return history.settlement_progress_by_month(history.settlement_snapshot(r), history.all_months_reconciliation(r))
+    return history.settlement_progress_by_month(*history.month_and_all_months(_reports(spark, folder)))
 
 
 def repeated_payment_lines(spark: SparkSession, folder: str) -> DataFrame:

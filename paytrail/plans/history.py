@@ -21,11 +21,27 @@ from pyspark.sql import functions as F
 from paytrail.functions.cleaning import OUT_MONEY, out_money
 from paytrail.functions.numeric import percent_of_at_least_one
 from paytrail.functions.text import in_list
-from paytrail.plans.ledger import LEDGER_COLUMNS, LEDGER_SQL_COLUMNS, build_ledger, ledger_sql_ctes
+from paytrail.plans.ledger import (
+    FORWARD_PARTS,
+    FORWARD_SUMS,
+    LEDGER_COLUMNS,
+    LEDGER_SQL_COLUMNS,
+    REVERSE_PARTS,
+    REVERSE_SUMS,
+    build_ledger,
+    keyed_by_order,
+    ledger_from_parts,
+    ledger_sql_ctes,
+    order_base,
+)
 from paytrail.sources import history as H
 from paytrail.sources.reports import ReportSet
 
 
+_FORWARD_PARTS_SOURCES = {name: FORWARD_SUMS[name] for name in FORWARD_PARTS}
+_REVERSE_PARTS_SOURCES = {name: REVERSE_SUMS[name] for name in REVERSE_PARTS}
+
+
 class EmptyHistoryError(ValueError):
     """The stored payments chosen for a reconciliation are empty."""
 
@@ -54,6 +70,70 @@ def all_months_reconciliation(reports: ReportSet) -> DataFrame:
     return ledger.withColumnRenamed("report_month", "sales_month").select(*LEDGER_COLUMNS, "sales_month")
 
 
+def month_and_all_months(reports: ReportSet) -> tuple[DataFrame, DataFrame]:
+    """The monthly snapshot and the all-months reconciliation from one pass over the reports.
+
+    Payments and returns are aggregated once per (upload month, order); the
+    all-months figures roll those month rows up per order (sums of exact,
+    unrounded month sums; the last return line is the month row with the
+    largest last line).  Each payment report is scanned and shuffled once
+    for both ledgers.
+    """
+    month = ("report_month",)
+    keys = ["report_month", "order_id"]
+    base = order_base(reports.sales, month)
+
+    def sums(lines: DataFrame, parts: dict[str, str], prefix: str) -> DataFrame:
+        return (
+            keyed_by_order(lines, month, list(parts.values()))
+            .groupBy(*keys)
+            .agg(*[F.sum(src).alias(prefix + name) for name, src in parts.items()])
+        )
+
+    def last(lines: DataFrame, value: str, flag: str) -> DataFrame:
+        return (
+            keyed_by_order(lines, month, ["line_no", value])
+            .groupBy(*keys)
+            .agg(F.max_by(value, "line_no").alias(value), F.max("line_no").alias("_last_" + value))
+            .withColumn(flag, F.lit(True))
+        )
+
+    f_m = sums(reports.fwd, _FORWARD_PARTS_SOURCES, "f_")
+    r_m = sums(reports.rev, _REVERSE_PARTS_SOURCES, "r_")
+    o_m = last(reports.rto, "rto_value", "_in_rto")
+    t_m = last(reports.rt, "rt_value", "_in_rt")
+
+    def per_month(df: DataFrame) -> DataFrame:
+        return df.drop(*[c for c in df.columns if c.startswith("_last_")])
+
+    snapshot_parts = (
+        base.join(per_month(o_m), keys, "left")
+        .join(per_month(t_m), keys, "left")
+        .join(f_m, keys, "left")
+        .join(r_m, keys, "left")
+    )
+    snapshot = ledger_from_parts(snapshot_parts, month).withColumnRenamed("report_month", "month_label")
+    snapshot = snapshot.select(*LEDGER_COLUMNS, "month_label", H.default_close_time(F.col("month_label")).alias("saved_at"))
+
+    def roll_sums(df: DataFrame) -> DataFrame:
+        cols = [c for c in df.columns if c not in keys]
+        return df.groupBy("order_id").agg(*[F.sum(c).alias(c) for c in cols])
+
+    def roll_last(df: DataFrame, value: str, flag: str) -> DataFrame:
+        return df.groupBy("order_id").agg(
+            F.max_by(value, "_last_" + value).alias(value), F.lit(True).alias(flag)
+        )
+
+    final_parts = (
+        base.join(roll_last(o_m, "rto_value", "_in_rto"), "order_id", "left")
+        .join(roll_last(t_m, "rt_value", "_in_rt"), "order_id", "left")
+        .join(roll_sums(f_m), "order_id", "left")
+        .join(roll_sums(r_m), "order_id", "left")
+    )
+    final = ledger_from_parts(final_parts, month).withColumnRenamed("report_month", "sales_month")
+    return snapshot, final.select(*LEDGER_COLUMNS, "sales_month")
+
+
 def late_settled_orders(snapshot: DataFrame, all_months: DataFrame) -> DataFrame:
     """Orders unpaid or pending in their month's snapshot that later payments settle."""
     month = snapshot.where(F.col("payment_status").isin("Not Received", "Pending")).select(

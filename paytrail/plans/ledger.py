@@ -50,7 +50,7 @@ LEDGER_COLUMNS = (
 _BASE_FIELDS = ("seller_price", "order_status", "payment_method", "article_type", "SKU", "invoiceamount")
 
 
-def _keyed(lines: DataFrame, scope: Sequence[str], columns: Sequence[str]) -> DataFrame:
+def keyed_by_order(lines: DataFrame, scope: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """Lines with a non-null order id, projected to the scope, the id as ``order_id`` and ``columns``."""
     return lines.where("order_release_id IS NOT NULL").selectExpr(
         *scope, "order_release_id AS order_id", *dict.fromkeys(columns)
@@ -67,7 +67,7 @@ def order_base(sales: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     keys = [*scope, "order_id"]
     first = F.expr(f"min_by(struct(line_no, {', '.join(_BASE_FIELDS)}), line_no)").alias("first")
     return (
-        _keyed(sales, scope, ["line_no", *_BASE_FIELDS])
+        keyed_by_order(sales, scope, ["line_no", *_BASE_FIELDS])
         .groupBy(*keys)
         .agg(first)
         .selectExpr(
@@ -87,7 +87,7 @@ def last_return_values(returns: DataFrame, value: str, scope: Sequence[str] = ()
     """Per order id of a return report: the value on its last line (largest ``line_no``)."""
     keys = [*scope, "order_id"]
     return (
-        _keyed(returns, scope, ["line_no", value])
+        keyed_by_order(returns, scope, ["line_no", value])
         .groupBy(*keys)
         .agg(F.expr(f"max_by({value}, line_no)").alias(value))
     )
@@ -127,7 +127,7 @@ def order_type_tags(
     )
 
 
-_FORWARD_SUMS = {
+FORWARD_SUMS = {
     "ctt": "total_commission_plus_tcs_tds_deduction",
     "logistics": "total_logistics_deduction",
     "add_pre": "forwardAdditionalCharges_prepaid",
@@ -137,7 +137,7 @@ _FORWARD_SUMS = {
     "pending": "amount_pending_settlement",
 }
 
-_REVERSE_SUMS = {
+REVERSE_SUMS = {
     "ctt": "total_commission_plus_tcs_tds_deduction",
     "logistics": "total_logistics_deduction",
     "add_pre": "reverseAdditionalCharges_prepaid",
@@ -150,7 +150,7 @@ _REVERSE_SUMS = {
 def _sums_by_order(lines: DataFrame, sums: dict[str, str], scope: Sequence[str]) -> DataFrame:
     keys = [*scope, "order_id"]
     return (
-        _keyed(lines, scope, list(sums.values()))
+        keyed_by_order(lines, scope, list(sums.values()))
         .groupBy(*keys)
         .agg(*[F.expr(f"CAST(sum({src}) AS DECIMAL(20,2))").alias(name) for name, src in sums.items()])
     )
@@ -158,12 +158,12 @@ def _sums_by_order(lines: DataFrame, sums: dict[str, str], scope: Sequence[str])
 
 def forward_by_order(fwd: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """Forward charges and settlements summed per order, repeated lines included."""
-    return _sums_by_order(fwd, _FORWARD_SUMS, scope)
+    return _sums_by_order(fwd, FORWARD_SUMS, scope)
 
 
 def reverse_by_order(rev: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """Reverse charges and settlements summed per order, repeated lines included."""
-    return _sums_by_order(rev, _REVERSE_SUMS, scope)
+    return _sums_by_order(rev, REVERSE_SUMS, scope)
 
 
 def build_ledger(

@@ -122,3 +122,10 @@ def test_stored_inputs_keep_every_canonical_column(spark, small, store):
         stored = store.scan(table)
         assert set(df.columns) <= set(stored.columns), table
         assert {"month_label", "saved_at"} <= set(stored.columns)
+
+
+def test_shared_pass_equals_separate_ledgers(spark, data_root):
+    reports = load_report_set(spark, os.path.join(data_root, "odd"))
+    snap, every = P.month_and_all_months(reports)
+    assert sorted(rows_of_spark(snap), key=str) == sorted(rows_of_spark(P.settlement_snapshot(reports)), key=str)
+    assert sorted(rows_of_spark(every), key=str) == sorted(rows_of_spark(P.all_months_reconciliation(reports)), key=str)
