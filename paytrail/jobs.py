@@ -384,3 +384,16 @@ def ingest_uploads(spark: SparkSession, folder: str, canonical_root: str) -> dic
         write_canonical(df, path)
         written[name] = path
     return written
+
+
+def export(spark: SparkSession, folder: str, report: str, path: str, fmt: str = "csv") -> None:
+    """Run one report of this module over an upload folder and write all its rows to ``path``.
+
+    ``fmt`` is ``csv`` (headed) or ``parquet``; nothing is capped.
+    """
+    from paytrail.sources.files import export_report
+
+    job = globals().get(report)
+    if job is None or report.startswith("_") or report in ("export", "ingest_uploads"):
+        raise ValueError(f"unknown report {report!r}")
+    export_report(job(spark, folder), path, fmt=fmt)

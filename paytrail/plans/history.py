@@ -266,6 +266,25 @@ def save_new_month(ledger: DataFrame, store: H.HistoryStore, month: str, saved_a
     return rows
 
 
+def reconcile_and_save_new_month(
+    new_sales: DataFrame,
+    store: H.HistoryStore,
+    month: str,
+    saved_at: dt.datetime,
+    fwd_months: Sequence[str] | None = None,
+    rev_months: Sequence[str] | None = None,
+) -> DataFrame:
+    """Reconcile a new month's sales against stored payments, save the result, return it.
+
+    The reconciliation is checkpointed to the session's checkpoint folder,
+    so it is computed once: the saved rows and the returned rows are the
+    same.
+    """
+    ledger = new_month_reconciliation(new_sales, store, fwd_months, rev_months).checkpoint(eager=True)
+    save_new_month(ledger, store, month, saved_at)
+    return ledger
+
+
 def new_month_kpis(ledger: DataFrame) -> DataFrame:
     """Orders, counts per status, received share, price at risk and net of a reconciliation."""
     s = F.col("payment_status")

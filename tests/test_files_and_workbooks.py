@@ -120,3 +120,14 @@ def test_export_all_rows_round_trip(spark, scratch, sf0001, name):
     assert back.columns == report.columns
     as_text = report.select([report[c].cast("string").alias(c) for c in report.columns])
     assert sorted(map(tuple, back.collect()), key=str) == sorted(map(tuple, as_text.collect()), key=str)
+
+
+def test_export_job_writes_every_row(spark, scratch, sf0001):
+    from paytrail import jobs
+
+    out = os.path.join(scratch, "ledger_csv")
+    jobs.export(spark, sf0001, "order_settlement", out)
+    back = read_report_csv(spark, out, number_lines=False)
+    assert back.count() == jobs.order_settlement(spark, sf0001).count()
+    with pytest.raises(ValueError):
+        jobs.export(spark, sf0001, "no_such_report", out)
