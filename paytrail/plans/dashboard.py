@@ -1,16 +1,18 @@
 """Recompute every dashboard report for one upload in one run.
 
 The five reports are parsed once and written as typed Parquet under the
-output folder; the order ledger and the packet matching are written once
-too.  Every report then reads those tables, so the raw text is parsed a
-single time however many reports are built, and a lost executor only
-costs the stage it was running, never a recomputation from the raw files.
-Each report is written to its own folder; the result lists rows per report.
+output folder; the order ledger, the packet matching, the SKU figures and
+the bank legs, which several reports read, are written once too.  Every
+report then reads those tables, so the raw text is parsed a single time
+however many reports are built, and a lost executor only costs the stage it
+was running, never a recomputation from the raw files.  Each report is
+written to its own folder; the result lists rows per report.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
@@ -46,12 +48,10 @@ REPORTS: dict[str, Builder] = {
     "charge_totals": lambda r, d: charges.charge_totals(r.fwd),
     "commission_by_article": lambda r, d: charges.commission_by_article(r.fwd),
     "order_charges": lambda r, d: charges.order_charges(r.fwd),
-    "utr_ledger": lambda r, d: bank.utr_ledger(r.fwd),
-    "utr_summary": lambda r, d: bank.utr_summary(bank.utr_ledger(r.fwd)),
-    "utr_kpis": lambda r, d: bank.utr_kpis(bank.utr_ledger(r.fwd)),
-    "sku_performance": lambda r, d: products.sku_performance(r.fwd, r.rev),
-    "top_skus": lambda r, d: products.top_skus(products.sku_performance(r.fwd, r.rev)),
-    "high_return_skus": lambda r, d: products.high_return_skus(products.sku_performance(r.fwd, r.rev)),
+    "utr_summary": lambda r, d: bank.utr_summary(d["utr_ledger"]),
+    "utr_kpis": lambda r, d: bank.utr_kpis(d["utr_ledger"]),
+    "top_skus": lambda r, d: products.top_skus(d["sku_performance"]),
+    "high_return_skus": lambda r, d: products.high_return_skus(d["sku_performance"]),
     "settlement_kpis": lambda r, d: ledger.settlement_kpis(d["order_settlement"]),
     "exception_totals": lambda r, d: ledger.exception_totals(d["order_settlement"]),
     "settlement_summary": lambda r, d: ledger.settlement_summary(d["order_settlement"]),
@@ -62,34 +62,47 @@ REPORTS: dict[str, Builder] = {
 }
 
 
+# Results several reports read; each is written once and read back.
+SHARED: dict[str, Callable[[ReportSet], DataFrame]] = {
+    "order_settlement": lambda r: ledger.order_settlement(r.sales, r.fwd, r.rev, r.rto, r.rt),
+    "packet_reconciliation": lambda r: packets.packet_reconciliation(r.fwd, r.sales),
+    "sku_performance": lambda r: products.sku_performance(r.fwd, r.rev),
+    "utr_ledger": lambda r: bank.utr_ledger(r.fwd),
+}
+
+
 def _write(df: DataFrame, path: str, name: str) -> int:
     seen = Observation(f"rows_{name}")
     df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
     return int(seen.get["rows"])
 
 
-def refresh_dashboard(reports: ReportSet, out: str) -> DataFrame:
-    """Write every dashboard report under ``out`` and return ``(report, rows, path)`` rows."""
+def refresh_dashboard(reports: ReportSet, out: str, parallel: int = 4) -> DataFrame:
+    """Write every dashboard report under ``out`` and return ``(report, rows, path)`` rows.
+
+    Reports of one stage are independent, so up to ``parallel`` of them run
+    as concurrent Spark jobs; small reports then share the cluster instead
+    of leaving it idle between jobs.
+    """
     spark = reports.sales.sparkSession
     out = out.rstrip("/")
-    written: list[tuple[str, int, str]] = []
-    typed = {}
-    for name, df in reports.named().items():
-        path = f"{out}/typed/{name}"
-        written.append((name, _write(df, path, name), path))
-        typed[name] = spark.read.parquet(path)
+
+    def run_all(items: dict[str, DataFrame], folder: str) -> list[tuple[str, int, str]]:
+        def one(item):
+            name, df = item
+            path = f"{folder}/{name}"
+            return name, _write(df, path, name), path
+
+        with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+            return list(pool.map(one, items.items()))
+
+    written = run_all(reports.named(), f"{out}/typed")
+    typed = {name: spark.read.parquet(path) for name, _, path in written}
     stored = ReportSet(
         sales=typed["sales_sheet"], fwd=typed["pg_forward"], rev=typed["pg_reverse"], rto=typed["rto_report"], rt=typed["rt_report"]
     )
-    shared = {}
-    for name, build in (
-        ("order_settlement", lambda r: ledger.order_settlement(r.sales, r.fwd, r.rev, r.rto, r.rt)),
-        ("packet_reconciliation", lambda r: packets.packet_reconciliation(r.fwd, r.sales)),
-    ):
-        path = f"{out}/{name}"
-        written.append((name, _write(build(stored), path, name), path))
-        shared[name] = spark.read.parquet(path)
-    for name, build in REPORTS.items():
-        path = f"{out}/{name}"
-        written.append((name, _write(build(stored, shared), path, name), path))
-    return spark.createDataFrame(written, "report string, rows bigint, path string")
+    shared_written = run_all({name: build(stored) for name, build in SHARED.items()}, out)
+    shared = {name: spark.read.parquet(path) for name, _, path in shared_written}
+    reports_written = run_all({name: build(stored, shared) for name, build in REPORTS.items()}, out)
+    rows = written + shared_written + reports_written
+    return spark.createDataFrame(rows, "report string, rows bigint, path string")
