@@ -23,10 +23,6 @@ def sql_money(name: str) -> str:
     return f"coalesce(TRY_CAST(trim(CAST({name} AS VARCHAR), {WS}) AS DECIMAL(18,4)), 0::DECIMAL(18,4))"
 
 
-def sql_out(expr: str) -> str:
-    return f"CAST({expr} AS DECIMAL(20,2))"
-
-
 def _select(table: str, ids, texts, moneys, extra=()) -> str:
     cols = ["line_no", "report_month"]
     cols += [f"{sql_id(c)} AS {c}" for c in ids]

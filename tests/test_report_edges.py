@@ -156,6 +156,10 @@ def test_equals_or_all_and_month_labels(spark):
     assert df.where(equals_or_all(F.col("v"), "a")).count() == 1
     day = spark.createDataFrame([(dt.date(2026, 1, 31),)], "d date")
     assert day.select(month_label(F.col("d"))).first()[0] == "January 2026"
+    from paytrail.functions.text import current_month_label
+
+    label = day.select(current_month_label()).first()[0]
+    assert dt.datetime.strptime("1 " + label, "%d %B %Y").year >= 2026
 
 
 def test_storage_names_are_sanitized(spark):
