@@ -34,6 +34,7 @@ from paytrail.plans.ledger import (
     ledger_sql_ctes,
     order_base,
 )
+from paytrail.session import checkpoint_root
 from paytrail.sources import history as H
 from paytrail.sources.reports import ReportSet
 
@@ -280,6 +281,7 @@ def reconcile_and_save_new_month(
     so it is computed once: the saved rows and the returned rows are the
     same.
     """
+    checkpoint_root(store.spark)
     ledger = new_month_reconciliation(new_sales, store, fwd_months, rev_months).checkpoint(eager=True)
     save_new_month(ledger, store, month, saved_at)
     return ledger

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
 from paytrail.functions.cleaning import MONEY, OUT_MONEY
+from paytrail.session import checkpoint_root
 from paytrail.sources import schemas as S
 from paytrail.sources.reports import RT_SCHEMA, RTO_SCHEMA, SALES_SCHEMA, sanitize_columns
 
@@ -176,6 +177,7 @@ class HistoryStore:
         before it is written, so the write never reads the files it replaces.
         Returns the number of rows saved.
         """
+        checkpoint_root(self.spark)
         new = stamp_snapshot(rows.drop("month_label", "saved_at"), month, saved_at)
         stored = self.scan(LEDGER_TABLE, [month])
         kept = stored.join(new.select("order_id"), "order_id", "left_anti").withColumn("_new", F.lit(False))
