@@ -74,11 +74,12 @@ def all_months_reconciliation(reports: ReportSet) -> DataFrame:
 def month_and_all_months(reports: ReportSet) -> tuple[DataFrame, DataFrame]:
     """The monthly snapshot and the all-months reconciliation from one pass over the reports.
 
-    Payments and returns are aggregated once per (upload month, order); the
-    all-months figures roll those month rows up per order (sums of exact,
-    unrounded month sums; the last return line is the month row with the
-    largest last line).  Each payment report is scanned and shuffled once
-    for both ledgers.
+    Payments and returns are aggregated once per (upload month, order) and
+    checkpointed to the session's checkpoint folder (this runs those jobs
+    now); the all-months figures roll the month rows up per order (sums of
+    exact, unrounded month sums; the last return line is the month row with
+    the largest last line).  Each payment report is therefore scanned and
+    shuffled once for both ledgers, and both read the small aggregates.
     """
     month = ("report_month",)
     keys = ["report_month", "order_id"]
@@ -99,10 +100,11 @@ def month_and_all_months(reports: ReportSet) -> tuple[DataFrame, DataFrame]:
             .withColumn(flag, F.lit(True))
         )
 
-    f_m = sums(reports.fwd, _FORWARD_PARTS_SOURCES, "f_")
-    r_m = sums(reports.rev, _REVERSE_PARTS_SOURCES, "r_")
-    o_m = last(reports.rto, "rto_value", "_in_rto")
-    t_m = last(reports.rt, "rt_value", "_in_rt")
+    checkpoint_root(reports.sales.sparkSession)
+    f_m = sums(reports.fwd, _FORWARD_PARTS_SOURCES, "f_").checkpoint()
+    r_m = sums(reports.rev, _REVERSE_PARTS_SOURCES, "r_").checkpoint()
+    o_m = last(reports.rto, "rto_value", "_in_rto").checkpoint()
+    t_m = last(reports.rt, "rt_value", "_in_rt").checkpoint()
 
     def per_month(df: DataFrame) -> DataFrame:
         return df.drop(*[c for c in df.columns if c.startswith("_last_")])
