@@ -131,3 +131,24 @@ def test_export_job_writes_every_row(spark, scratch, sf0001):
     assert back.count() == jobs.order_settlement(spark, sf0001).count()
     with pytest.raises(ValueError):
         jobs.export(spark, sf0001, "no_such_report", out)
+
+
+def test_csv_months_with_different_date_columns(spark, scratch):
+    from paytrail.sources.reports import load_forward_report
+
+    # Made-up payment lines; each month's export names its own settlement dates.
+    jan = os.path.join(scratch, "jan.csv")
+    feb = os.path.join(scratch, "feb.csv")
+    with open(jan, "w") as fh:
+        fh.write("order_release_id,packet_id,seller_product_amount,total_actual_settlement,Settlement_on_2026_01_07\n")
+        fh.write("1,p1,100,90,90\n2,p2,50,45,45\n")
+    with open(feb, "w") as fh:
+        fh.write("packet_id,order_release_id,seller_product_amount,total_actual_settlement,Settlement_on_2026_02_04\n")
+        fh.write("p3,3,70,60,60\n")
+    table = read_report_csv(spark, [jan, feb])
+    fwd = load_forward_report(table, report_month="February 2026")
+    rows = {r["order_release_id"]: r for r in fwd.collect()}
+    assert sorted(rows) == ["1", "2", "3"]
+    assert rows["3"]["packet_id"] == "p3" and str(rows["3"]["Settlement_on_2026_02_04"]) == "60.0000"
+    assert str(rows["1"]["Settlement_on_2026_02_04"]) == "0.0000"
+    assert sorted(r["line_no"] for r in rows.values()) == [1, 2, 3]
