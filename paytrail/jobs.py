@@ -318,6 +318,11 @@ def utr_summary(spark: SparkSession, folder: str) -> DataFrame:
     return bank.utr_summary(utr_ledger(spark, folder))
 
 
+def utr_month_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per bank transfer and settlement month: legs, orders and amount."""
+    return bank.utr_month_summary(utr_ledger(spark, folder))
+
+
 # --- products --------------------------------------------------------------
 
 

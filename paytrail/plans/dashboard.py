@@ -50,6 +50,7 @@ REPORTS: dict[str, Builder] = {
     "order_charges": lambda r, d: charges.order_charges(r.fwd),
     "utr_summary": lambda r, d: bank.utr_summary(d["utr_ledger"]),
     "utr_kpis": lambda r, d: bank.utr_kpis(d["utr_ledger"]),
+    "utr_month_summary": lambda r, d: bank.utr_month_summary(d["utr_ledger"]),
     "top_skus": lambda r, d: products.top_skus(d["sku_performance"]),
     "high_return_skus": lambda r, d: products.high_return_skus(d["sku_performance"]),
     "settlement_kpis": lambda r, d: ledger.settlement_kpis(d["order_settlement"]),
