@@ -159,3 +159,41 @@ def test_ledger_matches_plain_python(spark, sales, fwd, rev, rto, rt):
         for r in book.collect()
     }
     assert got == py_ledger(sales, fwd, rev, rto, rt)
+
+
+packet = st.sampled_from(["a", " a", "b", "b\t", "c", "0c", "", None])
+fwd_packet_row = st.tuples(st.just("o"), packet, small_money, small_money, st.just("INV"))
+sales_packet_row = st.tuples(st.just("o"), st.just("o"), packet, small_money, small_money)
+
+
+def py_packets(fwd, sales):
+    """Packet matching in plain Python: (fwd line, sales line, status) for every output row."""
+    out = []
+    f_lines = [(i + 1, py_id(r[1]), py_money(r[2]), py_money(r[3])) for i, r in enumerate(fwd)]
+    s_lines = [(i + 1, py_id(r[2]), py_money(r[4])) for i, r in enumerate(sales)]
+    s_keys = {k for _, k, _ in s_lines if k is not None}
+    f_keys = {k for _, k, _, _ in f_lines if k is not None}
+    for fl, fk, amount, pending in f_lines:
+        partners = [(sl, inv) for sl, sk, inv in s_lines if fk is not None and sk == fk]
+        for sl, inv in partners:
+            out.append((fl, sl, "Matched" if abs(amount - inv) < 2 else "Amount Mismatch"))
+        if fk is None or fk not in s_keys:
+            out.append((fl, None, "PG Only - Settlement Pending" if pending > 0 else "PG Only - Settled"))
+    for sl, sk, _ in s_lines:
+        if sk is None or sk not in f_keys:
+            out.append((None, sl, "Sales Only - Not in PG"))
+    return sorted(out, key=str)
+
+
+@settings(max_examples=6, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture, HealthCheck.too_slow])
+@given(fwd=st.lists(fwd_packet_row, max_size=8), sales=st.lists(sales_packet_row, max_size=8))
+def test_packet_matching_matches_plain_python(spark, fwd, sales):
+    from paytrail.plans import packets
+
+    f = load_forward_report(
+        raw(spark, ["order_release_id", "packet_id", "seller_product_amount", "amount_pending_settlement", "invoice_number",
+                    "total_actual_settlement"], [(*r, "0") for r in fwd])
+    )
+    s = load_sales_sheet(raw(spark, ["order_release_id", "order_id", "packet_id", "seller_price", "invoiceamount"], sales))
+    got = sorted(((r["fwd_line_no"], r["sales_line_no"], r["status"]) for r in packets.packet_reconciliation(f, s).collect()), key=str)
+    assert got == py_packets(fwd, sales)
