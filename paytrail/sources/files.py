@@ -15,6 +15,7 @@ shuffle).
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,9 +41,11 @@ def read_report_csv(
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")
     )
+    # One header per file (a short job that reads its first line), resolved a few at a time.
+    with ThreadPoolExecutor(max_workers=min(8, max(1, len(path_list)))) as pool:
+        headers = list(pool.map(lambda p: tuple(reader.csv(p).columns), path_list))
     layouts: dict[tuple[str, ...], list[str]] = {}
-    for p in path_list:
-        header = tuple(reader.csv(p).columns)
+    for p, header in zip(path_list, headers):
         layouts.setdefault(header, []).append(p)
     frames = []
     for header, group in layouts.items():
