@@ -118,11 +118,17 @@ class HistoryStore:
     def path(self, table: str) -> str:
         return f"{self.root}/{table}"
 
-    def _exists(self, table: str) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        jpath = jvm.org.apache.hadoop.fs.Path(self.path(table))
-        fs = jpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return fs.exists(jpath)
+    def _read(self, table: str, schema: StructType | None = None) -> DataFrame | None:
+        """The stored table, or None when nothing was ever saved to it."""
+        reader = self.spark.read.option("basePath", self.path(table))
+        if schema is not None:
+            reader = reader.schema(schema)
+        try:
+            return reader.parquet(self.path(table))
+        except Exception as exc:  # Spark raises AnalysisException for a missing path
+            if "PATH_NOT_FOUND" in str(exc):
+                return None
+            raise
 
     def save(self, df: DataFrame, table: str, month: str, saved_at: dt.datetime) -> int:
         """Replace ``month`` of ``table`` with ``df``'s rows and return how many were written.
@@ -157,18 +163,17 @@ class HistoryStore:
         The month filter is on the partition column, so only the chosen
         months' folders are read.
         """
-        if not self._exists(table):
+        df = self._read(table)
+        if df is None:
             return self.spark.createDataFrame([], _empty_schema(table))
-        df = self.spark.read.option("basePath", self.path(table)).parquet(self.path(table))
         if months:
             df = df.where(F.col("month_label").isin(list(months)))
         return df
 
     def catalog(self) -> DataFrame:
         """The save catalog, as logged."""
-        if not self._exists(CATALOG_TABLE):
-            return self.spark.createDataFrame([], CATALOG_SCHEMA)
-        return self.spark.read.schema(CATALOG_SCHEMA).parquet(self.path(CATALOG_TABLE))
+        df = self._read(CATALOG_TABLE, CATALOG_SCHEMA)
+        return df if df is not None else self.spark.createDataFrame([], CATALOG_SCHEMA)
 
     def replace_orders(self, rows: DataFrame, month: str, saved_at: dt.datetime) -> int:
         """Upsert ledger rows into ``month``: stored rows of those orders are replaced, others stay.
