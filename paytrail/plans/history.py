@@ -34,7 +34,7 @@ from paytrail.plans.ledger import (
     ledger_sql_ctes,
     order_base,
 )
-from paytrail.session import checkpoint_root
+from paytrail.session import checkpoint_root, has_checkpoint_dir
 from paytrail.sources import history as H
 from paytrail.sources.reports import ReportSet
 
@@ -74,12 +74,13 @@ def all_months_reconciliation(reports: ReportSet) -> DataFrame:
 def month_and_all_months(reports: ReportSet) -> tuple[DataFrame, DataFrame]:
     """The monthly snapshot and the all-months reconciliation from one pass over the reports.
 
-    Payments and returns are aggregated once per (upload month, order) and
-    checkpointed to the session's checkpoint folder (this runs those jobs
-    now); the all-months figures roll the month rows up per order (sums of
-    exact, unrounded month sums; the last return line is the month row with
-    the largest last line).  Each payment report is therefore scanned and
-    shuffled once for both ledgers, and both read the small aggregates.
+    Payments and returns are aggregated once per (upload month, order) and,
+    when the session names a checkpoint folder, checkpointed there (this
+    runs those jobs now); the all-months figures roll the month rows up per
+    order (sums of exact, unrounded month sums; the last return line is the
+    month row with the largest last line).  Each payment report is then
+    scanned and shuffled once for both ledgers, and both read the small
+    aggregates.
     """
     month = ("report_month",)
     keys = ["report_month", "order_id"]
@@ -100,11 +101,19 @@ def month_and_all_months(reports: ReportSet) -> tuple[DataFrame, DataFrame]:
             .withColumn(flag, F.lit(True))
         )
 
-    checkpoint_root(reports.sales.sparkSession)
-    f_m = sums(reports.fwd, _FORWARD_PARTS_SOURCES, "f_").checkpoint()
-    r_m = sums(reports.rev, _REVERSE_PARTS_SOURCES, "r_").checkpoint()
-    o_m = last(reports.rto, "rto_value", "_in_rto").checkpoint()
-    t_m = last(reports.rt, "rt_value", "_in_rt").checkpoint()
+    spark = reports.sales.sparkSession
+    shared = has_checkpoint_dir(spark)
+    if shared:
+        checkpoint_root(spark)
+
+    def once(df: DataFrame) -> DataFrame:
+        # Without a checkpoint folder the plan stays lazy; Spark then reads each report per ledger.
+        return df.checkpoint() if shared else df
+
+    f_m = once(sums(reports.fwd, _FORWARD_PARTS_SOURCES, "f_"))
+    r_m = once(sums(reports.rev, _REVERSE_PARTS_SOURCES, "r_"))
+    o_m = once(last(reports.rto, "rto_value", "_in_rto"))
+    t_m = once(last(reports.rt, "rt_value", "_in_rt"))
 
     def per_month(df: DataFrame) -> DataFrame:
         return df.drop(*[c for c in df.columns if c.startswith("_last_")])

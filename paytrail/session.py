@@ -46,6 +46,11 @@ def checkpoint_root(spark: SparkSession) -> str:
     return found
 
 
+def has_checkpoint_dir(spark: SparkSession) -> bool:
+    """True when the session names a checkpoint folder (set or configured)."""
+    return bool(spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None))
+
+
 def fresh_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder name under the shared checkpoint folder."""
     root = checkpoint_root(spark).rstrip("/")

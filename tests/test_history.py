@@ -129,3 +129,12 @@ def test_shared_pass_equals_separate_ledgers(spark, data_root):
     snap, every = P.month_and_all_months(reports)
     assert sorted(rows_of_spark(snap), key=str) == sorted(rows_of_spark(P.settlement_snapshot(reports)), key=str)
     assert sorted(rows_of_spark(every), key=str) == sorted(rows_of_spark(P.all_months_reconciliation(reports)), key=str)
+
+
+def test_shared_pass_without_checkpoint_folder(spark, small, monkeypatch):
+    reports = load_report_set(spark, small)
+    with_folder = P.month_and_all_months(reports)
+    monkeypatch.setattr(P, "has_checkpoint_dir", lambda session: False)
+    lazy = P.month_and_all_months(reports)
+    for a, b in zip(with_folder, lazy):
+        assert sorted(rows_of_spark(a), key=str) == sorted(rows_of_spark(b), key=str)
