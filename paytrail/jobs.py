@@ -370,6 +370,11 @@ def settlement_progress_by_month(spark: SparkSession, folder: str) -> DataFrame:
     return history.settlement_progress_by_month(*history.month_and_all_months(_reports(spark, folder)))
 
 
+def payment_lag_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Per sales month, how many upload months orders waited for their first payment."""
+    return history.payment_lag_by_month(_reports(spark, folder))
+
+
 def repeated_payment_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Forward packets reported on more than one payment line."""
     return packets.repeated_payment_lines(_reports(spark, folder).fwd)

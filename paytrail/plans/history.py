@@ -71,6 +71,42 @@ def all_months_reconciliation(reports: ReportSet) -> DataFrame:
     return ledger.withColumnRenamed("report_month", "sales_month").select(*LEDGER_COLUMNS, "sales_month")
 
 
+def _month_index(label: F.Column) -> F.Column:
+    day = F.to_date(F.concat(F.lit("1 "), label), "d MMMM yyyy")
+    return F.year(day) * 12 + F.month(day)
+
+
+def payment_lag_by_month(reports: ReportSet) -> DataFrame:
+    """Per sales month: orders by how many upload months their first payment took.
+
+    An order's first payment is the earliest upload month of a forward line
+    that settled money (non-zero actual settlement).  ``same_month`` counts
+    orders paid in (or before) their sales month, ``next_month`` one month
+    later, ``later`` two or more months later and ``unpaid`` orders with no
+    settling forward line.  Aggregates only: one row per order meets one
+    row per (sales month, order).
+    """
+    paid = (
+        keyed_by_order(reports.fwd.where(F.col("total_actual_settlement") != 0), (), ["report_month"])
+        .groupBy("order_id")
+        .agg(F.min(_month_index(F.col("report_month"))).alias("_first_paid"))
+    )
+    base = order_base(reports.sales, ("report_month",)).select("report_month", "order_id")
+    lag = F.col("_first_paid") - _month_index(F.col("report_month"))
+    return (
+        base.join(paid, "order_id", "left")
+        .groupBy(F.col("report_month").alias("sales_month"))
+        .agg(
+            F.count(F.lit(1)).alias("orders"),
+            F.count_if(lag <= 0).alias("same_month"),
+            F.count_if(lag == 1).alias("next_month"),
+            F.count_if(lag >= 2).alias("later"),
+            F.count_if(F.col("_first_paid").isNull()).alias("unpaid"),
+        )
+        .orderBy(_month_index(F.col("sales_month")))
+    )
+
+
 def month_and_all_months(reports: ReportSet) -> tuple[DataFrame, DataFrame]:
     """The monthly snapshot and the all-months reconciliation from one pass over the reports.
 
@@ -426,3 +462,22 @@ SELECT e.sales_month, count(*) AS orders,
   CAST(coalesce(sum(e.net_amount), 0) AS DECIMAL(20,2)) AS final_net
 FROM snap m JOIN every e ON m.month_label = e.sales_month AND m.order_id = e.order_id
 GROUP BY e.sales_month ORDER BY e.sales_month"""
+
+PAYMENT_LAG_BY_MONTH_SQL = f"""WITH {ledger_sql_ctes(sales_scoped=True)},
+paid AS (
+  SELECT order_release_id AS order_id,
+    min(year(strptime('1 ' || report_month, '%d %B %Y')) * 12 + month(strptime('1 ' || report_month, '%d %B %Y'))) AS first_paid
+  FROM f WHERE order_release_id IS NOT NULL AND total_actual_settlement <> 0 GROUP BY 1
+),
+lagged AS (
+  SELECT b.scope AS sales_month,
+    p.first_paid - (year(strptime('1 ' || b.scope, '%d %B %Y')) * 12 + month(strptime('1 ' || b.scope, '%d %B %Y'))) AS lag,
+    p.first_paid
+  FROM base b LEFT JOIN paid p USING (order_id)
+)
+SELECT sales_month, count(*) AS orders,
+  count(*) FILTER (WHERE lag <= 0) AS same_month,
+  count(*) FILTER (WHERE lag = 1) AS next_month,
+  count(*) FILTER (WHERE lag >= 2) AS later,
+  count(*) FILTER (WHERE first_paid IS NULL) AS unpaid
+FROM lagged GROUP BY 1 ORDER BY strptime('1 ' || sales_month, '%d %B %Y')"""
