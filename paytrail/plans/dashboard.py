@@ -17,7 +17,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from paytrail.plans import bank, catalog, charges, geography, ledger, overview, packets, products, returns, sales
+from paytrail.plans import bank, catalog, charges, geography, history, ledger, overview, packets, products, returns, sales
 from paytrail.sources.reports import ReportSet
 
 Builder = Callable[[ReportSet, dict[str, DataFrame]], DataFrame]
@@ -60,6 +60,8 @@ REPORTS: dict[str, Builder] = {
     "pending_orders": lambda r, d: ledger.pending_orders(d["order_settlement"]),
     "filter_option_values": lambda r, d: catalog.filter_option_values(r),
     "table_row_counts": lambda r, d: catalog.table_row_counts(r.named()),
+    "repeated_payment_lines": lambda r, d: packets.repeated_payment_lines(r.fwd),
+    "payment_lag_by_month": lambda r, d: history.payment_lag_by_month(r),
 }
 
 
