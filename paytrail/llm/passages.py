@@ -29,7 +29,10 @@ LEAST, WINDOW, GRAM = 50, 34, 8
 HEAD = LEAST - WINDOW
 LEFT, RIGHT = WINDOW - 1, LEAST
 #: Suffixes with the same first words that one task compares; beyond, Spark aggregates their stretches.
-GROUP = 50_000
+GROUP = 200_000
+#: Suffixes that a task gathers before it compares them, whole groups at a time.
+GATHER = 10_000
+_WEIGHTS = W.mix(np.arange(1, LEFT + RIGHT + 1, dtype=np.uint64)) | np.uint64(1)
 
 
 def _spread(x: np.ndarray, width: int, best: np.ufunc) -> np.ndarray:
@@ -75,7 +78,8 @@ def _suffixes(docs: DataFrame) -> DataFrame:
 def _contexts(docs: DataFrame, places: DataFrame) -> DataFrame:
     """``around``: hashes of the words from ``LEFT`` before each place to ``RIGHT`` after it, four bytes each.
 
-    Zero stands for a place outside the document and equals nothing.
+    Zero stands for a place outside the document and equals nothing.  Text that
+    a document repeats has one row with all its ``places``.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -87,23 +91,30 @@ def _contexts(docs: DataFrame, places: DataFrame) -> DataFrame:
                 inner = lists.flatten()
                 place = inner.field("place").to_numpy().astype(np.int64)
                 row = np.repeat(np.arange(len(lists)), np.diff(lists.offsets.to_numpy()))
-                for a in range(0, len(row), 20_000):
-                    part = slice(a, a + 20_000)
+                heads = inner.field("head").to_numpy()
+                for a in range(0, len(row), 10_000):
+                    part = slice(a, a + 10_000)
                     at = (w.rows[row[part]] + place[part])[:, None] + np.arange(-LEFT, RIGHT)
                     inside = (at >= w.rows[row[part]][:, None]) & (at < w.rows[row[part] + 1][:, None])
                     around = np.where(inside, short[np.clip(at, 0, len(short) - 1)], np.uint32(0))
+                    keys = (around * _WEIGHTS).sum(axis=1, dtype=np.uint64) + W.mix(row[part])
+                    _, first, back, times = np.unique(keys, return_index=True, return_inverse=True, return_counts=True)
+                    around = around[first]
                     raw = pa.FixedSizeBinaryArray.from_buffers(pa.binary(4 * around.shape[1]), len(around), [None, pa.py_buffer(around.tobytes())])
-                    own = W.part(batch["doc_id"], block).take(pa.array(row[part]))
-                    columns = {"head": inner.field("head").slice(a, len(around)), "doc_id": own, "place": pa.array(place[part], pa.int32())}
-                    yield pa.record_batch(columns | {"around": raw.cast(pa.binary())})
+                    ends = np.concatenate([[0], np.cumsum(times)])
+                    own = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(place[part][np.argsort(back, kind="stable")], pa.int32()))
+                    columns = {"head": pa.array(heads[part][first]), "doc_id": W.part(batch["doc_id"], block).take(pa.array(row[part][first]))}
+                    yield pa.record_batch(columns | {"places": own, "around": raw.cast(pa.binary())})
 
     of_doc = places.groupBy("doc_id").agg(F.collect_list(F.struct("place", "head")).alias("places"))
-    return W.texts_of(docs).join(of_doc, "doc_id").mapInArrow(run, "head long, doc_id long, place int, around binary")
+    return W.texts_of(docs).join(of_doc, "doc_id").mapInArrow(run, "head long, doc_id long, places array<int>, around binary")
 
 
 def _stretches(batch: pa.Table | pa.RecordBatch) -> Iterator[np.ndarray]:
     """For each of the ``WINDOW`` stretches of ``LEAST`` words that hold the place: its hash in every row, 0 if it leaves the document."""
-    words = np.frombuffer(b"".join(batch["around"].to_pylist()), np.uint32).reshape(batch.num_rows, LEFT + RIGHT)
+    around = batch["around"].combine_chunks() if isinstance(batch, pa.Table) else batch["around"]
+    size = 4 * (LEFT + RIGHT)
+    words = np.frombuffer(around.buffers()[2], np.uint32, len(around) * (LEFT + RIGHT), around.offset * size).reshape(len(around), -1)
     base = 0x9E3779B97F4A7C15
     total, gone = np.zeros(len(words), np.uint64), np.zeros(len(words), np.int64)
     drop = np.uint64(pow(base, LEAST, 1 << 64))
@@ -121,7 +132,7 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Spans shared by rows with the same first words; rows come sorted by them."""
     held: list[pa.RecordBatch] = []
     for batch in batches:
-        if batch.num_rows and held and sum(b.num_rows for b in held) > GROUP:
+        if batch.num_rows and held and sum(b.num_rows for b in held) > GATHER:
             last = held[-1]["head"][-1].as_py()
             same = int(np.searchsorted(batch["head"].to_numpy(), last, "right"))
             if same < batch.num_rows:
@@ -134,8 +145,10 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _shared(table: pa.Table) -> pa.RecordBatch:
-    docs, place = table["doc_id"].to_numpy(), table["place"].to_numpy().astype(np.int64)
-    lowest = np.full((len(docs), WINDOW), -1, np.int64)
+    docs, places = table["doc_id"].to_numpy(), table["places"].combine_chunks()
+    ids, docs = np.unique(docs, return_inverse=True)
+    docs = docs.astype(np.int32)
+    lowest = np.empty((len(docs), WINDOW), np.int32)
     shared = np.zeros((len(docs), WINDOW), bool)
     for k, keys in enumerate(_stretches(table)):
         order = np.argsort(keys, kind="stable")
@@ -151,8 +164,12 @@ def _shared(table: pa.Table) -> pa.RecordBatch:
     begins[:, 1:] &= ~joined
     ends[:, :-1] &= ~joined
     (row, first), (_, last) = np.nonzero(begins), np.nonzero(ends)
-    start = place[row] - LEFT + first
-    columns = [docs[row], start.astype(np.int32), (start + last - first + LEAST).astype(np.int32), lowest[row, first]]
+    # a span for each place with this context
+    begin, times = places.offsets.to_numpy()[row], np.diff(places.offsets.to_numpy())[row]
+    at = np.arange(times.sum()) + np.repeat(begin - np.concatenate([[0], np.cumsum(times)[:-1]]).astype(np.int64), times)
+    row, first, last = (np.repeat(x, times) for x in (row, first, last))
+    start = places.values.to_numpy()[at] - LEFT + first
+    columns = [ids[docs[row]], start.astype(np.int32), (start + last - first + LEAST).astype(np.int32), ids[lowest[row, first]]]
     return pa.record_batch([pa.array(c) for c in columns], ["doc_id", "start", "end", "first_doc"])
 
 
@@ -162,20 +179,42 @@ def _common_stretches(contexts: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for k, keys in enumerate(_stretches(batch)):
-                start = pa.array((batch["place"].to_numpy() - LEFT + k).astype(np.int32))
-                yield pa.record_batch([batch["doc_id"], start, pa.array(keys.view(np.int64))], ["doc_id", "start", "stretch"])
+                yield pa.record_batch([batch["doc_id"], batch["places"], pa.array(np.full(len(keys), k, np.int32)), pa.array(keys.view(np.int64))], ["doc_id", "places", "k", "stretch"])
 
-    contexts.mapInArrow(run, "doc_id long, start int, stretch long").where("stretch != 0").write.parquet(folder := fresh_folder(contexts.sparkSession, "stretches"))
+    each = contexts.mapInArrow(run, "doc_id long, places array<int>, k int, stretch long").where("stretch != 0")
+    each.write.parquet(folder := fresh_folder(contexts.sparkSession, "stretches"))
     each = contexts.sparkSession.read.parquet(folder)
     firsts = each.groupBy("stretch").agg(F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc")).where("first_doc < last_doc")
-    return each.join(firsts, "stretch").select("doc_id", "start", (F.col("start") + LEAST).alias("end"), "first_doc")
+    found = each.join(firsts, "stretch").select("doc_id", "k", F.explode("places").alias("place"), "first_doc")
+    start = F.col("place") + F.col("k") - LEFT
+    return found.select("doc_id", start.alias("start"), (start + LEAST).alias("end"), "first_doc")
+
+
+def _merged(spans: DataFrame) -> DataFrame:
+    """Join spans of a document that overlap and have the same first document."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lists = batch["spans"]
+            row = np.repeat(np.arange(len(lists)), np.diff(lists.offsets.to_numpy()))
+            start, end = (lists.flatten().field(k).to_numpy().astype(np.int64) + (row << 32) for k in ("start", "end"))
+            order = np.argsort(start, kind="stable")
+            start, reach = start[order], np.maximum.accumulate(end[order])
+            new = np.flatnonzero(np.concatenate([[True], start[1:] > reach[:-1]])[: len(start)])
+            last = np.append(new[1:], len(start))[: len(new)] - 1
+            own = pa.array(row[order][new])
+            edges = [pa.array((x & 0xFFFFFFFF).astype(np.int32)) for x in (start[new], reach[last])]
+            yield pa.record_batch([batch["doc_id"].take(own), *edges, batch["first_doc"].take(own)], ["doc_id", "start", "end", "first_doc"])
+
+    lists = spans.groupBy("doc_id", "first_doc").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    return lists.mapInArrow(run, "doc_id long, start int, end int, first_doc long")
 
 
 def shared_passages(docs: DataFrame, group: int = GROUP) -> DataFrame:
     """``doc_id``, ``start``, ``end`` and ``first_doc`` of passages of 50 words or more that another document has too.
 
-    ``start`` and ``end`` count words from 0; spans of one document may overlap
-    and together cover all it shares.  ``first_doc`` is the smallest id among
+    ``start`` and ``end`` count words from 0; spans with different first
+    documents may overlap and together cover all that a document shares.  ``first_doc`` is the smallest id among
     the documents that share the span.  Letters A-Z match in either case.
     Repeats inside one document, rows that repeat an id, null and short texts
     don't count.
@@ -192,7 +231,7 @@ def shared_passages(docs: DataFrame, group: int = GROUP) -> DataFrame:
     common = heads.where(F.col("n") > group)
     if not common.isEmpty():
         found = found.unionAll(_common_stretches(_contexts(docs, suffixes.join(common, "head").select("doc_id", "place", "head"))))
-    return found.distinct()
+    return _merged(found)
 
 
 def without_repeats(docs: DataFrame, passages: DataFrame) -> DataFrame:

@@ -39,7 +39,7 @@ def covered_by_brute_force(texts: list[str | None]) -> dict[int, set[int]]:
     return out
 
 
-@pytest.mark.parametrize("group", [50_000, 10])
+@pytest.mark.parametrize("group", [200_000, 10])
 def test_all_shared_words_are_found(spark, group):
     texts = corpus(group)
     docs = documents(spark, texts)
