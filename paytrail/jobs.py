@@ -12,11 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from paytrail.plans import bank, catalog, charges, geography, history, overview, packets, products, returns, sales
 from paytrail.plans import ledger as L
-from paytrail.sources.reports import ReportSet, load_report_set
+from paytrail.sources.reports import UploadFolder, load_report_set
 
 
-def _reports(spark: SparkSession, folder: str) -> ReportSet:
-    return load_report_set(spark, folder)
+def _reports(spark: SparkSession, folder: str) -> UploadFolder:
+    return UploadFolder(spark, folder)
 
 
 def _ledger(spark: SparkSession, folder: str) -> DataFrame:
@@ -119,12 +119,12 @@ def load_rt_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def filter_option_values(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct filter choices of the upload."""
-    return catalog.filter_option_values(_reports(spark, folder))
+    return catalog.filter_option_values(load_report_set(spark, folder))
 
 
 def table_row_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Rows per report and upload month."""
-    return catalog.table_row_counts(_reports(spark, folder).named())
+    return catalog.table_row_counts(load_report_set(spark, folder).named())
 
 
 # --- overview --------------------------------------------------------------
@@ -352,27 +352,27 @@ def high_return_skus(spark: SparkSession, folder: str) -> DataFrame:
 
 def settlement_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     """Each upload month's own ledger, stamped with month label and close time."""
-    return history.settlement_snapshot(_reports(spark, folder))
+    return history.settlement_snapshot(load_report_set(spark, folder))
 
 
 def all_months_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Each sales month reconciled against payments of every month."""
-    return history.all_months_reconciliation(_reports(spark, folder))
+    return history.all_months_reconciliation(load_report_set(spark, folder))
 
 
 def late_settled_orders(spark: SparkSession, folder: str) -> DataFrame:
     """Orders unpaid in their month that later payments settle."""
-    return history.late_settled_orders(*history.month_and_all_months(_reports(spark, folder)))
+    return history.late_settled_orders(*history.month_and_all_months(load_report_set(spark, folder)))
 
 
 def settlement_progress_by_month(spark: SparkSession, folder: str) -> DataFrame:
     """Per sales month, own-month status against status over all payments."""
-    return history.settlement_progress_by_month(*history.month_and_all_months(_reports(spark, folder)))
+    return history.settlement_progress_by_month(*history.month_and_all_months(load_report_set(spark, folder)))
 
 
 def payment_lag_by_month(spark: SparkSession, folder: str) -> DataFrame:
     """Per sales month, how many upload months orders waited for their first payment."""
-    return history.payment_lag_by_month(_reports(spark, folder))
+    return history.payment_lag_by_month(load_report_set(spark, folder))
 
 
 def repeated_payment_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -389,7 +389,7 @@ def ingest_uploads(spark: SparkSession, folder: str, canonical_root: str) -> dic
     from paytrail.sources.files import write_canonical
 
     written = {}
-    for name, df in _reports(spark, folder).named().items():
+    for name, df in load_report_set(spark, folder).named().items():
         path = f"{canonical_root.rstrip('/')}/{name}"
         write_canonical(df, path)
         written[name] = path

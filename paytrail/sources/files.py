@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paytrail.operators.ranking import global_rank
+from paytrail.sources.schemas import settlement_date_columns
 
 
 def read_report_csv(
@@ -105,9 +106,14 @@ def write_canonical(df: DataFrame, path: str) -> None:
     )
 
 
+def fill_absent_dates(df: DataFrame) -> DataFrame:
+    """Nothing was settled on a date that a month's report has no column for."""
+    return df.withColumns({c: F.coalesce(c, F.lit(0).cast(df.schema[c].dataType)) for c in settlement_date_columns(df.columns)})
+
+
 def read_canonical(spark: SparkSession, path: str, months: Sequence[str] | None = None) -> DataFrame:
     """A stored canonical report, for the chosen months (partition-pruned) or all."""
-    df = spark.read.option("basePath", path).parquet(path)
+    df = fill_absent_dates(spark.read.option("basePath", path).option("mergeSchema", "true").parquet(path))
     if months:
         df = df.where(F.col("report_month").isin(list(months)))
     return df

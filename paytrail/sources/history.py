@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
+from paytrail.sources.files import fill_absent_dates
 from paytrail.functions.cleaning import MONEY, OUT_MONEY
 from paytrail.session import checkpoint_root
 from paytrail.sources import schemas as S
@@ -124,7 +125,8 @@ class HistoryStore:
         if schema is not None:
             reader = reader.schema(schema)
         try:
-            return reader.parquet(self.path(table))
+            # months differ in their settlement-date columns
+            return fill_absent_dates(reader.option("mergeSchema", "true").parquet(self.path(table)))
         except Exception as exc:  # Spark raises AnalysisException for a missing path
             if "PATH_NOT_FOUND" in str(exc):
                 return None

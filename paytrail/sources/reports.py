@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
-from pathlib import PurePath
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -319,9 +319,14 @@ class ReportSet:
         return {REPORT_FILES[k]: getattr(self, k) for k in ("sales", "fwd", "rev", "rto", "rt")}
 
 
+def report_path(folder: str, name: str) -> str:
+    """Where a report lies.  Joined as text, as ``s3://`` and ``hdfs://`` addresses aren't local paths."""
+    return f"{str(folder).rstrip('/')}/{name}.parquet"
+
+
 def read_raw_report(spark: SparkSession, folder: str, name: str, optional: bool = False) -> DataFrame | None:
     """Read ``<folder>/<name>.parquet`` (a file or a folder of part files)."""
-    path = str(PurePath(folder) / f"{name}.parquet")
+    path = report_path(folder, name)
     try:
         return spark.read.parquet(path)
     except Exception as exc:  # Spark raises AnalysisException for a missing path
@@ -349,3 +354,36 @@ def load_report_set(spark: SparkSession, folder: str) -> ReportSet:
         rto=load_rto_report(found["rto"], spark=spark),
         rt=load_rt_report(found["rt"], spark=spark),
     )
+
+
+class UploadFolder:
+    """The reports of an upload folder, each opened when it is first asked for.
+
+    A job that needs one report runs although the others are missing.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self._spark, self._folder = spark, folder
+
+    def _open(self, key: str) -> DataFrame | None:
+        return read_raw_report(self._spark, self._folder, REPORT_FILES[key], optional=key in ("rto", "rt"))
+
+    @cached_property
+    def sales(self) -> DataFrame:
+        return load_sales_sheet(self._open("sales"))
+
+    @cached_property
+    def fwd(self) -> DataFrame:
+        return load_forward_report(self._open("fwd"))
+
+    @cached_property
+    def rev(self) -> DataFrame:
+        return load_reverse_report(self._open("rev"))
+
+    @cached_property
+    def rto(self) -> DataFrame:
+        return load_rto_report(self._open("rto"), spark=self._spark)
+
+    @cached_property
+    def rt(self) -> DataFrame:
+        return load_rt_report(self._open("rt"), spark=self._spark)
