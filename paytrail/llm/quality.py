@@ -12,6 +12,7 @@ n-grams and fits into every task.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 
 import numpy as np
@@ -169,6 +170,10 @@ def _measures(block: W.Texts, w: W.Spans, hashes: np.ndarray) -> list[np.ndarray
     return out
 
 
+#: Word scores under the latest model, kept by a Python worker from task to task.
+_scores: dict[str, SegmentTable] = {}
+
+
 def measure(docs: DataFrame, model: LetterModel) -> DataFrame:
     """``doc_id``, ``lang``, the text measures and ``nats``, the mean surprise of a letter.
 
@@ -176,7 +181,7 @@ def measure(docs: DataFrame, model: LetterModel) -> DataFrame:
     or more in the text; ``n_dup_lines`` the lines with a word that equal an
     earlier line.  Null, empty and wordless texts have zeros and no ``nats``.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared, key = docs.sparkSession.sparkContext.broadcast(model), uuid.uuid4().hex
     schema = f"doc_id long, lang string, {MEASURES}, nats double"
     names = [x.split()[0] for x in MEASURES.split(", ")]
 
@@ -186,7 +191,10 @@ def measure(docs: DataFrame, model: LetterModel) -> DataFrame:
             sums = np.concatenate([[0], np.cumsum(shared.value.score(grams))])
             return np.diff(sums[np.concatenate([[0], np.cumsum(counts)])]), np.ones(len(pieces), np.int64)
 
-        table = SegmentTable(compute, np.float64)
+        if key not in _scores:
+            _scores.clear()
+            _scores[key] = SegmentTable(compute, np.float64)
+        table = _scores[key]
         for batch in batches:
             for block in W.blocks(batch["text"]):
                 w = W.words(block)
