@@ -231,10 +231,13 @@ def judge(docs: DataFrame, spread: float = 5.0) -> DataFrame:
     bands = measured.where("not base_failed").groupBy("group").agg(low.alias("q1"), high.alias("q3"))
     # texts of one language differ by a few hundredths; a narrower range would only measure chance
     room = spread * F.greatest(F.col("q3") - F.col("q1"), F.lit(0.01))
-    out = measured.join(bands.withColumn("room", room), "group", "left")
+    # most documents may share one language, so each language's band is repeated for every part of its documents
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    bands = bands.select("group", "q1", "q3", room.alias("room"), F.explode(F.sequence(F.lit(0), F.lit(parts - 1))).alias("part"))
+    out = measured.withColumn("part", F.pmod(F.hash("doc_id"), F.lit(parts))).join(bands, ["group", "part"], "left")
     out = out.withColumn("room", F.col("room") * F.sqrt(1 + 100 / F.greatest(F.col("n_words"), F.lit(1))))
     usual = F.col("nats").between(F.col("q1") - F.col("room"), F.col("q3") + F.col("room"))
-    return out.withColumn("kept", ~F.col("base_failed") & F.coalesce(usual, F.lit(False))).drop("group", "lang", "q1", "q3", "room")
+    return out.withColumn("kept", ~F.col("base_failed") & F.coalesce(usual, F.lit(False))).drop("group", "part", "lang", "q1", "q3", "room")
 
 
 def rejected(docs: DataFrame) -> DataFrame:
