@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from paytrail.plans import bank, catalog, charges, geography, history, overview, packets, products, returns, sales
 from paytrail.plans import ledger as L
-from paytrail.sources.reports import UploadFolder, load_report_set
+from paytrail.sources.reports import REPORT_FILES, UploadFolder, load_bank_statement, load_report_set, read_raw_report
 
 
 def _reports(spark: SparkSession, folder: str) -> UploadFolder:
@@ -122,6 +122,12 @@ def filter_option_values(spark: SparkSession, folder: str) -> DataFrame:
     return catalog.filter_option_values(load_report_set(spark, folder))
 
 
+def unreadable_amounts(spark: SparkSession, folder: str) -> DataFrame:
+    """Amount cells of all five reports that count as 0 because their text is no number."""
+    raw = {name: read_raw_report(spark, folder, name, optional=name in ("rto_report", "rt_report")) for name in REPORT_FILES.values()}
+    return catalog.unreadable_amounts({name: df for name, df in raw.items() if df is not None})
+
+
 def table_row_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Rows per report and upload month."""
     return catalog.table_row_counts(load_report_set(spark, folder).named())
@@ -183,7 +189,8 @@ def forward_reverse_overlap(spark: SparkSession, folder: str) -> DataFrame:
 
 def overlap_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Pairs and net effect of the forward-reverse overlap."""
-    return packets.overlap_totals(forward_reverse_overlap(spark, folder))
+    r = _reports(spark, folder)
+    return packets.overlap_totals(r.fwd, r.rev)
 
 
 def returned_order_ids(spark: SparkSession, folder: str) -> DataFrame:
@@ -323,6 +330,16 @@ def utr_month_summary(spark: SparkSession, folder: str) -> DataFrame:
     return bank.utr_month_summary(utr_ledger(spark, folder))
 
 
+def bank_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Transfers of the forward report against the bank statement."""
+    return bank.bank_reconciliation(utr_ledger(spark, folder), load_bank_statement(read_raw_report(spark, folder, "bank_statement")))
+
+
+def uncredited_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders reported as paid whose transfer never reached the bank."""
+    return bank.uncredited_orders(utr_ledger(spark, folder), load_bank_statement(read_raw_report(spark, folder, "bank_statement")))
+
+
 # --- products --------------------------------------------------------------
 
 

@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paytrail.sources.reports import ReportSet
+from paytrail.functions.cleaning import clean_id_sql, strip_edges_sql
+from paytrail.plans.sql_common import WS
+from paytrail.sources import schemas as S
+from paytrail.sources.reports import ReportSet, amount_columns, text_literal
 
 
 def filter_option_values(reports: ReportSet) -> DataFrame:
@@ -34,6 +39,34 @@ def filter_option_values(reports: ReportSet) -> DataFrame:
     return out.distinct().orderBy("field", "value")
 
 
+def unreadable_amounts(raw: dict[str, DataFrame]) -> DataFrame:
+    """Every amount cell whose text is no number, so that the reports count it as 0.
+
+    ``raw`` holds the reports as uploaded, by name.  Null and blank cells are
+    not listed.  Each report is scanned once and its amount columns become
+    rows in a narrow ``inline``; there is no shuffle.
+    """
+    parts = []
+    for name, df in raw.items():
+        order, amounts = amount_columns(name, df.columns)
+        places = df.toDF(*[f"_c{i}" for i in range(len(df.columns))])
+        line, month = (f"_c{df.columns.index(c)}" for c in ("line_no", "report_month"))
+        cells = [f"named_struct('column_name', {text_literal(df.columns[i])}, 'cell_text', CAST(_c{i} AS STRING))" for i in amounts]
+        if not cells:
+            continue
+        rows = places.selectExpr(
+            f"'{name}' AS table_name",
+            f"CAST({line} AS BIGINT) AS line_no",
+            f"{month} AS report_month",
+            ("CAST(NULL AS STRING)" if order is None else clean_id_sql(f"_c{order}")) + " AS order_release_id",
+            f"inline(array({', '.join(cells)}))",
+        )
+        text = strip_edges_sql("cell_text")
+        parts.append(rows.where(f"{text} <> '' AND try_cast({text} AS DECIMAL(18,4)) IS NULL"))
+    found = reduce(DataFrame.unionByName, parts)
+    return found.select("table_name", "line_no", "column_name", "report_month", "order_release_id", "cell_text")
+
+
 def table_row_counts(tables: dict[str, DataFrame], month_column: str = "report_month") -> DataFrame:
     """Rows per (table name, month) with at least one line."""
     parts = [
@@ -70,3 +103,20 @@ UNION ALL SELECT 'pg_reverse', report_month, count(*) FROM pg_reverse GROUP BY 2
 UNION ALL SELECT 'rto_report', report_month, count(*) FROM rto_report GROUP BY 2
 UNION ALL SELECT 'rt_report', report_month, count(*) FROM rt_report GROUP BY 2
 ORDER BY 1, 2"""
+
+
+def _cells_sql(table: str, order: str, moneys: tuple[str, ...]) -> str:
+    return f"""SELECT '{table}' AS table_name, line_no, column_name, report_month, nullif(trim({order}, {WS}), '') AS order_release_id, cell_text
+FROM (UNPIVOT {table} ON COLUMNS('^({"|".join(moneys)})$') INTO NAME column_name VALUE cell_text)
+WHERE trim(cell_text, {WS}) <> '' AND TRY_CAST(trim(cell_text, {WS}) AS DECIMAL(18,4)) IS NULL"""
+
+
+UNREADABLE_AMOUNTS_SQL = " UNION ALL ".join(
+    [
+        _cells_sql("sales_sheet", "order_release_id", S.SALES_MONEY),
+        _cells_sql("pg_forward", "order_release_id", (*S.FORWARD_MONEY, "Settlement_on_.*")),
+        _cells_sql("pg_reverse", "order_release_id", (*S.REVERSE_MONEY, "Settlement_on_.*")),
+        _cells_sql("rto_report", "order_release_id", ("rto_value",)),
+        _cells_sql("rt_report", "order_release_id", ("rt_value",)),
+    ]
+)

@@ -23,7 +23,7 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
-from paytrail.functions.cleaning import MONEY, clean_id_sql, money_sql, packed_day_sql, quoted
+from paytrail.functions.cleaning import MONEY, clean_id_sql, money_sql, packed_day_sql, quoted, strip_edges_sql
 from paytrail.sources import schemas as S
 
 
@@ -84,7 +84,8 @@ def _pick(df_columns: list[str], aliases, position: int | None) -> int | None:
     return None
 
 
-def _lit(text: str) -> str:
+def text_literal(text: str) -> str:
+    """Text quoted for Spark SQL."""
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
@@ -103,7 +104,7 @@ def _require_line_no(columns) -> None:
 
 def _month_sql(columns, report_month: str | None, name_of=lambda n: n) -> str:
     if report_month is not None:
-        return _lit(report_month)
+        return text_literal(report_month)
     if "report_month" in columns:
         return f"CAST({quoted(name_of('report_month'))} AS STRING)"
     return _NULL_TEXT
@@ -269,6 +270,34 @@ def load_rt_report(raw: DataFrame | None, report_month: str | None = None, spark
     )
 
 
+def load_bank_statement(raw: DataFrame) -> DataFrame:
+    """Typed bank statement, one row per booking; a missing reference (empty or ``nan`` too) is null."""
+    return raw.selectExpr(
+        "CAST(line_no AS BIGINT) AS line_no",
+        "report_month",
+        _as(f"try_cast({strip_edges_sql('credit_date')} AS DATE)", "credit_date"),
+        _as(f"nullif({clean_id_sql('utr')}, 'nan')", "utr"),
+        _as(f"CAST({money_sql('amount')} AS DECIMAL(20,2))", "amount"),
+    )
+
+
+def amount_columns(name: str, columns: list[str]) -> tuple[int | None, list[int]]:
+    """Where a raw report has its order id and its amounts, found as its loader finds them."""
+    if name in ("pg_forward", "pg_reverse"):
+        wanted = S.FORWARD_MONEY if name == "pg_forward" else S.REVERSE_MONEY
+        wanted = {*wanted, *S.settlement_date_columns(columns)}
+        return _pick(columns, ("order_release_id",), None), [i for i, c in enumerate(columns) if c in wanted]
+    if name == "sales_sheet":
+        price = _pick(columns, S.SALES_PRICE_ALIASES, S.SALES_PRICE_POSITION)
+        others = [i for i, c in enumerate(columns) if c in S.SALES_MONEY[1:] and i != price]
+        return _pick(columns, S.SALES_ORDER_ID_ALIASES, S.SALES_ORDER_ID_POSITION), [*([] if price is None else [price]), *others]
+    if name == "rto_report":
+        order, value = _pick(columns, (), S.RTO_ORDER_ID_POSITION), _pick(columns, ("rto_value",), S.RTO_VALUE_POSITION)
+    else:
+        order, value = _pick(columns, ("order_release_id",), S.RT_ORDER_ID_POSITION), _pick(columns, ("rt_value",), S.RT_VALUE_POSITION)
+    return order, [] if value is None else [value]
+
+
 def _schema(names, types) -> StructType:
     return StructType([StructField(n, types.get(n, StringType()), True) for n in names])
 

@@ -8,7 +8,7 @@ import math
 
 import duckdb
 
-REPORT_TABLES = ("sales_sheet", "pg_forward", "pg_reverse", "rto_report", "rt_report")
+REPORT_TABLES = ("sales_sheet", "pg_forward", "pg_reverse", "rto_report", "rt_report", "bank_statement")
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
