@@ -36,6 +36,10 @@ def was_absent(df: DataFrame, name: str) -> bool:
     return bool(df.schema[name].metadata.get(ABSENT, False))
 
 
+# Columns that the file readers add behind a report's own; no report column is bound to them by position.
+ADDED_COLUMNS = ("line_no", "_source_file", "_sheet_row")
+
+
 class MissingColumnError(ValueError):
     """A report lacks a column the job cannot do without."""
 
@@ -79,7 +83,7 @@ def _pick(df_columns: list[str], aliases, position: int | None) -> int | None:
     for alias in aliases:
         if alias in df_columns:
             return df_columns.index(alias)
-    if position is not None and position < len(df_columns):
+    if position is not None and position < len(df_columns) and df_columns[position] not in ADDED_COLUMNS:
         return position
     return None
 

@@ -106,12 +106,27 @@ def sheet_rows(content: bytes) -> Iterator[list[str | None]]:
                 elem.clear()
 
 
+def column_names(header: list[str | None]) -> list[str]:
+    """A name for every column of a sheet, so that none changes its place.
+
+    A blank header is named by its position (``column_3``); a repeated one has
+    its position added (``amount_7``), and the first keeps its name.
+    """
+    names: list[str] = []
+    for place, title in enumerate(header, start=1):
+        name = title or f"column_{place}"
+        while name in names:
+            name = f"{name}_{place}"
+        names.append(name)
+    return names
+
+
 def _headers(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         out = []
         for path, content in zip(batch["path"], batch["content"]):
             first = next(iter(sheet_rows(content)), [])
-            out.append({"path": path, "header": [h if h is not None else "" for h in first]})
+            out.append({"path": path, "header": column_names(first)})
         yield pd.DataFrame(out, columns=["path", "header"])
 
 
@@ -123,7 +138,7 @@ def _decode(columns: list[str]):
                 header = next(rows, None)
                 if header is None:
                     continue
-                names = [h if h is not None else "" for h in header]
+                names = column_names(header)
                 records = []
                 for i, row in enumerate(rows, start=1):
                     if not any(v not in (None, "") for v in row):
@@ -148,7 +163,9 @@ def read_workbooks(spark: SparkSession, path: str, pattern: str = "*.xlsx") -> D
     """All workbooks under ``path`` as one text table, columns named by their headers.
 
     Workbooks may have different headers; the result has every header seen,
-    in first-seen order, null where a file lacks it.  ``_source_file`` and
+    in first-seen order, null where a file lacks it.  Blank and repeated headers
+    keep their column (see ``column_names``), so the columns of the first file
+    stand where they stand in its sheet.  ``_source_file`` and
     ``_sheet_row`` say where each row came from.  When no ``line_no`` header
     exists, one is assigned in (file, row) order.
     """
@@ -157,7 +174,6 @@ def read_workbooks(spark: SparkSession, path: str, pattern: str = "*.xlsx") -> D
     headers = files.mapInPandas(_headers, "path string, header array<string>")
     names = (
         headers.select("path", F.posexplode("header").alias("pos", "name"))
-        .where(F.col("name") != "")
         .groupBy("name")
         .agg(F.min(F.struct("path", "pos")).alias("first_seen"))
     )
@@ -178,3 +194,17 @@ def load_sales_workbooks(spark: SparkSession, path: str) -> DataFrame:
     from paytrail.sources.reports import load_sales_sheet
 
     return load_sales_sheet(read_workbooks(spark, path))
+
+
+def load_rto_workbooks(spark: SparkSession, path: str, report_month: str | None = None) -> DataFrame:
+    """The canonical courier return table from a folder of workbooks: order id in column E, value in BM."""
+    from paytrail.sources.reports import load_rto_report
+
+    return load_rto_report(read_workbooks(spark, path), report_month)
+
+
+def load_rt_workbooks(spark: SparkSession, path: str, report_month: str | None = None) -> DataFrame:
+    """The canonical customer return table from a folder of workbooks: order id in column F, value in BC."""
+    from paytrail.sources.reports import load_rt_report
+
+    return load_rt_report(read_workbooks(spark, path), report_month)

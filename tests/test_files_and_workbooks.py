@@ -10,7 +10,7 @@ import pytest
 
 from paytrail.sources.files import export_report, read_report_csv
 from paytrail.sources.reports import load_sales_sheet
-from paytrail.sources.workbooks import column_index, read_workbooks, sheet_rows
+from paytrail.sources.workbooks import column_index, column_names, load_rt_workbooks, load_rto_workbooks, read_workbooks, sheet_rows
 
 _NS = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
 
@@ -78,6 +78,37 @@ def test_workbook_folder_to_sales_table(spark, scratch):
     ]
 
 
+def _text_sheet(rows: list[dict[str, str]]) -> str:
+    """A sheet with the given text per column letter and row."""
+    lines = []
+    for n, row in enumerate(rows, start=1):
+        cells = "".join(f'<c r="{c}{n}" t="inlineStr"><is><t>{v}</t></is></c>' for c, v in row.items())
+        lines.append(f'<row r="{n}">{cells}</row>')
+    return f'<worksheet xmlns="{_NS}"><sheetData>{"".join(lines)}</sheetData></worksheet>'
+
+
+def test_blank_and_repeated_headers_keep_their_columns():
+    assert column_names(["a", None, "a", "", "b"]) == ["a", "column_2", "a_3", "column_4", "b"]
+    assert len(set(column_names(["a_3", "b", "a", "a", "a_4"]))) == 5
+
+
+@pytest.mark.parametrize(
+    ("load", "order", "value", "value_name"), [(load_rto_workbooks, "E", "BM", "rto_value"), (load_rt_workbooks, "F", "BC", "rt_value")]
+)
+def test_return_workbooks_bind_by_column(spark, scratch, load, order, value, value_name):
+    # made-up returns; B and C repeat a header, D and most others have none
+    header = {"A": "courier", "B": "note", "C": "note", order: "id", value: "worth"}
+    sheet = _text_sheet([header, {"C": "5", order: " 0017 ", value: "12.5"}, {"A": "x", order: "18", value: "NA"}])
+    os.makedirs(folder := os.path.join(scratch, value_name))
+    with open(os.path.join(folder, "returns.xlsx"), "wb") as fh:
+        fh.write(_workbook(sheet, []))
+    rows = load(spark, folder, "2026-02").orderBy("line_no").collect()
+    assert [(r["line_no"], r["report_month"], r["order_release_id"], str(r[value_name])) for r in rows] == [
+        (1, "2026-02", "0017", "12.5000"),
+        (2, "2026-02", "18", "0.0000"),
+    ]
+
+
 def test_csv_round_trip_keeps_text_and_order(spark, scratch):
     # Made-up report lines with padding, quotes and a leading zero.
     rows = [("0123", ' "quoted", text ', "12.50"), (" 77\t", "", "NA"), ("5", "plain", "1e3")]

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+from datetime import date
 from decimal import Decimal
 
 from paytrail.operators.ranking import global_rank
-from paytrail.plans import bank, overview, products, returns
-from paytrail.sources.reports import load_forward_report, load_reverse_report
+from paytrail.plans import bank, catalog, overview, products, returns
+from paytrail.sources.reports import load_bank_statement, load_forward_report, load_reverse_report
 from tests.helpers import raw
 from pyspark.sql import functions as F
 
@@ -167,3 +168,36 @@ def test_storage_names_are_sanitized(spark):
 
     df = spark.createDataFrame([(1, 2, 3)], "`Amount (Rs)` int, `Zone/Region` int, plain int")
     assert sanitize_columns(df).columns == ["Amount_Rs", "Zone_Region", "plain"]
+
+
+def test_bank_side_of_transfers(spark):
+    # made-up transfers: U1 booked twice, U2 never booked, U3 booked but not reported, u1 differs by case
+    legs = spark.createDataFrame(
+        [
+            (1, "Prepaid - Payment", "A", "U1", Decimal("70.00")),
+            (1, "Prepaid - Commission", "A", "U2", Decimal("-9.00")),
+            (2, "Postpaid - Payment", "A", "U2", Decimal("30.00")),
+            (3, "Postpaid - Payment", None, "U2", Decimal("5.00")),
+            (4, "Prepaid - Payment", "B", "u1", Decimal("8.00")),
+        ],
+        "line_no long, leg string, order_release_id string, utr string, amount decimal(20,2)",
+    )
+    lines = [(1, " U1\t", "2026-02-04", "50"), (2, "U1", "2026-02-01", "20"), (3, "U3", None, "abc"), (4, "nan", None, "1"), (5, None, None, "2")]
+    booked = spark.createDataFrame([(n, "2026-02", u, d, a) for n, u, d, a in lines], "line_no long, report_month string, utr string, credit_date string, amount string")
+    statement = load_bank_statement(booked)
+    got = {r["utr"]: tuple(r)[1:] for r in bank.bank_reconciliation(legs, statement).collect()}
+    assert got == {
+        "U1": (1, Decimal(70), 2, Decimal(70), Decimal(0), date(2026, 2, 1)),
+        "U2": (3, Decimal(26), 0, Decimal(0), Decimal(26), None),
+        "U3": (0, Decimal(0), 1, Decimal(0), Decimal(0), None),
+        "u1": (1, Decimal(8), 0, Decimal(0), Decimal(8), None),
+    }
+    missing = {tuple(r) for r in bank.uncredited_orders(legs, statement).collect()}
+    assert missing == {("A", 1, 1, Decimal(30)), ("B", 1, 1, Decimal(8))}
+
+
+def test_unreadable_amounts_lists_cells_as_given(spark):
+    columns = ["order_release_id", "packet_id", "seller_product_amount", "total_actual_settlement"]
+    cells = raw(spark, columns, [("1", "a", " 1,200.00 ", "1e3"), ("2", "b", " ", "NaN"), ("3", "c", None, " 12.50 ")])
+    got = {(r["line_no"], r["column_name"], r["cell_text"]) for r in catalog.unreadable_amounts({"pg_forward": cells}).collect()}
+    assert got == {(1, "seller_product_amount", " 1,200.00 "), (2, "total_actual_settlement", "NaN")}
