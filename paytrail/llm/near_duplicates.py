@@ -8,10 +8,12 @@ registers find candidates.
 
 In each bucket the members are compared with one hub, the member that shares
 most buckets with others, and not with each other.  A likelihood estimate from
-all registers drops hopeless pairs; the others are compared on full sets, which
-also gives how each member differs from its hub.  Two members that both differ
-little are linked through the hub.  Any other link in the cluster is found from
-the differences alone, which are short, in blocks.
+all registers drops hopeless pairs.  Members that the hub drops get new hubs,
+together with those that may be linked to them, until none is left.  The pairs
+that remain are compared on full sets, which also gives how each member differs
+from its hub.  Two members that both differ little are linked through the hub.
+Any other link in the cluster is found from the differences alone, which are
+short, in blocks.
 """
 
 from __future__ import annotations
@@ -33,6 +35,10 @@ _MASKS = (W.mix(np.arange(1, _M + 1, dtype=np.uint64)) >> np.uint64(32)).astype(
 _FACTORS = (W.mix(np.arange(1001, _M + 1001, dtype=np.uint64)) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
 #: Elements of differences in one block of a cluster.
 BLOCK = 100_000
+#: A hub drops the members whose estimated similarity with it is smaller.
+ALIKE = 0.5
+#: Members in one part of a bucket that hubs have left over.
+PART = 2000
 
 
 def registers(shingles: np.ndarray) -> np.ndarray:
@@ -106,24 +112,84 @@ def _stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
-def _hub_pairs(sketches: DataFrame) -> DataFrame:
-    """``hub`` and ``doc_id``: each member of a bucket with the bucket's hub, if their sketches are alike."""
+def _hub_pairs(sketches: DataFrame, percent: int) -> DataFrame:
+    """``hub`` and ``doc_id``: the members of each bucket with hubs whose sketches are alike.
+
+    Any two members that may be linked have a hub in common, or one is the
+    other's hub.
+    """
     buckets = sketches.select("doc_id", "registers").mapInArrow(_bands, "bucket long, doc_id long")
     sizes = buckets.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
     members = _stored(buckets.join(sizes, "bucket"), "buckets")
     known = members.groupBy("doc_id").agg(F.sum("n").alias("known"))
     hubs = members.join(known, "doc_id").groupBy("bucket").agg(F.max_by("doc_id", F.struct("known", -F.col("doc_id"))).alias("hub"))
-    pairs = members.join(hubs, "bucket").where("hub != doc_id").select("hub", "doc_id").distinct()
+    met = _stored(members.join(hubs, "bucket").where("hub != doc_id").select("bucket", "hub", "doc_id"), "met")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sizes = [batch[k].to_numpy().astype(float) for k in ("n_shingles", "hub_shingles")]
             alike = np.concatenate([[], *(estimate(*(_matrix(batch[k].slice(a, 2000)) for k in ("registers", "hub_registers")), *(s[a : a + 2000] for s in sizes)) for a in range(0, batch.num_rows, 2000))])
-            yield batch.select(["hub", "doc_id"]).filter(pa.array(alike >= 0.5))
+            yield pa.record_batch([batch["hub"], batch["doc_id"], pa.array(alike)], ["hub", "doc_id", "alike"])
 
     own = sketches.select("doc_id", "n_shingles", "registers")
     of_hub = own.toDF("hub", "hub_shingles", "hub_registers")
-    return pairs.join(own, "doc_id").join(of_hub, "hub").mapInArrow(run, "hub long, doc_id long")
+    pairs = met.select("hub", "doc_id").distinct().join(own, "doc_id").join(of_hub, "hub")
+    rated = _stored(pairs.mapInArrow(run, "hub long, doc_id long, alike double"), "rated")
+    left = met.join(rated.where(F.col("alike") < _safe(percent)), ["hub", "doc_id"]).select("bucket", "doc_id", (F.col("alike") < ALIKE).alias("dropped"))
+    return rated.where(F.col("alike") >= ALIKE).select("hub", "doc_id").union(_further_pairs(left, own, percent)).distinct()
+
+
+def _safe(percent: int) -> float:
+    """From this estimate with a hub on, no document has a link to one that the hub drops.
+
+    The similarities of two linked documents with a third differ by what the
+    two lack to being equal at most; the rest is room for the estimates' error.
+    """
+    return ALIKE + (100 - percent) / 100 + 0.15
+
+
+def _further_pairs(left: DataFrame, own: DataFrame, percent: int) -> DataFrame:
+    """Pairs with new hubs for the members ``left`` in each bucket, until every one was a hub or is like one.
+
+    Members that a hub has kept but that may be linked to ``dropped`` ones
+    take part and are no hubs.  A bucket with many left is dealt into parts,
+    and each two parts are taken together.
+    """
+    sizes = left.groupBy("bucket").agg(F.count("*").alias("n"), F.bool_or("dropped").alias("open")).where("open and n > 1")
+    dealt = left.join(sizes.select("bucket", F.ceil(F.col("n") / PART).alias("parts")), "bucket")
+    dealt = dealt.withColumn("part", F.pmod(F.xxhash64("doc_id"), "parts")).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
+    dealt = dealt.where("parts = 1 or part != other").withColumn("low", F.least("part", "other")).withColumn("high", F.greatest("part", "other"))
+    row = F.struct("doc_id", "n_shingles", "registers", "dropped")
+    groups = dealt.join(own, "doc_id").groupBy("bucket", "low", "high").agg(F.collect_list(row).alias("members")).select("members")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for k in range(batch.num_rows):
+                rows = batch["members"].slice(k, 1).flatten()
+                ids, sizes, dropped = (rows.field(x).to_numpy(zero_copy_only=False) for x in ("doc_id", "n_shingles", "dropped"))
+                order = np.argsort(ids)  # buckets with the same members then have the same hubs
+                pairs = _new_hubs(ids[order], sizes[order].astype(float), _matrix(rows.field("registers"))[order], dropped[order], _safe(percent))
+                yield pa.record_batch([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["hub", "doc_id"])
+
+    return groups.mapInArrow(run, "hub long, doc_id long")
+
+
+def _new_hubs(ids: np.ndarray, sizes: np.ndarray, found: np.ndarray, dropped: np.ndarray, safe: float) -> np.ndarray:
+    """Hubs and the members like them; each hub is the first member that all earlier ones drop."""
+    pairs = [np.empty((0, 2), np.int64)]
+    while len(ids) > 1 and dropped.any():
+        hub = int(dropped.argmax())
+        # registers are equal about as often as elements are shared, so few equal ones need no estimate
+        near = np.flatnonzero((found == found[hub]).sum(axis=1) >= 0.25 * _M)
+        alike = np.zeros(len(ids))
+        alike[near] = estimate(found[near], found[hub], sizes[near], sizes[hub])
+        alike[hub] = 1
+        kept = alike >= ALIKE
+        members = ids[kept & (ids != ids[hub])]
+        pairs.append(np.column_stack([np.full(len(members), ids[hub]), members]))
+        stay = alike < safe
+        ids, sizes, found, dropped = ids[stay], sizes[stay], found[stay], (dropped & ~kept)[stay]
+    return np.concatenate(pairs)
 
 
 MEMBERS = "hub long, doc_id long, n long, linked boolean, hub_n long, differs array<long>"
@@ -259,7 +325,7 @@ def near_duplicates(docs: DataFrame, percent: int = 80, width: int = 5) -> DataF
     same = ["n_shingles", "set_1", "set_2"]
     firsts = _stored(sketches.where("n_shingles > 0").groupBy(*same).agg(F.min("doc_id").alias("first")), "firsts")
     chosen = sketches.join(firsts.select(F.col("first").alias("doc_id")), "doc_id", "left_semi")
-    members = _stored(_compare(_stored(_hub_pairs(chosen), "pairs"), docs, width, percent), "members")
+    members = _stored(_compare(_stored(_hub_pairs(chosen, percent), "pairs"), docs, width, percent), "members")
     links = members.where("linked").select(F.col("hub").alias("a"), F.col("doc_id").alias("b")).union(_other_links(members, percent))
     found = components(links).withColumnRenamed("doc_id", "first")
     classes = firsts.join(found, "first", "left").select(*same, F.coalesce("component_id", "first").alias("component_id"))

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from paytrail.llm import words as W
-from paytrail.llm.near_duplicates import components, estimate, near_duplicates, registers, without_near_duplicates
+from paytrail.llm.near_duplicates import BANDS, ROWS, _hub_pairs, components, estimate, near_duplicates, registers, without_near_duplicates
 from tests.llm.support import ODD_TEXTS, documents
 
 
@@ -69,6 +69,24 @@ def test_groups_equal_brute_force(spark, percent):
     assert sorted(r.doc_id for r in left.collect()) == sorted(set(brute_force(texts, percent).values()))
 
 
+def test_pairs_unlike_the_hub_of_every_bucket_they_share(spark):
+    """Texts mixed from common passages share each bucket with a busier text that is like neither."""
+    rng = np.random.default_rng(3)
+    one = rng.integers(0, 60000, BANDS * ROWS)
+    other = one.copy()
+    other[60::ROWS] += 1  # equal in the first 12 bands only
+    found = [one, other]
+    for band in range(12):
+        hub = rng.integers(0, 60000, BANDS * ROWS)
+        hub[band * ROWS : (band + 1) * ROWS] = one[band * ROWS : (band + 1) * ROWS]
+        crowd = rng.integers(0, 60000, (80, BANDS * ROWS))
+        crowd[:, -ROWS:] = hub[-ROWS:]
+        found += [hub, *crowd]
+    rows = [(i, 1000, x.astype(np.uint16).tobytes()) for i, x in enumerate(found)]
+    sketches = spark.createDataFrame(rows, "doc_id long, n_shingles long, registers binary")
+    assert {(r.hub, r.doc_id) for r in _hub_pairs(sketches, 80).collect()} == {(0, 1)}
+
+
 def test_estimates_follow_the_similarity():
     rng = np.random.default_rng(1)
     for share in (0.5, 0.8, 0.95):
