@@ -1,9 +1,11 @@
 """Find licence notices in documents by comparing normalised text with templates.
 
-Each line of a text, and the text as a whole, is compared with every template
-by the Dice coefficient of their sets of word pairs.  Two sets whose sizes
-differ too much can't reach the wanted coefficient, so a line is compared only
-with templates in reach of its number of word pairs; most lines have none.
+Each line of a text, the text as a whole, and runs of neighbouring sentences and
+lines are compared with every template by the Dice coefficient of their sets of
+word pairs.  Two sets whose sizes differ too much can't reach the wanted
+coefficient, so a line is compared only with templates in reach of its number of
+word pairs; most lines have none.  Runs are only looked for in texts with a word
+that a notice can't do without.
 """
 
 from __future__ import annotations
@@ -13,18 +15,26 @@ from pyspark.sql import functions as F
 
 from paytrail.llm.words import texts_of
 
+_MIT = (
+    "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files "
+    "(the \"Software\"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, "
+    "publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, "
+    "subject to the following conditions: The above copyright notice and this permission notice shall be included in all copies or "
+    "substantial portions of the Software."
+)
+_MIT_WARRANTY = (
+    "THE SOFTWARE IS PROVIDED \"AS IS\", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF "
+    "MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR "
+    "ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH "
+    "THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE."
+)
+
 #: Licence id and wording of common notices and short licence texts.
 TEMPLATES = [
     ("MIT", "Released under the MIT License."),
     ("MIT", "This project is licensed under the terms of the MIT License."),
-    (
-        "MIT",
-        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files "
-        "(the \"Software\"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, "
-        "publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, "
-        "subject to the following conditions: The above copyright notice and this permission notice shall be included in all copies or "
-        "substantial portions of the Software.",
-    ),
+    ("MIT", _MIT),
+    ("MIT", f"{_MIT} {_MIT_WARRANTY}"),
     (
         "ISC",
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that "
@@ -64,36 +74,107 @@ def _pairs(words: Column) -> Column:
     return F.array_distinct(F.zip_with(F.slice(words, 1, n), F.slice(words, 2, n), lambda a, b: F.concat_ws(" ", a, b)))
 
 
+def _needed(wordings: list[list[str]], share: float) -> list[str]:
+    """Words of which a text must have one to hold ``share`` of any wording's word pairs."""
+    needed: set[str] = set()
+    for words in wordings:
+        for word in sorted(set(words), key=lambda w: (-len(w), w)):
+            if sum(not {a, b} & needed for a, b in zip(words, words[1:])) < share * (len(words) - 1) - 1e-9:
+                break
+            needed.add(word)
+    return sorted(needed)
+
+
+#: Places in a text are counted in sentences, with room for this many in each line.
+_LINE = 1 << 32
+
+
+def _runs(vocabulary: Column, share: float, most: int) -> Column:
+    """Runs of two or more sentences, or of one in a longer line, with enough of the vocabulary to be a notice.
+
+    Each shared word pair begins with a word of the vocabulary, so a run of
+    ``n`` pairs needs ``share * n`` of these.
+    """
+
+    def sentences(line: Column, i: Column) -> Column:
+        pieces = F.split(line, r"(?<=[.!?;:])(?=\s)")
+        return F.transform(pieces, lambda x, k: F.struct(((i + 1) * F.lit(_LINE) + k).alias("at"), F.concat(F.when(k == 0, "\n").otherwise(""), x).alias("piece"), _words(x).alias("words")))
+
+    def counted(u: Column) -> Column:
+        return F.struct(u["at"], u["piece"], u["words"], F.size(u["words"]).alias("n"), F.size(F.filter(u["words"], lambda w: F.array_contains(vocabulary, w))).alias("k"))
+
+    def ends(units: Column, i: Column) -> Column:
+        """How many sentences the runs that begin at the ``i``-th have."""
+        start = F.struct(F.lit(0).alias("n"), F.lit(0).alias("k"), F.lit(0).alias("long"), F.array().cast("array<int>").alias("found"))
+
+        def step(x: Column, u: Column) -> Column:
+            n, k, long = x["n"] + u["n"], x["k"] + u["k"], x["long"] + 1
+            fits = (u["k"] > 0) & (n > 1) & (n - 1 <= most) & (k >= share * (n - 1) - 1e-9)
+            return F.struct(n.alias("n"), k.alias("k"), long.alias("long"), F.when(fits, F.concat(x["found"], F.array(long))).otherwise(x["found"]).alias("found"))
+
+        # every sentence left has a word, so a run of more is too long
+        return F.aggregate(F.slice(units, i, most + 1), start, step, lambda x: x["found"])
+
+    def run(units: Column, i: Column, long: Column) -> Column:
+        part = F.slice(units, i, long)
+        notice = F.regexp_replace(F.array_join(part["piece"], ""), r"^\s+|\s+$", "")
+        first, last = F.element_at(part, 1)["at"], F.element_at(part, -1)["at"]
+        return F.struct(F.floor(first / _LINE).cast("int").alias("line"), notice.alias("notice"), F.flatten(part["words"]).alias("words"), first.alias("first"), last.alias("last"), F.lit(True).alias("run"))
+
+    units = F.filter(F.transform(F.flatten(F.transform(F.split("text", "\n"), sentences)), counted), lambda u: u["n"] > 0)
+    # the inner transform gives the array a name, so that it is worked out once
+    found = F.transform(F.array(units), lambda us: F.flatten(F.transform(us, lambda u, i: F.when(u["k"] > 0, F.transform(ends(us, i + 1), lambda long: run(us, i + 1, long))).otherwise(F.array()))))
+    return F.flatten(found)
+
+
 def find_licenses(docs: DataFrame, at_least: float = 0.8, templates: list[tuple[str, str]] | None = None) -> DataFrame:
     """``doc_id``, ``line`` (from 1; 0 for the whole text), ``notice``, ``license`` and ``dice`` of each notice found.
 
     Sizes count all word pairs; a shared pair counts once however often it
     occurs.  Each line has one row, for its best template, and on a tie for the
     licence first in the alphabet.  The whole text counts where it has several
-    lines.  Null, empty and one-word texts have no notice.  Rows with the same
+    lines.  A notice over several lines, or in a longer line, has the line where
+    it begins; of those that overlap the best one counts, and none where a line
+    or the whole text is a notice by itself.  Null, empty and one-word texts have no notice.  Rows with the same
     id, line and notice appear once.
     """
     known = docs.sparkSession.createDataFrame(templates or TEMPLATES, "license string, wording string")
     known = known.withColumn("words", _words(F.col("wording"))).withColumn("own_size", F.size("words") - 1).where("own_size > 0")
-    vocabulary = known.select(F.array_distinct(F.flatten(F.collect_set("words")))).first()[0]
+    wordings = [r["words"] for r in known.select("words").collect()]
+    vocabulary = sorted({w for words in wordings for w in words})
     # dice = 2 * shared / (a + b) and shared <= the smaller size, so the sizes that a template can match are bounded
     reach = (2 - at_least) / at_least
     sizes = F.sequence(F.ceil(F.col("own_size") / reach - 1e-9).cast("int"), F.floor(F.col("own_size") * reach + 1e-9).cast("int"))
+    share, most = at_least / 2 * (1 + 1 / reach), int(max(map(len, wordings), default=0) * reach)
     known = known.select("license", _pairs(F.col("words")).alias("own"), "own_size", F.explode(sizes).alias("size"))
 
     # an explode between the steps keeps Spark from working words and pairs out again wherever they are used
-    each = F.transform(F.split("text", "\n"), lambda x, i: F.struct((i + 1).alias("line"), x.alias("notice"), _words(x).alias("words")))
+    def place(first: Column, last: Column) -> list[Column]:
+        return [first.cast("long").alias("first"), last.cast("long").alias("last"), F.lit(False).alias("run")]
+
+    each = F.transform(F.split("text", "\n"), lambda x, i: F.struct((i + 1).alias("line"), x.alias("notice"), _words(x).alias("words"), *place((i + 1) * F.lit(_LINE), (i + 2) * F.lit(_LINE) - 1)))
     lines = texts_of(docs).select("doc_id", "text", F.explode(F.array(each)).alias("lines"))
-    whole = F.array(F.struct(F.lit(0).alias("line"), F.col("text").alias("notice"), F.flatten("lines.words").alias("words")))
-    parts = lines.select("doc_id", F.explode(F.when(F.size("lines") > 1, F.concat("lines", whole)).otherwise(F.col("lines"))).alias("part"))
+    words = F.flatten("lines.words")
+    whole = F.array(F.struct(F.lit(0).alias("line"), F.col("text").alias("notice"), words.alias("words"), *place(F.lit(0), F.lit((1 << 63) - 1))))
+    runs = F.when(F.arrays_overlap(words, F.array(*map(F.lit, _needed(wordings, share)))), _runs(F.array(*map(F.lit, vocabulary)), share, most)).otherwise(F.array())
+    parts = lines.select("doc_id", F.explode(F.concat(F.when(F.size("lines") > 1, F.concat("lines", whole)).otherwise(F.col("lines")), runs)).alias("part"))
     parts = parts.select("doc_id", "part.*", (F.size("part.words") - 1).alias("size")).where("size > 0")
     # k different words make at most k * k different pairs, and this many pairs must be shared
-    least = at_least / 2 * (1 + 1 / reach) * F.col("size")
+    least = share * F.col("size")
     common = F.size(F.array_intersect("words", F.array(*map(F.lit, vocabulary))))
     parts = parts.where(common * common >= least - 1e-9)
-    parts = parts.select("doc_id", "line", "notice", "size", F.explode(F.array(_pairs(F.col("words")))).alias("pairs"))
+    parts = parts.select("doc_id", "line", "notice", "first", "last", "run", "size", F.explode(F.array(_pairs(F.col("words")))).alias("pairs"))
     # the templates are a short list that the caller gives, so they fit into every task
     near = parts.join(F.broadcast(known), "size").withColumn("shared", F.size(F.array_intersect("pairs", "own")))
     near = near.withColumn("dice", 2 * F.col("shared") / (F.col("size") + F.col("own_size"))).where(F.col("dice") >= at_least)
     best = F.min_by("license", F.struct(-F.col("dice"), F.col("license")))
-    return near.groupBy("doc_id", "line", "notice").agg(best.alias("license"), F.max("dice").alias("dice"))
+    found = near.groupBy("doc_id", "line", "notice", "first", "last", "run").agg(best.alias("license"), F.max("dice").alias("dice"))
+    row = F.struct("run", (-F.col("dice")).alias("order"), "first", "last", "line", "notice", "license", "dice")
+    ranked = found.groupBy("doc_id").agg(F.array_sort(F.collect_list(row)).alias("rows"))
+
+    def choose(kept: Column, x: Column) -> Column:
+        taken = x["run"] & F.exists(kept, lambda y: (y["first"] <= x["last"]) & (y["last"] >= x["first"]))
+        return F.when(taken, kept).otherwise(F.concat(kept, F.array(x)))
+
+    chosen = F.aggregate("rows", F.slice("rows", 1, 0), choose)
+    return ranked.select("doc_id", F.explode(chosen).alias("x")).select("doc_id", "x.line", "x.notice", "x.license", "x.dice")

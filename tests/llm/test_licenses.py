@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import textwrap
 
 from paytrail.llm.licenses import TEMPLATES, find_licenses
 from tests.llm.support import ODD_TEXTS, documents
@@ -33,5 +34,20 @@ def test_every_template_and_near_ones(spark):
     assert got == wanted and len(TEMPLATES) + 2 <= len(wanted)
 
 
+def test_notices_over_several_lines_and_inside_a_line(spark):
+    full = next(w for _, w in TEMPLATES if "WARRANTY OF ANY KIND" in w)
+    code = "\n".join(f"value_{i} = compute(value_{i - 1})" for i in range(1, 60))
+    header = "# This program is free software: you can redistribute it and/or modify\n# it under the terms of the GNU General Public License as published by\n# the Free Software Foundation, either version 3 of the License, or\n# (at your option) any later version."
+    texts = [
+        f"import os\n\n{header}\n\n{code}",
+        "Our tool sorts long lists of names in no time. Released under the MIT License. Write to us if it fails on yours!",
+        "MIT License\n\nCopyright (c) 2020 Some Body\n\n" + "\n".join(textwrap.wrap(full, 78)),
+        code,
+    ]
+    got = {(r.doc_id, r.line, r.license): r.notice for r in find_licenses(documents(spark, texts)).collect()}
+    assert set(got) == {(0, 3, "GPL-3.0"), (1, 1, "MIT"), (2, 0, "MIT")}
+    assert got[0, 3, "GPL-3.0"] == header and got[1, 1, "MIT"] == "Released under the MIT License."
+
+
 def test_no_documents(spark):
     assert find_licenses(documents(spark, [])).count() == 0
