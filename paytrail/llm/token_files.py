@@ -100,11 +100,19 @@ def _width(size: int, end_id: int) -> int:
     return 2 if max(size - 1, end_id) < 1 << 16 else 4
 
 
+def _spread(ids: np.ndarray, most: int = 8000, pieces: int = 8) -> list[np.ndarray]:
+    """All ids of a short document, or ``most`` of a long one in pieces from its beginning to its end."""
+    if len(ids) <= most:
+        return [ids]
+    own = most // pieces
+    return [ids[a : a + own] for a in np.linspace(0, len(ids) - own, pieces).astype(np.int64).tolist()]
+
+
 def train_dictionary(docs: DataFrame, tokenizer_path: str, end_id: int, sample: int = 2000, size: int = 64 << 10) -> DataFrame:
     """One row with a zstandard dictionary trained on the id arrays of ``sample`` documents.
 
     The sample is the documents with the smallest hash of their id, each with
-    its first 8,000 ids.  Too few ids to train on serve as the dictionary
+    up to 8,000 ids from all over it.  Too few ids to train on serve as the dictionary
     themselves, and an empty table gives one without content.
     """
     name = ship(docs.sparkSession, tokenizer_path)
@@ -115,7 +123,7 @@ def train_dictionary(docs: DataFrame, tokenizer_path: str, end_id: int, sample:
             for block in W.blocks(batch["text"]):
                 ids, rows = encoder.encode(block)
                 ids = ids.astype(f"<u{_width(encoder.size, end_id)}")
-                samples += [ids[a : min(b, a + 8000)].tobytes() for a, b in zip(rows[:-1].tolist(), rows[1:].tolist())]
+                samples += [x.tobytes() for a, b in zip(rows[:-1].tolist(), rows[1:].tolist()) for x in _spread(ids[a:b])]
         try:
             content = zstandard.train_dictionary(size, samples).as_bytes()
         except zstandard.ZstdError:

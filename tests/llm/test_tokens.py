@@ -71,3 +71,11 @@ def test_empty_table(spark, scratch):
     assert pieces.round_trip_digests(none, tokenizer(MODEL)).count() == 0
     token_files.write_token_files(none, f"{scratch}/none", tokenizer(BYTE_LEVEL), 2)
     assert token_files.token_checksums(spark, f"{scratch}/none").count() == 0
+
+
+def test_dictionary_sample_reaches_the_end_of_long_documents():
+    ids = np.arange(100_003)
+    found = token_files._spread(ids)
+    assert found[0][0] == 0 and found[-1][-1] == ids[-1] and sum(map(len, found)) == 8000
+    assert max(b[0] - a[-1] for a, b in zip(found, found[1:])) < 15_000
+    assert [x.tolist() for x in token_files._spread(ids[:8000])] == [ids[:8000].tolist()]
