@@ -12,7 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paytrail.llm import chat, decontaminate, licenses, near_duplicates, passages, pieces, quality, shards, token_counts, token_files
+from paytrail.llm import alignment, chat, collocations, decontaminate, exact_copies, licenses, near_duplicates, passages, pieces, quality, shards
+from paytrail.llm import token_counts, token_files
 from paytrail.session import fresh_folder
 
 PIECES, BYTE_LEVEL, END_ID = "piece_bpe_32k.model", "byte_bpe_50k.json", 2
@@ -79,6 +80,21 @@ def token_file_checksums(spark: SparkSession, folder: str) -> DataFrame:
     return token_files.token_checksums(spark, target)
 
 
+def common_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words occur together most unusually often."""
+    return collocations.collocations(documents(spark, folder))
+
+
+def equal_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with the group of equal texts that it belongs to."""
+    return exact_copies.exact_copies(documents(spark, folder))
+
+
+def tokenizer_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of the byte-level and the SentencePiece vocabulary line up in every document."""
+    return alignment.alignment_digests(documents(spark, folder), vocabulary(BYTE_LEVEL), vocabulary(PIECES))
+
+
 def formatted_digests(conversations: DataFrame) -> DataFrame:
     """Format conversations with the default template and digest what reads back."""
     template = chat.Template()

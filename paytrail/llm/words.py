@@ -81,7 +81,7 @@ def part(column: pa.Array, texts: Texts) -> pa.Array:
     return column.slice(texts.first, len(texts.offsets) - 1)
 
 
-def _spans(outside: np.ndarray, offsets: np.ndarray) -> Spans:
+def spans(outside: np.ndarray, offsets: np.ndarray) -> Spans:
     """Runs of bytes that aren't ``outside``, cut where a row begins."""
     n = len(outside)
     cut = np.zeros(n + 1, bool)
@@ -97,12 +97,12 @@ def _spans(outside: np.ndarray, offsets: np.ndarray) -> Spans:
 
 def words(texts: Texts) -> Spans:
     """The words of each row."""
-    return _spans(IS_SPACE[texts.data], texts.offsets)
+    return spans(IS_SPACE[texts.data], texts.offsets)
 
 
 def lines(texts: Texts) -> Spans:
     """The lines of each row that aren't empty."""
-    return _spans(texts.data == 10, texts.offsets)
+    return spans(texts.data == 10, texts.offsets)
 
 
 def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, lower: bool = False) -> np.ndarray:
