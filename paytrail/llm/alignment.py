@@ -32,9 +32,11 @@ from paytrail.session import fresh_folder
 
 #: Groups with more pairs than this are expanded by distinct ids.
 _FEW = 64
+#: Bytes of text aligned at a time, and bytes behind one stored row.
+_STEP, _STORED_BYTES = 1 << 19, 8 << 20
 _STORE = (
     "block long, doc_ids array<long>, n_a array<long>, n_b array<long>, n_groups array<long>, n_links array<long>, groups_sha256 array<string>, "
-    "pairs array<long>, docs array<int>, rows array<int>, entries array<int>, times array<long>"
+    "pairs array<long>, docs array<int>, links array<int>, entries array<int>, times array<long>"
 )
 _RESULT = "doc_id long, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups_sha256 string"
 
@@ -44,10 +46,9 @@ _STORED = {
 }
 
 
-def _as_one_row(values: pa.Array | np.ndarray | list, kind: pa.DataType) -> pa.Array:
+def _as_one_row(values: np.ndarray | list, kind: pa.DataType) -> pa.Array:
     """A list column with ``values`` as its only row."""
-    flat = values if isinstance(values, pa.Array) else pa.array(values, kind.value_type)
-    return pa.ListArray.from_arrays(pa.array([0, len(flat)], pa.int32()), flat.cast(kind.value_type))
+    return pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), pa.array(values, kind.value_type))
 
 
 def _sums(values: np.ndarray, rows: np.ndarray) -> np.ndarray:
@@ -206,6 +207,32 @@ def aligned_groups(docs: DataFrame, a_path: str, b_path: str) -> DataFrame:
     return W.texts_of(docs).mapInArrow(run, "doc_id long, groups array<struct<start: long, a: array<int>, b: array<int>>>")
 
 
+def _figures(aligner: Aligner, block: W.Texts) -> dict[str, np.ndarray | list]:
+    """What is stored of a few texts, with the links still by ids."""
+    found = aligner.align(block)
+    keys, row, times = aligner.links(found)
+    texts = np.arange(len(found.rows))
+    n_b = np.diff(np.concatenate([[0], np.cumsum(found.is_b)])[found.rows])
+    return {
+        "n_a": np.diff(found.rows) - n_b,
+        "n_b": n_b,
+        "n_groups": np.diff(np.searchsorted(found.group_row, texts)),
+        "n_links": _sums(times, np.searchsorted(row, texts)),
+        "groups_sha256": [hashlib.sha256(s).hexdigest() if s else "" for s in aligner.spelled(found)],
+        "links": np.diff(np.searchsorted(row, texts)),
+        "keys": keys,
+        "times": times,
+    }
+
+
+def _packed(number: int, held: list[dict]) -> pa.RecordBatch:
+    """One stored row for the figures of several megabytes of text."""
+    lists = {c: [x for h in held for x in h[c]] if isinstance(held[0][c], list) else np.concatenate([h[c] for h in held]) for c in held[0]}
+    lists["entries"], lists["pairs"] = pd.factorize(lists.pop("keys"))
+    lists["docs"] = np.bincount(lists["entries"], minlength=len(lists["pairs"]))
+    return pa.record_batch([pa.array([number]), *(_as_one_row(lists[c], kind) for c, kind in _STORED.items())], ["block", *_STORED])
+
+
 def store_links(docs: DataFrame, folder: str, a_path: str, b_path: str) -> None:
     """Align every text and write the links, one row for some megabytes of text, into a new folder.
 
@@ -215,30 +242,16 @@ def store_links(docs: DataFrame, folder: str, a_path: str, b_path: str) -> None:
     names = ship(docs.sparkSession, a_path), ship(docs.sparkSession, b_path)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        aligner, number = _aligner(names), TaskContext.get().partitionId() << 32
+        aligner, number, held, room = _aligner(names), TaskContext.get().partitionId() << 32, [], 0
         for batch in batches:
-            for block in W.blocks(batch["text"], 4 * W.BLOCK_BYTES):
-                found = aligner.align(block)
-                keys, row, times = aligner.links(found)
-                entries, pairs = pd.factorize(keys)
-                texts = np.arange(len(found.rows))
-                side_b = np.concatenate([[0], np.cumsum(found.is_b)])[found.rows]
-                rows = np.searchsorted(row, texts)
-                lists = {
-                    "doc_ids": W.part(batch["doc_id"], block),
-                    "n_a": np.diff(found.rows) - np.diff(side_b),
-                    "n_b": np.diff(side_b),
-                    "n_groups": np.diff(np.searchsorted(found.group_row, texts)),
-                    "n_links": _sums(times, rows),
-                    "groups_sha256": [hashlib.sha256(s).hexdigest() if s else "" for s in aligner.spelled(found)],
-                    "pairs": pairs,
-                    "docs": np.bincount(entries, minlength=len(pairs)),
-                    "rows": rows,
-                    "entries": entries,
-                    "times": times,
-                }
-                yield pa.record_batch([pa.array([number]), *(_as_one_row(v, _STORED[k]) for k, v in lists.items())], ["block", *lists])
-                number += 1
+            for block in W.blocks(batch["text"], _STEP):
+                held.append(_figures(aligner, block) | {"doc_ids": W.part(batch["doc_id"], block).to_pylist()})
+                room += len(block.data)
+                if room >= _STORED_BYTES:
+                    yield _packed(number, held)
+                    number, held, room = number + 1, [], 0
+        if held:
+            yield _packed(number, held)
 
     W.texts_of(docs).mapInArrow(run, _STORE).write.parquet(folder)
 
@@ -258,7 +271,8 @@ def token_links(spark: SparkSession, folder: str) -> DataFrame:
 def _judge(stored: pa.Table, counts: pa.Table) -> pa.Table:
     """The documents of one block with the corpus-wide counts of their links."""
     block = {c: stored[c].combine_chunks().flatten() for c in stored.column_names if c != "block"}
-    entries, times, rows = (block[c].to_numpy() for c in ("entries", "times", "rows"))
+    entries, times, links = (block[c].to_numpy() for c in ("entries", "times", "links"))
+    rows = np.concatenate([[0], np.cumsum(links)])
     documents, is_best = np.zeros(len(block["pairs"]), np.int64), np.zeros(len(block["pairs"]), bool)
     place = counts["place"].to_numpy()
     documents[place], is_best[place] = counts["documents"].to_numpy(), counts["is_best"].to_numpy()

@@ -12,19 +12,23 @@ phrase goes across a line end or one of ``. , ; : ! ?``.
 
 from __future__ import annotations
 
+import zlib
 from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from paytrail.llm import words as W
 from paytrail.session import fresh_folder
 
-#: One word in eight opens a chunk; without one, a chunk ends after 64 words.
-OPENING, MOST_WORDS = 8, 64
+#: One word in 16 opens a chunk; without one, a chunk ends after 64 words.
+OPENING, MOST_WORDS = 16, 64
+FILTER_BITS = 28
+_COUNTS = "lang string, phrase string, size int, times long"
 
 _CLEAN = np.arange(256, dtype=np.uint8)
 _CLEAN[65:91] += 32
@@ -84,42 +88,94 @@ def parse(docs: DataFrame, longest: int) -> DataFrame:
     return parsed.groupBy("lang", "chunk", "owns").agg(F.sum("times").alias("times"))
 
 
-def _phrases(texts: W.Texts, owns: np.ndarray, longest: int) -> Iterator[tuple[int, list[bytes], np.ndarray]]:
-    """For each size the phrases that begin in the words a chunk owns, and the chunk of each."""
-    found, text = W.spans(texts.data == 32, texts.offsets), texts.data.tobytes()
-    chunk = np.repeat(np.arange(len(owns)), np.diff(found.rows))
-    own = np.flatnonzero(np.arange(len(chunk)) - found.rows[chunk] < owns[chunk])
-    for size in range(1, longest + 1):
-        whole = own[own + size <= found.rows[chunk[own] + 1]]
-        places = zip(found.starts[whole].tolist(), found.ends[whole + size - 1].tolist())
-        yield size, [text[a:b] for a, b in places], chunk[whole]
+def _slots(langs: pa.Array, of: np.ndarray, hashes: np.ndarray, first: np.ndarray, size: int) -> np.ndarray:
+    """Where the phrases of ``size`` words that begin at the words ``first`` stand in the filter; ``of`` gives the row of each."""
+    names = langs.dictionary_encode()
+    own = np.array([zlib.crc32(x.encode()) for x in names.dictionary.to_pylist()], np.uint64)
+    mixed = own[names.indices.to_numpy()][of]
+    for k in range(size):
+        mixed = W.mix(mixed + hashes[first + k])
+    return (mixed >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
 
 
-def phrase_counts(docs: DataFrame, longest: int) -> DataFrame:
-    """``lang``, ``phrase``, its number of words ``size`` and ``times`` it occurs, for phrases of up to ``longest`` words.
+def _filter(frequent: DataFrame, size: int) -> np.ndarray:
+    """A bitmap of 32 MB, whatever the corpus, with the places of all ``frequent`` phrases of ``size`` words set."""
+    page = 1 << 19
 
-    The phrase without words occurs once for each word.
-    """
+    def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block in W.blocks(batch["phrase"]):
+                found = W.spans(block.data == 32, block.offsets)
+                hashes = W.hash_spans(block.data, found.starts, found.ends)
+                slots = _slots(W.part(batch["lang"], block), np.arange(len(block.offsets) - 1), hashes, found.rows[:-1], size)
+                yield pa.record_batch({"page": pa.array(slots // page, pa.int32()), "place": pa.array(slots % page, pa.int32())})
+
+    def bits(places: pa.Table) -> pa.Table:
+        own = np.zeros(page, np.uint8)
+        own[places["place"].to_numpy()] = 1
+        return pa.table({"page": places["page"][:1], "bits": pa.array([np.packbits(own).tobytes()], pa.binary())})
+
+    pages = frequent.mapInArrow(places, "page int, place int").distinct().groupBy("page").applyInArrow(bits, "page int, bits binary")
+    whole = np.zeros((1 << FILTER_BITS) // page * (page // 8), np.uint8).reshape(-1, page // 8)
+    for row in pages.toLocalIterator():
+        whole[row["page"]] = np.frombuffer(row["bits"], np.uint8)
+    return whole.ravel()
+
+
+def _count(parsed: DataFrame, sizes: list[int], parts: Broadcast | None) -> DataFrame:
+    """Phrases of the given ``sizes``; with a filter ``parts``, only those whose first and last words but one may be frequent."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in W.blocks(batch["chunk"]):
-                lang, times = W.part(batch["lang"], block), W.part(batch["times"], block)
-                owns = W.part(batch["owns"], block).to_numpy()
-                tables = [(0, pa.repeat(pa.scalar(b""), len(lang)), lang, pa.array(times.to_numpy() * owns))]
-                for size, phrases, chunk in _phrases(block, owns, longest):
-                    tables.append((size, pa.array(phrases, pa.binary()), lang.take(pa.array(chunk)), times.take(pa.array(chunk))))
-                for size, phrase, of, n in tables:
-                    summed = pa.table({"lang": of, "phrase": phrase, "times": n}).group_by(["lang", "phrase"], use_threads=False).aggregate([("times", "sum")])
-                    columns = [summed["lang"], summed["phrase"].cast(pa.string()), pa.repeat(pa.scalar(size, pa.int32()), len(summed)), summed["times_sum"]]
-                    yield from pa.table(columns, ["lang", "phrase", "size", "times"]).to_batches()
-
-    found = parse(docs, longest).mapInArrow(run, "lang string, phrase string, size int, times long")
+                lang, times, owns = (W.part(batch[c], block) for c in ("lang", "times", "owns"))
+                found, text, owns = W.spans(block.data == 32, block.offsets), block.data.tobytes(), owns.to_numpy()
+                chunk = np.repeat(np.arange(len(owns)), np.diff(found.rows))
+                own = np.flatnonzero(np.arange(len(chunk)) - found.rows[chunk] < owns[chunk])
+                hashes = W.hash_spans(block.data, found.starts, found.ends) if parts else None
+                for size in sizes:
+                    first = own[own + size <= found.rows[chunk[own] + 1]]
+                    for k in range(2) if parts else ():
+                        slots = _slots(lang, chunk[first], hashes, first + k, size - 1)
+                        first = first[(parts.value[slots >> 3] >> (7 - (slots & 7)).astype(np.uint8) & 1).astype(bool)]
+                    of = pa.array(chunk[first])
+                    phrases = [text[a:b] for a, b in zip(found.starts[first].tolist(), found.ends[first + size - 1].tolist())]
+                    yield from _summed(lang.take(of), pa.array(phrases, pa.binary()), times.take(of), size)
+                if 1 in sizes:
+                    yield from _summed(lang, pa.repeat(pa.scalar(b""), len(lang)), pa.array(times.to_numpy() * owns), 0)
+
+    found = parsed.mapInArrow(run, _COUNTS)
     return found.groupBy("lang", "phrase", "size").agg(F.sum("times").alias("times"))
 
 
+def _summed(lang: pa.Array, phrase: pa.Array, times: pa.Array, size: int) -> list[pa.RecordBatch]:
+    summed = pa.table({"lang": lang, "phrase": phrase, "times": times}).group_by(["lang", "phrase"], use_threads=False).aggregate([("times", "sum")])
+    columns = [summed["lang"], summed["phrase"].cast(pa.string()), pa.repeat(pa.scalar(size, pa.int32()), len(summed)), summed["times_sum"]]
+    return pa.table(columns, ["lang", "phrase", "size", "times"]).to_batches()
+
+
+def frequent_phrases(docs: DataFrame, longest: int, least: int) -> DataFrame:
+    """``lang``, ``phrase``, its number of words ``size`` and the ``times`` it occurs, for phrases of up to ``longest`` words.
+
+    Only phrases that occur ``least`` times are returned.  The phrase without
+    words occurs once for each word.  A phrase can't be frequent unless both
+    its parts without the last and the first word are; from three words on,
+    others are left out before they are counted.
+    """
+    spark = docs.sparkSession
+    parse(docs, longest).write.parquet(parsed := fresh_folder(spark, "parsed-chunks"))
+    chunks = spark.read.schema("lang string, chunk string, owns int, times long").parquet(parsed)
+    folders: list[str] = []
+    for size in range(2, longest + 1):
+        parts = spark.sparkContext.broadcast(_filter(spark.read.schema(_COUNTS).parquet(folders[-1]).where(F.col("size") == size - 1), size - 1)) if folders else None
+        found = _count(chunks, [size] if folders else [1, 2], parts).where(F.col("times") >= least)
+        found.write.parquet(target := fresh_folder(spark, "phrases"))
+        folders.append(target)
+    return spark.read.schema(_COUNTS).parquet(*folders)
+
+
 def best_phrases(counts: DataFrame, covered: int, top: int) -> DataFrame:
-    """Score and rank the phrases of :func:`phrase_counts`; see :func:`collocations`."""
+    """Score and rank the phrases of :func:`frequent_phrases`; see :func:`collocations`."""
     found = counts.where("size > 1").select("lang", "phrase", "size", F.col("times").alias("a"), F.split("phrase", " ").alias("words"))
 
     inner = "explode(flatten(transform(sequence(2, size - 1), m -> transform(sequence(1, size - m + 1), i -> array_join(slice(words, i, m), ' ')))))"
@@ -153,6 +209,4 @@ def collocations(docs: DataFrame, longest: int = 3, least: int = 10, covered: in
     order.  Null texts count as empty and null languages as ``und``; an empty
     table gives an empty result.  Repeated rows count each time.
     """
-    spark = docs.sparkSession
-    phrase_counts(docs, longest).where(F.col("times") >= least).write.parquet(stored := fresh_folder(spark, "phrases"))
-    return best_phrases(spark.read.schema("lang string, phrase string, size int, times long").parquet(stored), covered, top)
+    return best_phrases(frequent_phrases(docs, longest, least), covered, top)

@@ -2,8 +2,9 @@
 
 Natural text repeats its words.  A task keeps what it has worked out for each
 distinct piece (token ids, token counts, scores) and looks the pieces of later
-texts up by their hash.  The table has a fixed limit: when it is full it starts
-afresh, which costs time but never changes a result.
+texts up by their hash.  The table has a limit in bytes, however many values a
+piece has: when it is full it starts afresh, which costs time but never changes
+a result.
 """
 
 from __future__ import annotations
@@ -21,20 +22,24 @@ Compute = Callable[[list[bytes]], tuple[np.ndarray, np.ndarray]]
 class SegmentTable:
     """Values of distinct byte pieces, found by hash."""
 
-    def __init__(self, compute: Compute, dtype: type, limit: int = 2_000_000):
-        self._compute, self._dtype, self._limit = compute, dtype, limit
+    def __init__(self, compute: Compute, dtype: type, most_bytes: int = 64 << 20):
+        self._compute, self._dtype, self._most = compute, dtype, most_bytes
         self._reset()
 
     def _reset(self) -> None:
         self._keys, self._places = np.empty(0, np.uint64), np.empty(0, np.int64)
         self.values, self.offsets = np.empty(0, self._dtype), np.zeros(1, np.int64)
 
+    @property
+    def nbytes(self) -> int:
+        return self._keys.nbytes + self._places.nbytes + self.values.nbytes + self.offsets.nbytes
+
     def find(self, hashes: np.ndarray, piece: Callable[[int], bytes]) -> np.ndarray:
         """The place of each hash in the table; ``piece(i)`` gives the bytes behind ``hashes[i]``."""
         codes, distinct = pd.factorize(hashes)
         at, known = self._search(distinct)
         if not known.all():
-            if len(self._keys) and len(self._keys) + int((~known).sum()) > self._limit:
+            if self.nbytes > self._most:
                 self._reset()
                 known[:] = False
             first = np.empty(len(distinct), np.int64)
