@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from paytrail.plans import bank, catalog, charges, geography, history, overview, packets, products, returns, sales
 from paytrail.plans import ledger as L
-from paytrail.sources.reports import REPORT_FILES, UploadFolder, load_bank_statement, load_report_set, read_raw_report
+from paytrail.session import fresh_folder
+from paytrail.sources import csv_files, files
+from paytrail.sources.reports import REPORT_FILES, ReportSet, UploadFolder, load_bank_statement, load_report_set, read_raw_report
 
 
 def _reports(spark: SparkSession, folder: str) -> UploadFolder:
@@ -397,20 +399,58 @@ def repeated_payment_lines(spark: SparkSession, folder: str) -> DataFrame:
     return packets.repeated_payment_lines(_reports(spark, folder).fwd)
 
 
+def _store(reports: ReportSet, root: str) -> dict[str, str]:
+    written = {}
+    for name, df in reports.named().items():
+        path = f"{root.rstrip('/')}/{name}"
+        files.write_canonical(df, path)
+        written[name] = path
+    return written
+
+
 def ingest_uploads(spark: SparkSession, folder: str, canonical_root: str) -> dict[str, str]:
     """Load an upload folder and store each canonical report partitioned by upload month.
 
     Rerunning replaces only the months present in the upload.  Returns the
     path written per report.
     """
-    from paytrail.sources.files import write_canonical
+    return _store(load_report_set(spark, folder), canonical_root)
 
-    written = {}
-    for name, df in load_report_set(spark, folder).named().items():
-        path = f"{canonical_root.rstrip('/')}/{name}"
-        write_canonical(df, path)
-        written[name] = path
-    return written
+
+def ingest_csv_files(exported: DataFrame, ranks: DataFrame, canonical_root: str) -> dict[str, str]:
+    """Load exported CSV files (see ``sources.csv_files``) and store the five reports as ``ingest_uploads`` does.
+
+    Nothing is written if a file lacks a required column.
+    """
+    return _store(csv_files.load_csv_files(exported, ranks), canonical_root)
+
+
+def ledger_from_tables(spark: SparkSession, canonical_root: str) -> DataFrame:
+    """The order ledger over stored reports, written beside them as ``order_settlement``; a rerun replaces it."""
+    r = files.read_report_tables(spark, canonical_root)
+    path = f"{canonical_root.rstrip('/')}/order_settlement"
+    L.order_settlement(r.sales, r.fwd, r.rev, r.rto, r.rt).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def csv_report_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the reports of ``portal_files`` as canonical tables and list every record as it was stored.
+
+    Each record has its place (``file_no``, ``record_no``), ids and ``amount``: the
+    price of a sale, the settlement of a payment or the value of a return.
+    ``settled_sum`` adds up its settlement-date columns.
+    """
+    exported = read_raw_report(spark, folder, "portal_files")
+    ranks, root = csv_files.file_ranks(exported), fresh_folder(spark, "csv-reports")
+    ingest_csv_files(exported, ranks, root)
+    return catalog.stored_records(files.read_report_tables(spark, root), ranks)
+
+
+def files_to_ledger(spark: SparkSession, folder: str) -> DataFrame:
+    """From the CSV files in ``portal_files`` to the order ledger, by way of stored tables."""
+    exported, root = read_raw_report(spark, folder, "portal_files"), fresh_folder(spark, "csv-ledger")
+    ingest_csv_files(exported, csv_files.file_ranks(exported), root)
+    return ledger_from_tables(spark, root)
 
 
 def export(spark: SparkSession, folder: str, report: str, path: str, fmt: str = "csv") -> None:
@@ -418,9 +458,7 @@ def export(spark: SparkSession, folder: str, report: str, path: str, fmt: str =
 
     ``fmt`` is ``csv`` (headed) or ``parquet``; nothing is capped.
     """
-    from paytrail.sources.files import export_report
-
     job = globals().get(report)
     if job is None or report.startswith("_") or report in ("export", "ingest_uploads"):
         raise ValueError(f"unknown report {report!r}")
-    export_report(job(spark, folder), path, fmt=fmt)
+    files.export_report(job(spark, folder), path, fmt=fmt)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from paytrail.functions.cleaning import clean_id_sql, strip_edges_sql
 from paytrail.plans.sql_common import WS
 from paytrail.sources import schemas as S
+from paytrail.sources.csv_files import record_places
 from paytrail.sources.reports import ReportSet, amount_columns, text_literal
 
 
@@ -67,6 +68,29 @@ def unreadable_amounts(raw: dict[str, DataFrame]) -> DataFrame:
     return found.select("table_name", "line_no", "column_name", "report_month", "order_release_id", "cell_text")
 
 
+def stored_records(reports: ReportSet, ranks: DataFrame) -> DataFrame:
+    """Every record of the CSV files behind ``reports``, in one layout for all five."""
+    amounts = {"sales_sheet": "seller_price", "pg_forward": "total_actual_settlement", "pg_reverse": "total_actual_settlement", "rto_report": "rto_value", "rt_report": "rt_value"}
+    parts = []
+    for name, lines in reports.named().items():
+        dates = S.settlement_date_columns(lines.columns)
+        settled = " + ".join(["CAST(0 AS DECIMAL(18,4))", *dates])
+        rows = record_places(lines, ranks).selectExpr(
+            "file_no",
+            "record_no",
+            f"'{name}' AS report",
+            "report_month",
+            "order_release_id",
+            "packet_id" if "packet_id" in lines.columns else "CAST(NULL AS STRING) AS packet_id",
+            "SKU AS sku_code" if name == "sales_sheet" else "sku_code",
+            f"{amounts[name]} AS amount",
+            f"CAST({settled} AS DECIMAL(18,4)) AS settled_sum",
+            "customer_comment" if name == "rt_report" else "CAST(NULL AS STRING) AS customer_comment",
+        )
+        parts.append(rows)
+    return reduce(DataFrame.unionByName, parts)
+
+
 def table_row_counts(tables: dict[str, DataFrame], month_column: str = "report_month") -> DataFrame:
     """Rows per (table name, month) with at least one line."""
     parts = [

@@ -17,10 +17,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paytrail.operators.ranking import global_rank
+from paytrail.sources.reports import REPORT_FILES, RT_SCHEMA, RTO_SCHEMA, ReportSet, empty_report
 from paytrail.sources.schemas import settlement_date_columns
 
 
@@ -117,3 +119,19 @@ def read_canonical(spark: SparkSession, path: str, months: Sequence[str] | None
     if months:
         df = df.where(F.col("report_month").isin(list(months)))
     return df
+
+
+def read_report_tables(spark: SparkSession, root: str) -> ReportSet:
+    """The five canonical reports that :func:`write_canonical` stored under ``root``, each in a folder with its name.
+
+    Return reports that were never stored are empty; the others must exist.
+    """
+    loaded = {}
+    for key, name in REPORT_FILES.items():
+        try:
+            loaded[key] = read_canonical(spark, f"{root.rstrip('/')}/{name}")
+        except AnalysisException as exc:
+            if key not in ("rto", "rt") or exc.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+                raise
+            loaded[key] = empty_report(spark, RTO_SCHEMA if key == "rto" else RT_SCHEMA)
+    return ReportSet(**loaded)

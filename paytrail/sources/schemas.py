@@ -144,6 +144,40 @@ RT_COLUMNS = (
 )
 
 
+# What a file must have, whether by name or by position, to be loaded.
+REQUIRED_COLUMNS = {
+    "sales_sheet": ("order_release_id", "seller_price"),
+    "pg_forward": FORWARD_REQUIRED,
+    "pg_reverse": REVERSE_REQUIRED,
+    "rto_report": ("order_release_id",),
+    "rt_report": ("order_release_id",),
+}
+
+
+def column_places(report: str) -> dict[str, tuple[tuple[str, ...], int | None]]:
+    """How a file's columns are found: for each canonical one the names it goes by, then its position (from 0).
+
+    The order is that of the canonical report, as some of its loaders go by position too.
+    """
+    names = {
+        "sales_sheet": tuple(c for c in SALES_COLUMNS if c != "packed_day"),
+        "pg_forward": FORWARD_IDS + FORWARD_TEXT + FORWARD_LEG_TEXT + FORWARD_MONEY,
+        "pg_reverse": REVERSE_IDS + REVERSE_TEXT + REVERSE_MONEY,
+        "rto_report": RTO_COLUMNS,
+        "rt_report": RT_COLUMNS,
+    }[report]
+    special = {
+        "sales_sheet": {
+            "order_release_id": (SALES_ORDER_ID_ALIASES, SALES_ORDER_ID_POSITION),
+            "seller_price": (SALES_PRICE_ALIASES, SALES_PRICE_POSITION),
+            "order_status": (SALES_STATUS_ALIASES, None),
+        },
+        "rto_report": {"order_release_id": ((), RTO_ORDER_ID_POSITION), "rto_value": (("rto_value",), RTO_VALUE_POSITION)},
+        "rt_report": {"order_release_id": (("order_release_id",), RT_ORDER_ID_POSITION), "rt_value": (("rt_value",), RT_VALUE_POSITION)},
+    }.get(report, {})
+    return {n: special.get(n, ((n,), None)) for n in names if n not in ("line_no", "report_month")}
+
+
 def settlement_date_columns(columns) -> list[str]:
     """Names of the per-date settlement columns, in date order."""
     found = [c for c in columns if SETTLEMENT_DATE_COLUMN.match(c)]
