@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from paytrail.plans import bank, catalog, charges, geography, history, overview, packets, products, returns, sales
 from paytrail.plans import ledger as L
 from paytrail.session import fresh_folder
-from paytrail.sources import csv_files, files
+from paytrail.sources import csv_files, files, workbooks
 from paytrail.sources.reports import REPORT_FILES, ReportSet, UploadFolder, load_bank_statement, load_report_set, read_raw_report
 
 
@@ -425,6 +425,17 @@ def ingest_csv_files(exported: DataFrame, ranks: DataFrame, canonical_root: str)
     return _store(csv_files.load_csv_files(exported, ranks), canonical_root)
 
 
+def ingest_workbooks(spark: SparkSession, path: str, report: str, canonical_root: str, pattern: str = "*.xlsx") -> DataFrame:
+    """Load the workbooks of one report, store it partitioned by upload month and return the stored table.
+
+    ``report`` is ``sales_sheet``, ``rto_report`` or ``rt_report``.
+    """
+    load = {"sales_sheet": workbooks.load_sales_workbooks, "rto_report": workbooks.load_rto_workbooks, "rt_report": workbooks.load_rt_workbooks}
+    found = load[report](spark, path, pattern=pattern)
+    files.write_canonical(found, target := f"{canonical_root.rstrip('/')}/{report}")
+    return spark.read.schema(found.schema).parquet(target).select(*found.columns)
+
+
 def ledger_from_tables(spark: SparkSession, canonical_root: str) -> DataFrame:
     """The order ledger over stored reports, written beside them as ``order_settlement``; a rerun replaces it."""
     r = files.read_report_tables(spark, canonical_root)

@@ -75,14 +75,6 @@ def _layouts(files: DataFrame) -> dict[str, dict[tuple[str, ...], str]]:
     return found
 
 
-def _check(report: str, layouts: dict[tuple[str, ...], str], bound: dict[str, tuple[tuple[str, ...], int | None]]) -> None:
-    for header, file in layouts.items():
-        for name in S.REQUIRED_COLUMNS[report]:
-            aliases, position = bound[name]
-            if not (set(aliases) & set(header) or (position is not None and position < len(header))):
-                raise R.MissingColumnError(f"{file} lacks the column {name} of a {report} file")
-
-
 def file_ranks(files: DataFrame) -> DataFrame:
     """``file_no`` and ``file_rank``, which counts the files from 1 in that order."""
     return global_rank(files.select(F.col("file_no").cast("long")), [F.asc("file_no")], name="file_rank")
@@ -110,7 +102,8 @@ def load_csv_files(files: DataFrame, ranks: DataFrame) -> R.ReportSet:
     loaded = {}
     for key, report in R.REPORT_FILES.items():
         bound = S.column_places(report)
-        _check(report, layouts[report], bound)
+        for header, file in layouts[report].items():
+            R.require_places(report, header, file)
         if not layouts[report]:
             if key in ("rto", "rt"):
                 loaded[key] = R.empty_report(files.sparkSession, R.RTO_SCHEMA if key == "rto" else R.RT_SCHEMA)

@@ -8,6 +8,7 @@ cast in one projection, so loading is a single narrow stage per report.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import cached_property
@@ -88,6 +89,14 @@ def _pick(df_columns: list[str], aliases, position: int | None) -> int | None:
     return None
 
 
+def require_places(report: str, header: Sequence[str], file: str) -> None:
+    """Raise ``MissingColumnError`` if a file of a report has no place for a column that it needs."""
+    bound = S.column_places(report)
+    for name in S.REQUIRED_COLUMNS[report]:
+        if S.place_of(header, *bound[name]) is None:
+            raise MissingColumnError(f"{file} lacks the column {name} of a {report} file")
+
+
 def text_literal(text: str) -> str:
     """Text quoted for Spark SQL."""
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -178,6 +178,12 @@ def column_places(report: str) -> dict[str, tuple[tuple[str, ...], int | None]]:
     return {n: special.get(n, ((n,), None)) for n in names if n not in ("line_no", "report_month")}
 
 
+def place_of(header, names, position: int | None) -> int | None:
+    """Where a file has a column, from 0: under the first of ``names`` it has, else at ``position`` if it is wide enough."""
+    found = next((list(header).index(n) for n in names if n in header), None)
+    return position if found is None and position is not None and position < len(header) else found
+
+
 def settlement_date_columns(columns) -> list[str]:
     """Names of the per-date settlement columns, in date order."""
     found = [c for c in columns if SETTLEMENT_DATE_COLUMN.match(c)]

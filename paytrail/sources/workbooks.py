@@ -18,6 +18,7 @@ import posixpath
 import re
 import zipfile
 from collections.abc import Iterator
+from itertools import islice
 from xml.etree import ElementTree as ET
 
 import pandas as pd
@@ -25,7 +26,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from paytrail.functions.cleaning import quoted
 from paytrail.operators.ranking import global_rank
+from paytrail.sources import schemas as S
+from paytrail.sources.reports import load_rt_report, load_rto_report, load_sales_sheet, require_places
 
 _NS = {
     "m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main",
@@ -189,22 +193,54 @@ def read_workbooks(spark: SparkSession, path: str, pattern: str = "*.xlsx") -> D
     return table
 
 
-def load_sales_workbooks(spark: SparkSession, path: str) -> DataFrame:
-    """The canonical sales table from a folder of sales workbooks."""
-    from paytrail.sources.reports import load_sales_sheet
+def _decode_bound(places: dict[str, tuple[tuple[str, ...], int | None]]):
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for path, content in zip(batch["path"], batch["content"]):
+                rows = sheet_rows(content)
+                header = column_names(next(rows, []))
+                at = [S.place_of(header, *place) for place in places.values()]
+                filled = ((i, row) for i, row in enumerate(rows, start=1) if any(row))
+                while some := list(islice(filled, 10_000)):
+                    records = [[(row[k] or None) if k is not None and k < len(row) else None for k in at] + [path, i] for i, row in some]
+                    yield pd.DataFrame(records, columns=[*places, "_source_file", "_sheet_row"], dtype=object)
 
-    return load_sales_sheet(read_workbooks(spark, path))
+    return run
 
 
-def load_rto_workbooks(spark: SparkSession, path: str, report_month: str | None = None) -> DataFrame:
-    """The canonical courier return table from a folder of workbooks: order id in column E, value in BM."""
-    from paytrail.sources.reports import load_rto_report
+def read_report_workbooks(spark: SparkSession, path: str, report: str, pattern: str = "*.xlsx") -> DataFrame:
+    """The workbooks of one report as text, each column found where its own workbook has it.
+
+    Names differ between workbooks, and some reports are bound by position, so
+    columns are bound before the workbooks are put together.  An empty cell is
+    null.  A workbook that lacks a required column raises ``MissingColumnError``.
+    """
+    files = spark.read.format("binaryFile").option("pathGlobFilter", pattern).option("recursiveFileLookup", "true").load(path).select("path", "content")
+    # the different headers of a report: some for each month, whatever the number of workbooks
+    headers = files.mapInPandas(_headers, "path string, header array<string>").groupBy("header").agg(F.min("path").alias("path")).collect()
+    for h in headers:
+        require_places(report, h["header"], h["path"])
+    places = {c: ((c,), None) for c in ("line_no", "report_month") if any(c in h["header"] for h in headers)} | S.column_places(report)
+    schema = ", ".join(f"{quoted(c)} string" for c in places) + ", _source_file string, _sheet_row long"
+    table = files.mapInPandas(_decode_bound(places), schema)
+    return table if "line_no" in places else global_rank(table, [F.asc("_source_file"), F.asc("_sheet_row")], name="line_no")
+
+
+def load_sales_workbooks(spark: SparkSession, path: str, pattern: str = "*.xlsx") -> DataFrame:
+    """The canonical sales table from a folder of sales workbooks."""
+    return load_sales_sheet(read_report_workbooks(spark, path, "sales_sheet", pattern))
 
-    return load_rto_report(read_workbooks(spark, path), report_month)
+
+def load_rto_workbooks(spark: SparkSession, path: str, report_month: str | None = None, pattern: str = "*.xlsx") -> DataFrame:
+    """The canonical courier return table from a folder of workbooks: order id in column E, value in BM."""
+    return load_rto_report(_in_order(read_report_workbooks(spark, path, "rto_report", pattern)), report_month)
 
 
-def load_rt_workbooks(spark: SparkSession, path: str, report_month: str | None = None) -> DataFrame:
+def load_rt_workbooks(spark: SparkSession, path: str, report_month: str | None = None, pattern: str = "*.xlsx") -> DataFrame:
     """The canonical customer return table from a folder of workbooks: order id in column F, value in BC."""
-    from paytrail.sources.reports import load_rt_report
+    return load_rt_report(read_report_workbooks(spark, path, "rt_report", pattern), report_month)
+
 
-    return load_rt_report(read_workbooks(spark, path), report_month)
+def _in_order(raw: DataFrame) -> DataFrame:
+    """Courier returns in the order of their canonical columns, as their loader finds the order id by position."""
+    return raw.select(*[c if c in raw.columns else F.lit(None).cast("string").alias(c) for c in S.RTO_COLUMNS])

@@ -9,7 +9,7 @@ import zipfile
 import pytest
 
 from paytrail.sources.files import export_report, read_report_csv
-from paytrail.sources.reports import load_sales_sheet
+from paytrail.sources.reports import MissingColumnError, load_sales_sheet
 from paytrail.sources.workbooks import column_index, column_names, load_rt_workbooks, load_rto_workbooks, read_workbooks, sheet_rows
 
 _NS = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
@@ -109,6 +109,24 @@ def test_return_workbooks_bind_by_column(spark, scratch, load, order, value, val
     ]
 
 
+def test_workbooks_with_different_headers_keep_all_ids(spark, scratch):
+    # made-up returns: the same column has another name in each workbook
+    os.makedirs(folder := os.path.join(scratch, "drift"))
+    for name, title, order in (("a", "id", "111"), ("b", "order no", "222")):
+        sheet = _text_sheet([{"A": title if name == "b" else "x", "E": title}, {"E": order}])
+        with open(os.path.join(folder, f"{name}.xlsx"), "wb") as fh:
+            fh.write(_workbook(sheet, []))
+    assert [r["order_release_id"] for r in load_rto_workbooks(spark, folder).orderBy("line_no").collect()] == ["111", "222"]
+
+
+def test_a_workbook_without_an_order_id_is_refused(spark, scratch):
+    os.makedirs(folder := os.path.join(scratch, "narrow"))
+    with open(os.path.join(folder, "narrow.xlsx"), "wb") as fh:
+        fh.write(_workbook(_text_sheet([{"A": "courier"}, {"A": "made up"}]), []))
+    with pytest.raises(MissingColumnError, match="narrow.xlsx"):
+        load_rto_workbooks(spark, folder)
+
+
 def test_csv_round_trip_keeps_text_and_order(spark, scratch):
     # Made-up report lines with padding, quotes and a leading zero.
     rows = [("0123", ' "quoted", text ', "12.50"), (" 77\t", "", "NA"), ("5", "plain", "1e3")]
