@@ -9,7 +9,9 @@ returns a lazy DataFrame; nothing runs until the caller acts on it.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from paytrail.functions.cleaning import OUT_MONEY
 from paytrail.plans import bank, catalog, charges, geography, history, overview, packets, products, returns, sales
 from paytrail.plans import ledger as L
 from paytrail.session import fresh_folder
@@ -436,6 +438,52 @@ def ingest_workbooks(spark: SparkSession, path: str, report: str, canonical_root
     return spark.read.schema(found.schema).parquet(target).select(*found.columns)
 
 
+#: Reports that sellers export whole, and the amount that is summed over each file.
+EXPORTED_AMOUNTS = {
+    "order_settlement": "net_amount",
+    "packet_reconciliation": "seller_product_amount",
+    "return_details": "total_actual_settlement",
+    "order_charges": "total_actual_settlement",
+}
+
+
+class ExportError(RuntimeError):
+    """An exported file doesn't hold the report it was written from."""
+
+
+def export_checked(report: DataFrame, path: str) -> tuple[DataFrame, int, int]:
+    """Write a report as headed CSV and read it back: its rows, and how many are missing and extra."""
+    spark = report.sparkSession
+    # kept once, so that the file is compared with the very rows it was written from
+    report.write.parquet(kept := fresh_folder(spark, "export"))
+    rows = spark.read.schema(report.schema).parquet(kept)
+    files.export_report(rows, path)
+    back = files.read_export(spark, path, rows.schema)
+    return back, *files.compare_rows(rows, back).first()
+
+
+def export_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Export the full reports as CSV and prove that each file reads back as its report.
+
+    Raises ``ExportError`` if a file differs.
+    """
+    r, root, found = _reports(spark, folder), fresh_folder(spark, "exports"), []
+    reports = {
+        "order_settlement": L.order_settlement(r.sales, r.fwd, r.rev, r.rto, r.rt),
+        "packet_reconciliation": packets.packet_reconciliation(r.fwd, r.sales),
+        "return_details": returns.return_details(r.rev),
+        "order_charges": charges.order_charges(r.fwd, pattern=""),
+    }
+    for name, report in reports.items():
+        back, missing, extra = export_checked(report, f"{root}/{name}")
+        if missing or extra:
+            raise ExportError(f"{root}/{name} lacks {missing} rows of {name} and has {extra} others")
+        total = F.coalesce(F.sum(EXPORTED_AMOUNTS[name]), F.lit(0)).cast(OUT_MONEY)
+        found.append((name, *back.agg(F.count("*"), total).first(), missing, extra))
+    columns = "report string, rows bigint, amount_sum decimal(20,2), missing_rows bigint, extra_rows bigint"
+    return spark.createDataFrame(found, columns).select("report", "rows", "missing_rows", "extra_rows", "amount_sum")
+
+
 def ledger_from_tables(spark: SparkSession, canonical_root: str) -> DataFrame:
     """The order ledger over stored reports, written beside them as ``order_settlement``; a rerun replaces it."""
     r = files.read_report_tables(spark, canonical_root)

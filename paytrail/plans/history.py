@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -253,27 +254,20 @@ def monthly_close(
 ) -> list[tuple[str, str, int]]:
     """Save one month's five reports and its ledger, log each non-empty save, return rows per table.
 
-    Only lines whose ``report_month`` is ``month`` are used.  Each table's
-    month is replaced, never doubled; catalog rows are appended after all
-    data is written.
+    Only lines whose ``report_month`` is ``month`` are used.  All six tables of
+    the month are replaced at once, when everything is written; a table
+    without lines then has none for the month.  The ledger is built from the
+    reports as stored.
     """
     m = reports.for_month(month)
-    ledger = build_ledger(*m.tables())
-    saves = [
-        (H.FORWARD_TABLE, m.fwd),
-        (H.REVERSE_TABLE, m.rev),
-        (H.SALES_TABLE, m.sales),
-        (H.RTO_TABLE, m.rto),
-        (H.RT_TABLE, m.rt),
-        (H.LEDGER_TABLE, ledger),
-    ]
-    written = []
-    for table, df in saves:
-        rows = store.save(df, table, month, saved_at)
-        if rows > 0:
-            written.append((table, month, rows))
-    store.log([(t, mo, n, saved_at) for t, mo, n in written])
-    return written
+    tables = {H.FORWARD_TABLE: m.fwd, H.REVERSE_TABLE: m.rev, H.SALES_TABLE: m.sales, H.RTO_TABLE: m.rto, H.RT_TABLE: m.rt}
+    with ThreadPoolExecutor(max_workers=len(tables)) as pool:
+        saves = list(pool.map(lambda t: store.stage(tables[t], t, month, saved_at), tables))
+    stored = {s.table_name: store.open(s.table_name, [s.save] if s.rows else []) for s in saves}
+    parts = [stored[t] for t in (H.SALES_TABLE, H.FORWARD_TABLE, H.REVERSE_TABLE, H.RTO_TABLE, H.RT_TABLE)]
+    saves.append(store.stage(build_ledger(*parts), H.LEDGER_TABLE, month, saved_at))
+    store.publish(saves)
+    return [(s.table_name, s.month_label, s.rows) for s in saves if s.rows]
 
 
 def close_result(spark: SparkSession, written: list[tuple[str, str, int]]) -> DataFrame:
@@ -309,9 +303,7 @@ def save_new_month(ledger: DataFrame, store: H.HistoryStore, month: str, saved_a
     Stored rows of the orders it covers are replaced, other rows stay; a
     rerun leaves the history unchanged.
     """
-    rows = store.replace_orders(ledger.select(*LEDGER_COLUMNS), month, saved_at)
-    store.log([(H.LEDGER_TABLE, month, rows, saved_at)])
-    return rows
+    return store.replace_orders(ledger.select(*LEDGER_COLUMNS), month, saved_at)
 
 
 def reconcile_and_save_new_month(

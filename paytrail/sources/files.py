@@ -20,7 +20,9 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
+from paytrail.functions.cleaning import quoted
 from paytrail.operators.ranking import global_rank
 from paytrail.sources.reports import REPORT_FILES, RT_SCHEMA, RTO_SCHEMA, ReportSet, empty_report
 from paytrail.sources.schemas import settlement_date_columns
@@ -83,6 +85,7 @@ def export_report(df: DataFrame, path: str, fmt: str = "csv", single_file: bool
             out.write.mode("overwrite")
             .option("header", "true")
             .option("escape", '"')
+            .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
             .option("ignoreLeadingWhiteSpace", "false")
             .option("ignoreTrailingWhiteSpace", "false")
             .csv(path)
@@ -93,6 +96,45 @@ def export_report(df: DataFrame, path: str, fmt: str = "csv", single_file: bool
         raise ValueError(f"unknown export format {fmt!r}")
 
 
+#: Stands for quoted empty text while a file is read: no text holds this code point, and null is an empty cell.
+_EMPTY_TEXT = "\uffff"
+
+
+def read_export(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """An exported CSV report with its own types back; null and empty text stay apart, and text keeps its line breaks."""
+    text = StructType([StructField(f.name, StringType()) for f in schema])
+    cells = (
+        spark.read.schema(text)
+        .option("header", "true")
+        .option("escape", '"')
+        .option("multiLine", "true")
+        .option("mode", "FAILFAST")
+        .option("maxCharsPerColumn", "-1")
+        .option("emptyValue", _EMPTY_TEXT)
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
+        .csv(path)
+    )
+    return cells.select(*[F.when(F.col(quoted(f.name)) != _EMPTY_TEXT, F.col(quoted(f.name))).when(F.col(quoted(f.name)).isNotNull(), F.lit("")).cast(f.dataType).alias(f.name) for f in schema])
+
+
+def compare_rows(expected: DataFrame, found: DataFrame) -> DataFrame:
+    """One row: how many rows of ``expected`` are ``missing_rows`` from ``found``, and how many there are ``extra_rows``.
+
+    Whole rows count, repeated ones each time.  Both sides become hashes of
+    128 bits that are summed by value, so no row is joined with another.
+    """
+
+    def hashed(df: DataFrame, sign: int) -> DataFrame:
+        # nulls are marked, as a row hash skips them
+        cells = [x for c in df.columns for x in (F.col(quoted(c)), F.isnull(quoted(c)))]
+        return df.select(F.xxhash64(*cells).alias("a"), F.xxhash64(F.lit(1), *cells).alias("b"), F.lit(sign).alias("n"))
+
+    left = hashed(expected, 1).unionAll(hashed(found, -1)).groupBy("a", "b").agg(F.sum("n").alias("n"))
+    more, less = F.sum(F.greatest("n", F.lit(0))), F.sum(F.greatest(-F.col("n"), F.lit(0)))
+    return left.agg(F.coalesce(more, F.lit(0)).alias("missing_rows"), F.coalesce(less, F.lit(0)).alias("extra_rows"))
+
+
 def write_canonical(df: DataFrame, path: str) -> None:
     """Store a canonical report partitioned by ``report_month``.
 

@@ -1,25 +1,27 @@
-"""Month-partitioned history of saved reports, and the save catalog.
-
-Each stored table is a Parquet folder partitioned by ``month_label``.  Saving
-a month writes with dynamic partition overwrite, so a rerun replaces that
-month and never doubles it, while other months stay untouched.  Reading one
-month prunes to its partition.  The catalog (``saved_reports``) is an
-append-only log with one row per non-empty table save; it is written after
-the data, so a catalog row always points at data that was written.
+"""History of saved reports by month, and the save catalog.
+
+Every save of a table's month goes to a folder of its own, which no reader
+looks at until the catalog (``saved_reports``) names it.  The catalog is an
+append-only log; the last entry of a table and month says which folder holds
+it now.  All tables of a month close are entered in one file, so readers see
+either the old month or the new one, and a rerun replaces a month and never
+doubles it.  Folders of replaced saves stay until their owner removes them.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Sequence
+from typing import NamedTuple
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
 from paytrail.sources.files import fill_absent_dates
 from paytrail.functions.cleaning import MONEY, OUT_MONEY
-from paytrail.session import checkpoint_root
 from paytrail.sources import schemas as S
 from paytrail.sources.reports import RT_SCHEMA, RTO_SCHEMA, SALES_SCHEMA, sanitize_columns
 
@@ -43,6 +45,9 @@ CATALOG_SCHEMA = StructType(
     ]
 )
 
+# The catalog as stored: also the folder of each save, and a number that grows with each publication.
+_ENTRY_SCHEMA = StructType([*CATALOG_SCHEMA.fields, StructField("save", StringType()), StructField("number", LongType())])
+
 _STAMP = [StructField("month_label", StringType()), StructField("saved_at", TimestampType())]
 
 
@@ -109,6 +114,16 @@ def _aware(t: dt.datetime) -> dt.datetime:
     return t if t.tzinfo is not None else t.replace(tzinfo=dt.timezone.utc)
 
 
+class Save(NamedTuple):
+    """One month of one table as written, whether or not readers see it yet."""
+
+    table_name: str
+    month_label: str
+    rows: int
+    saved_at: dt.datetime
+    save: str
+
+
 class HistoryStore:
     """Saved monthly snapshots under one root folder on shared storage."""
 
@@ -119,83 +134,81 @@ class HistoryStore:
     def path(self, table: str) -> str:
         return f"{self.root}/{table}"
 
-    def _read(self, table: str, schema: StructType | None = None) -> DataFrame | None:
-        """The stored table, or None when nothing was ever saved to it."""
-        reader = self.spark.read.option("basePath", self.path(table))
-        if schema is not None:
-            reader = reader.schema(schema)
-        try:
-            # months differ in their settlement-date columns
-            return fill_absent_dates(reader.option("mergeSchema", "true").parquet(self.path(table)))
-        except Exception as exc:  # Spark raises AnalysisException for a missing path
-            if "PATH_NOT_FOUND" in str(exc):
-                return None
-            raise
-
-    def save(self, df: DataFrame, table: str, month: str, saved_at: dt.datetime) -> int:
-        """Replace ``month`` of ``table`` with ``df``'s rows and return how many were written.
+    def stage(self, df: DataFrame, table: str, month: str, saved_at: dt.datetime) -> Save:
+        """Write ``month`` of ``table`` without showing it to readers; see :meth:`publish`.
 
-        Rows are stamped with the month and save time.  An empty ``df``
-        writes nothing.
+        Rows are stamped with the month and save time.
         """
         stamped = stamp_snapshot(sanitize_columns(df.drop("month_label", "saved_at")), month, saved_at)
-        return self._write_month(stamped, table)
-
-    def _write_month(self, stamped: DataFrame, table: str) -> int:
-        seen = Observation(f"save_{table}")
-        observed = stamped.observe(seen, F.count(F.lit(1)).alias("rows"))
-        (
-            observed.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("month_label")
-            .parquet(self.path(table))
-        )
-        return int(seen.get["rows"])
-
-    def log(self, entries: Sequence[tuple[str, str, int, dt.datetime]]) -> None:
-        """Append catalog rows ``(table_name, month_label, rows, saved_at)``."""
-        if not entries:
+        save, seen = uuid.uuid4().hex, Observation(f"save_{table}")
+        stamped.observe(seen, F.count(F.lit(1)).alias("rows")).write.partitionBy("month_label").parquet(f"{self.path(table)}/save={save}")
+        return Save(table, month, int(seen.get["rows"]), saved_at, save)
+
+    def publish(self, saves: Sequence[Save]) -> None:
+        """Show all ``saves`` to readers at once, each in place of what its table held for its month.
+
+        The catalog gets one new file, so a job that stops before or while it is
+        written leaves every table as it was.  A save without rows clears its month.
+        """
+        if not saves:
             return
-        rows = [(t, m, int(n), _aware(s)) for t, m, n, s in entries]
-        self.spark.createDataFrame(rows, CATALOG_SCHEMA).write.mode("append").parquet(self.path(CATALOG_TABLE))
+        last = self._entries().agg(F.max("number")).first()[0] or 0
+        rows = [(s.table_name, s.month_label, s.rows, _aware(s.saved_at), s.save, last + 1) for s in saves]
+        self.spark.createDataFrame(rows, _ENTRY_SCHEMA).coalesce(1).write.mode("append").parquet(self.path(CATALOG_TABLE))
+
+    def save(self, df: DataFrame, table: str, month: str, saved_at: dt.datetime) -> int:
+        """Replace ``month`` of ``table`` with ``df``'s rows, log it and return how many were written."""
+        self.publish([done := self.stage(df, table, month, saved_at)])
+        return done.rows
+
+    def _entries(self) -> DataFrame:
+        try:
+            return self.spark.read.schema(_ENTRY_SCHEMA).parquet(self.path(CATALOG_TABLE))
+        except AnalysisException as exc:  # nothing was ever saved
+            if exc.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return self.spark.createDataFrame([], _ENTRY_SCHEMA)
+
+    def open(self, table: str, saves: Sequence[str]) -> DataFrame:
+        """The rows of some saves of a table; none gives an empty table."""
+        if not saves:
+            return self.spark.createDataFrame([], _empty_schema(table))
+        # months differ in their settlement-date columns
+        reader = self.spark.read.option("basePath", self.path(table)).option("mergeSchema", "true")
+        return fill_absent_dates(reader.parquet(*[f"{self.path(table)}/save={s}" for s in saves])).drop("save")
 
     def scan(self, table: str, months: Sequence[str] | None = None) -> DataFrame:
         """A stored table, for the chosen months (none means all); a missing table is empty.
 
-        The month filter is on the partition column, so only the chosen
-        months' folders are read.
+        Only the chosen months' folders are read.
         """
-        df = self._read(table)
-        if df is None:
-            return self.spark.createDataFrame([], _empty_schema(table))
+        latest = F.max_by(F.struct("save", "rows"), F.struct("number", "save")).alias("latest")
+        entries = self._entries().where(F.col("table_name") == table)
         if months:
-            df = df.where(F.col("month_label").isin(list(months)))
-        return df
+            entries = entries.where(F.col("month_label").isin(list(months)))
+        # one row for each saved month of the table
+        found = [r["latest"] for r in entries.groupBy("month_label").agg(latest).orderBy("month_label").collect()]
+        df = self.open(table, [x["save"] for x in found if x["rows"]])
+        return df.where(F.col("month_label").isin(list(months))) if months else df
 
     def catalog(self) -> DataFrame:
-        """The save catalog, as logged."""
-        df = self._read(CATALOG_TABLE, CATALOG_SCHEMA)
-        return df if df is not None else self.spark.createDataFrame([], CATALOG_SCHEMA)
+        """The save catalog: one row for each save of a table that had rows."""
+        return self._entries().where("rows > 0").select(*CATALOG_SCHEMA.names)
 
     def replace_orders(self, rows: DataFrame, month: str, saved_at: dt.datetime) -> int:
         """Upsert ledger rows into ``month``: stored rows of those orders are replaced, others stay.
 
-        The merged month is checkpointed to the session's checkpoint folder
-        before it is written, so the write never reads the files it replaces.
-        Returns the number of rows saved.
+        Stored rows keep their own save time.  Returns the number of ``rows``,
+        which is also what the catalog shows for this save.
         """
-        checkpoint_root(self.spark)
         new = stamp_snapshot(rows.drop("month_label", "saved_at"), month, saved_at)
         stored = self.scan(LEDGER_TABLE, [month])
-        kept = stored.join(new.select("order_id"), "order_id", "left_anti").withColumn("_new", F.lit(False))
-        fresh = new.select(*stored.columns).withColumn("_new", F.lit(True))
-        merged = kept.unionByName(fresh).checkpoint(eager=True)
-        seen = Observation("upsert_rows")
-        observed = merged.observe(seen, F.count_if(F.col("_new")).alias("rows")).drop("_new")
-        (
-            observed.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("month_label")
-            .parquet(self.path(LEDGER_TABLE))
-        )
-        return int(seen.get["rows"])
+        kept = stored.join(new.select("order_id"), "order_id", "left_anti")
+        fresh = F.lit(True).alias("_new")
+        merged = kept.select("*", F.lit(False).alias("_new")).unionByName(new.select(*stored.columns, fresh))
+        save, seen = uuid.uuid4().hex, Observation("upsert_rows")
+        counted = merged.observe(seen, F.count_if("_new").alias("rows")).drop("_new")
+        counted.write.partitionBy("month_label").parquet(f"{self.path(LEDGER_TABLE)}/save={save}")
+        done = Save(LEDGER_TABLE, month, int(seen.get["rows"]), saved_at, save)
+        self.publish([done] if done.rows else [])  # without new rows the month stays as it is
+        return done.rows

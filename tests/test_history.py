@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import dataclasses
 import datetime as dt
 import os
 
@@ -59,6 +60,41 @@ def test_close_twice_replaces_the_month(spark, small, store):
     assert store.catalog().count() == entries + len(written)
 
 
+def test_a_table_without_lines_is_cleared_for_the_month(spark, small, tmp_path):
+    reports, at = load_report_set(spark, small), _close("March 2026")
+    store = H.HistoryStore(spark, str(tmp_path / "history"))
+    for month in ("February 2026", "March 2026"):
+        P.monthly_close(reports, month, at, store)
+    others = store.scan(H.RT_TABLE, ["February 2026"]).count()
+    without = dataclasses.replace(reports, rt=reports.rt.where("report_month <> 'March 2026'"))
+    written = P.monthly_close(without, "March 2026", at, store)
+    assert H.RT_TABLE not in {t for t, _, _ in written} and len(written) == 5
+    assert store.scan(H.RT_TABLE, ["March 2026"]).count() == 0 and store.scan(H.RT_TABLE).count() == others > 0
+    assert store.catalog().where("rows = 0").count() == 0
+
+
+def test_a_close_that_stops_leaves_the_old_month(spark, small, tmp_path, monkeypatch):
+    reports, at = load_report_set(spark, small), _close("March 2026")
+    store = H.HistoryStore(spark, str(tmp_path / "history"))
+    P.monthly_close(reports, "March 2026", at, store)
+    before = {t: store.scan(t).count() for t in H.STORED_TABLES}
+    half = ReportSet(*(t.where("line_no % 2 = 0") for t in reports.tables()))
+    stage = store.stage
+
+    def stop_at_ledger(df, table, month, saved_at):
+        if table == H.LEDGER_TABLE:
+            raise RuntimeError("stopped")
+        return stage(df, table, month, saved_at)
+
+    monkeypatch.setattr(store, "stage", stop_at_ledger)
+    with pytest.raises(RuntimeError, match="stopped"):
+        P.monthly_close(half, "March 2026", at, store)
+    assert {t: store.scan(t).count() for t in H.STORED_TABLES} == before
+    monkeypatch.undo()
+    P.monthly_close(half, "March 2026", at, store)
+    assert all(0 < store.scan(t).count() < before[t] for t in H.STORED_TABLES)
+
+
 def test_month_filter_prunes_partitions(store):
     plan = store.scan(H.LEDGER_TABLE, ["March 2026"])._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters" in plan and "March 2026" in plan
@@ -83,6 +119,8 @@ def test_upsert_replaces_only_covered_orders_and_is_idempotent(spark, small, sto
     P.save_new_month(new, store, "March 2026", stamp)
     after_twice = rows_of_spark(store.scan(H.LEDGER_TABLE))
     assert sorted(after_once, key=str) == sorted(after_twice, key=str)
+    assert P.save_new_month(new.where("false"), store, "March 2026", stamp) == 0
+    assert store.scan(H.LEDGER_TABLE).count() == len(after_twice)
     march = store.scan(H.LEDGER_TABLE, ["March 2026"])
     assert march.where(F.col("saved_at") == F.lit(stamp)).count() == n == new.count()
     assert sorted(rows_of_spark(store.scan(H.LEDGER_TABLE).where(F.col("month_label") != "March 2026")), key=str) == sorted(
