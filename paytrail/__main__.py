@@ -3,6 +3,9 @@
     spark-submit --py-files paytrail.zip -m paytrail order_settlement s3://.../upload s3://.../out
     python -m paytrail --list
     python -m paytrail ingest <upload folder> <canonical root>
+    python -m paytrail close <upload folder> <history root> --month "March 2026"
+    python -m paytrail reconcile <upload folder> <history root> --month "March 2026"
+    python -m paytrail close-files <folder with portal_files> <history root> --month "March 2026"
 
 Reports are the ``(spark, folder)`` functions of ``paytrail.jobs``.
 """
@@ -28,10 +31,11 @@ def _reports() -> list[str]:
 
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="paytrail", description=__doc__, formatter_class=argparse.RawDescriptionHelpFormatter)
-    parser.add_argument("report", nargs="?", help="report name, or 'ingest'")
+    parser.add_argument("report", nargs="?", help="report name, or ingest, close, reconcile or close-files")
     parser.add_argument("folder", nargs="?", help="upload folder with the raw reports")
     parser.add_argument("out", nargs="?", help="output folder")
     parser.add_argument("--format", default="csv", choices=["csv", "parquet"])
+    parser.add_argument("--month", help="the month to close or reconcile")
     parser.add_argument("--master", default=None, help="Spark master (defaults to the submit setting)")
     parser.add_argument("--list", action="store_true", help="list the reports and exit")
     args = parser.parse_args(argv)
@@ -45,10 +49,22 @@ def main(argv: list[str] | None = None) -> int:
     from paytrail import jobs
     from paytrail.session import build_session
 
+    monthly = {"close": jobs.close_month, "reconcile": jobs.reconcile_month, "close-files": jobs.close_month_from_files}
+    if args.report in monthly and not args.month:
+        parser.error(f"{args.report} needs --month")
+
     spark = build_session(args.master)
     if args.report == "ingest":
         for name, path in jobs.ingest_uploads(spark, args.folder, args.out).items():
             print(f"{name}\t{path}")
+    elif args.report in monthly:
+        done = monthly[args.report](spark, args.folder, args.out, args.month)
+        if args.report == "close":
+            for row in done.collect():
+                print(*row, sep="\t")
+        else:
+            for status, orders in sorted(done.groupBy("payment_status").count().collect()):
+                print(status, orders, sep="\t")
     else:
         jobs.export(spark, args.folder, args.report, args.out, fmt=args.format)
         print(args.out)

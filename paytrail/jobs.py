@@ -16,7 +16,10 @@ from paytrail.plans import bank, catalog, charges, geography, history, overview,
 from paytrail.plans import ledger as L
 from paytrail.session import fresh_folder
 from paytrail.sources import csv_files, files, workbooks
+from paytrail.sources import reports as raw_reports
+from paytrail.sources.history import HistoryStore, close_time, month_start
 from paytrail.sources.reports import REPORT_FILES, ReportSet, UploadFolder, load_bank_statement, load_report_set, read_raw_report
+from paytrail.sources.schemas import SALES_PRICE_ALIASES
 
 
 def _reports(spark: SparkSession, folder: str) -> UploadFolder:
@@ -438,6 +441,41 @@ def ingest_workbooks(spark: SparkSession, path: str, report: str, canonical_root
     return spark.read.schema(found.schema).parquet(target).select(*found.columns)
 
 
+def close_month(spark: SparkSession, folder: str, history_root: str, month: str) -> DataFrame:
+    """Save one month of an upload folder and its ledger as history: rows written for each table."""
+    store = HistoryStore(spark, history_root)
+    return history.close_result(spark, history.monthly_close(load_report_set(spark, folder), month, close_time(month), store))
+
+
+def reconcile_month(spark: SparkSession, folder: str, history_root: str, month: str) -> DataFrame:
+    """Reconcile a month's sales with the stored payments of all months, save the result and return it.
+
+    A sales sheet without a seller price is taken at its invoice amount.
+    """
+    prices = (*SALES_PRICE_ALIASES, "invoiceamount")
+    sales = raw_reports.load_sales_sheet(read_raw_report(spark, folder, "sales_sheet"), price_aliases=prices).where(F.col("report_month") == month)
+    return history.reconcile_and_save_new_month(sales, HistoryStore(spark, history_root), month, close_time(month))
+
+
+def close_month_from_files(spark: SparkSession, folder: str, history_root: str, month: str) -> DataFrame:
+    """Close a month from the CSV files in ``portal_files``: the ledger of all orders sold up to then.
+
+    Only the month's own files are read; earlier months come from the history.
+    """
+    exported = read_raw_report(spark, folder, "portal_files")
+    reports = csv_files.load_csv_files(exported.where(F.col("report_month") == month), csv_files.file_ranks(exported), complete=False)
+    return history.close_all_so_far(reports, month, close_time(month), HistoryStore(spark, history_root))
+
+
+def close_from_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Close every month in ``portal_files`` in calendar order and list the ledger of each close."""
+    root = fresh_folder(spark, "closes")
+    months = [r["report_month"] for r in read_raw_report(spark, folder, "portal_files").select("report_month").distinct().collect()]
+    for month in sorted(months, key=month_start):
+        close_month_from_files(spark, folder, root, month)
+    return history.closed_ledgers(HistoryStore(spark, root))
+
+
 #: Reports that sellers export whole, and the amount that is summed over each file.
 EXPORTED_AMOUNTS = {
     "order_settlement": "net_amount",

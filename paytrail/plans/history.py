@@ -35,6 +35,7 @@ from paytrail.plans.ledger import (
     ledger_sql_ctes,
     order_base,
 )
+from paytrail.plans.order_sums import first_sales, ledger_from_sums, order_sums
 from paytrail.session import checkpoint_root, has_checkpoint_dir
 from paytrail.sources import history as H
 from paytrail.sources.reports import ReportSet
@@ -259,15 +260,53 @@ def monthly_close(
     without lines then has none for the month.  The ledger is built from the
     reports as stored.
     """
-    m = reports.for_month(month)
-    tables = {H.FORWARD_TABLE: m.fwd, H.REVERSE_TABLE: m.rev, H.SALES_TABLE: m.sales, H.RTO_TABLE: m.rto, H.RT_TABLE: m.rt}
+    saves = _stage_reports(reports.for_month(month), month, saved_at, store)
+    ledger = build_ledger(*_staged(saves, store).tables())
+    saves.append(store.stage(ledger, H.LEDGER_TABLE, month, saved_at))
+    store.publish(saves)
+    return [(s.table_name, s.month_label, s.rows) for s in saves if s.rows and s.table_name != H.SUMS_TABLE]
+
+
+def _stage_reports(reports: ReportSet, month: str, saved_at: dt.datetime, store: H.HistoryStore) -> list[H.Save]:
+    """Write a month's five reports, and then what each order's lines in them add up to."""
+    tables = dict(zip((H.SALES_TABLE, H.FORWARD_TABLE, H.REVERSE_TABLE, H.RTO_TABLE, H.RT_TABLE), reports.tables()))
     with ThreadPoolExecutor(max_workers=len(tables)) as pool:
         saves = list(pool.map(lambda t: store.stage(tables[t], t, month, saved_at), tables))
-    stored = {s.table_name: store.open(s.table_name, [s.save] if s.rows else []) for s in saves}
-    parts = [stored[t] for t in (H.SALES_TABLE, H.FORWARD_TABLE, H.REVERSE_TABLE, H.RTO_TABLE, H.RT_TABLE)]
-    saves.append(store.stage(build_ledger(*parts), H.LEDGER_TABLE, month, saved_at))
+    return [*saves, store.stage(order_sums(_staged(saves, store)), H.SUMS_TABLE, month, saved_at)]
+
+
+def _staged(saves: list[H.Save], store: H.HistoryStore) -> ReportSet:
+    return ReportSet(*(store.open(s.table_name, [s.save] if s.rows else []) for s in saves[:5]))
+
+
+def close_all_so_far(reports: ReportSet, month: str, saved_at: dt.datetime, store: H.HistoryStore) -> DataFrame:
+    """Save a month's reports and the ledger of every order sold up to then, against all payments up to then.
+
+    ``reports`` hold that month's lines only.  Earlier months come from their
+    stored order sums.  ``previous_status`` is an order's status at the close
+    before, null at its first.  Everything is published at once, and a rerun
+    replaces the month.
+    """
+    saves = _stage_reports(reports, month, saved_at, store)
+    earlier = [m for m in store.months(H.SUMS_TABLE) if H.month_start(m) < H.month_start(month)]
+    sums = store.open(H.SUMS_TABLE, [saves[5].save] if saves[5].rows else [])
+    if earlier:
+        sums = sums.unionByName(store.scan(H.SUMS_TABLE, earlier))
+    ledger = ledger_from_sums(first_sales(sums), sums)
+    if closed := [m for m in store.months(H.CLOSED_TABLE) if m in earlier]:
+        before = store.scan(H.CLOSED_TABLE, closed[-1:]).select("order_id", F.col("payment_status").alias("previous_status"))
+        ledger = ledger.join(before, "order_id", "left")
+    else:
+        ledger = ledger.withColumn("previous_status", F.lit(None).cast("string"))
+    saves.append(store.stage(ledger, H.CLOSED_TABLE, month, saved_at))
     store.publish(saves)
-    return [(s.table_name, s.month_label, s.rows) for s in saves if s.rows]
+    return closed_ledgers(store, [month])
+
+
+def closed_ledgers(store: H.HistoryStore, months: Sequence[str] | None = None) -> DataFrame:
+    """The ledgers of chosen closes (none means all), each with all orders sold up to then."""
+    closed = store.scan(H.CLOSED_TABLE, months)
+    return closed.select(F.col("month_label").alias("closed_month"), *LEDGER_COLUMNS, "previous_status")
 
 
 def close_result(spark: SparkSession, written: list[tuple[str, str, int]]) -> DataFrame:
@@ -283,18 +322,16 @@ def new_month_reconciliation(
 ) -> DataFrame:
     """Reconcile a new month's sales against stored payments of chosen months (none means all).
 
-    Courier and customer returns follow the forward months.  Fails when the
+    Payments and returns are read as the sums for each order that every month's
+    close stores.  Courier and customer returns follow the forward months.  Fails when the
     chosen forward or reverse history is empty.
     """
-    fwd = store.scan(H.FORWARD_TABLE, fwd_months)
-    rev = store.scan(H.REVERSE_TABLE, rev_months)
-    if fwd.isEmpty():
-        raise EmptyHistoryError("no stored forward payments for the chosen months")
-    if rev.isEmpty():
-        raise EmptyHistoryError("no stored reverse payments for the chosen months")
-    rto = store.scan(H.RTO_TABLE, fwd_months)
-    rt = store.scan(H.RT_TABLE, fwd_months)
-    return build_ledger(new_sales, fwd, rev, rto, rt)
+    paid = store.scan(H.SUMS_TABLE, fwd_months).where("source IN ('pg_forward', 'rto_report', 'rt_report')")
+    deducted = store.scan(H.SUMS_TABLE, rev_months).where("source = 'pg_reverse'")
+    for side, table, months in (("forward", H.FORWARD_TABLE, fwd_months), ("reverse", H.REVERSE_TABLE, rev_months)):
+        if store.scan(table, months).isEmpty():
+            raise EmptyHistoryError(f"no stored {side} payments for the chosen months")
+    return ledger_from_sums(order_base(new_sales), paid.unionByName(deducted))
 
 
 def save_new_month(ledger: DataFrame, store: H.HistoryStore, month: str, saved_at: dt.datetime) -> int:

@@ -86,7 +86,7 @@ def record_places(lines: DataFrame, ranks: DataFrame) -> DataFrame:
     return placed.withColumn("record_no", F.col("line_no").bitwiseAND((1 << RECORD_BITS) - 1))
 
 
-def load_csv_files(files: DataFrame, ranks: DataFrame) -> R.ReportSet:
+def load_csv_files(files: DataFrame, ranks: DataFrame, complete: bool = True) -> R.ReportSet:
     """The five canonical reports from CSV files of any number of months.
 
     ``files`` has a row for each file: ``file_no`` (a unique number that orders
@@ -96,7 +96,8 @@ def load_csv_files(files: DataFrame, ranks: DataFrame) -> R.ReportSet:
     has no column for are 0, and every month's settlement-date columns are kept.
 
     A file without a required column raises ``MissingColumnError``, as does a
-    missing sales, forward or reverse report.  Missing return reports are empty.
+    missing sales, forward or reverse report unless ``complete`` is false.
+    Other missing reports are empty.
     """
     layouts = _layouts(files)
     loaded = {}
@@ -104,10 +105,7 @@ def load_csv_files(files: DataFrame, ranks: DataFrame) -> R.ReportSet:
         bound = S.column_places(report)
         for header, file in layouts[report].items():
             R.require_places(report, header, file)
-        if not layouts[report]:
-            if key in ("rto", "rt"):
-                loaded[key] = R.empty_report(files.sparkSession, R.RTO_SCHEMA if key == "rto" else R.RT_SCHEMA)
-                continue
+        if not layouts[report] and complete and key not in ("rto", "rt"):
             raise R.MissingColumnError(f"there are no {report} files")
         dates = S.settlement_date_columns({name for header in layouts[report] for name in header})
         bound |= {name: ((name,), None) for name in dates}

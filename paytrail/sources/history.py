@@ -34,6 +34,11 @@ RT_TABLE = "rt_data"
 LEDGER_TABLE = "output_reconciliation"
 CATALOG_TABLE = "saved_reports"
 
+# What later months need of an earlier one, for each order; kept beside the reports and not listed as one.
+SUMS_TABLE = "order_sums"
+# The ledger of all orders sold so far, as of each month's close.
+CLOSED_TABLE = "closed_ledgers"
+
 STORED_TABLES = (FORWARD_TABLE, REVERSE_TABLE, SALES_TABLE, RTO_TABLE, RT_TABLE, LEDGER_TABLE)
 
 CATALOG_SCHEMA = StructType(
@@ -86,6 +91,10 @@ def _ledger_schema() -> StructType:
 
 
 def _empty_schema(table: str) -> StructType:
+    if table == SUMS_TABLE:
+        from paytrail.plans.order_sums import ORDER_SUMS
+
+        return StructType([*StructType.fromDDL(ORDER_SUMS).fields, *_STAMP])
     base = {
         FORWARD_TABLE: _FORWARD_SCHEMA,
         REVERSE_TABLE: _REVERSE_SCHEMA,
@@ -105,6 +114,16 @@ def default_close_time(month_label: F.Column) -> F.Column:
     return F.make_timestamp(F.year(nxt), F.month(nxt), F.lit(5), F.lit(0), F.lit(0), F.lit(0), F.lit("UTC"))
 
 
+def month_start(label: str) -> dt.datetime:
+    """The first day of a month such as ``March 2026``."""
+    return dt.datetime.strptime(f"1 {label}", "%d %B %Y").replace(tzinfo=dt.timezone.utc)
+
+
+def close_time(label: str) -> dt.datetime:
+    """When a month is closed unless told otherwise: 00:00 UTC on the 5th of the next month."""
+    return (month_start(label) + dt.timedelta(days=31)).replace(day=5)
+
+
 def stamp_snapshot(df: DataFrame, month: str, saved_at: dt.datetime) -> DataFrame:
     """Add the ``month_label`` and ``saved_at`` snapshot columns."""
     return df.withColumns({"month_label": F.lit(month), "saved_at": F.lit(_aware(saved_at)).cast(TimestampType())})
@@ -193,7 +212,12 @@ class HistoryStore:
 
     def catalog(self) -> DataFrame:
         """The save catalog: one row for each save of a table that had rows."""
-        return self._entries().where("rows > 0").select(*CATALOG_SCHEMA.names)
+        return self._entries().where((F.col("rows") > 0) & (F.col("table_name") != SUMS_TABLE)).select(*CATALOG_SCHEMA.names)
+
+    def months(self, table: str) -> list[str]:
+        """The months ever saved of a table, in calendar order."""
+        found = self._entries().where(F.col("table_name") == table).select("month_label").distinct().collect()
+        return sorted((r["month_label"] for r in found), key=month_start)
 
     def replace_orders(self, rows: DataFrame, month: str, saved_at: dt.datetime) -> int:
         """Upsert ledger rows into ``month``: stored rows of those orders are replaced, others stay.
