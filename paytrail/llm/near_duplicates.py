@@ -318,8 +318,10 @@ def near_duplicates(docs: DataFrame, percent: int = 80, width: int = 5) -> DataF
     links reach and ``kept`` marks that document.  Words match with A-Z in
     either case.  A text with fewer than ``width`` words has one shingle, all of
     them; one without words has none and stands alone.  Ids are expected to be
-    unique; of rows that repeat an id each is returned.
+    unique; of rows that repeat an id each is returned.  Rows without an id are
+    returned as kept, linked with nothing and without a ``component_id``.
     """
+    unnamed = _sketches(docs.where("doc_id is null"), width).select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"), F.lit(True).alias("kept"))
     sketches = _stored(_sketches(docs.where("doc_id is not null"), width), "sketches")
     # equal sets count once from here on
     same = ["n_shingles", "set_1", "set_2"]
@@ -331,7 +333,8 @@ def near_duplicates(docs: DataFrame, percent: int = 80, width: int = 5) -> DataF
     classes = firsts.join(found, "first", "left").select(*same, F.coalesce("component_id", "first").alias("component_id"))
     out = sketches.select("doc_id", *same).join(classes, same, "left")
     component = F.coalesce("component_id", "doc_id")
-    return out.select("doc_id", "n_shingles", component.alias("component_id"), (component == F.col("doc_id")).alias("kept"))
+    out = out.select("doc_id", "n_shingles", component.alias("component_id"), (component == F.col("doc_id")).alias("kept"))
+    return out.unionByName(unnamed)
 
 
 def without_near_duplicates(docs: DataFrame, groups: DataFrame) -> DataFrame:

@@ -237,26 +237,27 @@ def shared_passages(docs: DataFrame, group: int = GROUP) -> DataFrame:
 def without_repeats(docs: DataFrame, passages: DataFrame) -> DataFrame:
     """The documents with each shared passage left only in the first document that has it.
 
-    All columns and all rows stay; only ``text`` changes, where words are cut
-    with the white space after them.
+    All columns and all rows stay, also those that repeat an id; only ``text``
+    changes, where words are cut with the white space after them.
     """
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = []
-            for block in W.blocks(batch["text"]):
-                w = W.words(block)
-                for i, spans in enumerate(W.part(batch["spans"], block).to_pylist()):
-                    edges = np.append(w.starts[w.rows[i] : w.rows[i + 1]], block.offsets[i + 1])
-                    text, at = [], int(block.offsets[i])
-                    for s in sorted(spans, key=lambda s: (s["start"], s["end"])):
-                        text.append(block.data[at : max(at, int(edges[s["start"]]))].tobytes())
-                        at = max(at, int(edges[s["end"]]))
-                    texts.append(b"".join([*text, block.data[at : block.offsets[i + 1]].tobytes()]).decode())
-            yield pa.record_batch({"doc_id": batch["doc_id"], "_cut": pa.array(texts, pa.string())})
-
-    later = passages.where("doc_id > first_doc").groupBy("doc_id").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
-    cut = W.texts_of(docs).join(later, "doc_id").mapInArrow(run, "doc_id long, _cut string")
-    joined = docs.alias("d").join(cut.alias("c"), F.col("d.doc_id") == F.col("c.doc_id"), "left")
-    columns = [F.coalesce("c._cut", "d.text").alias("text") if c == "text" else F.col(f"d.`{c}`") for c in docs.columns]
-    return joined.select(*columns)
+    @F.arrow_udf("string")
+    def cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
+        out: list[str | None] = []
+        for block in W.blocks(texts):
+            w = W.words(block)
+            for i, own in enumerate(W.part(spans, block).to_pylist()):
+                edges = np.append(w.starts[w.rows[i] : w.rows[i + 1]], block.offsets[i + 1])
+                text, at, last = [], int(block.offsets[i]), len(edges) - 1
+                for s in sorted(own or [], key=lambda s: (s["start"], s["end"])):
+                    text.append(block.data[at : max(at, int(edges[min(s["start"], last)]))].tobytes())
+                    at = max(at, int(edges[min(s["end"], last)]))
+                out.append(b"".join([*text, block.data[at : block.offsets[i + 1]].tobytes()]).decode())
+        return pa.array(out, pa.string())
+
+    later = passages.where("doc_id > first_doc").groupBy(F.col("doc_id").alias("_id")).agg(F.collect_set(F.struct("start", "end")).alias("_spans"))
+    joined = docs.join(later, docs["doc_id"] == later["_id"], "left")
+    # other texts don't leave the JVM
+    changed = cut(F.when(F.col("_spans").isNotNull(), docs["text"]), later["_spans"])
+    text = F.when(F.col("_spans").isNotNull(), changed).otherwise(docs["text"])
+    return joined.select(*[text.alias("text") if c == "text" else docs[f"`{c}`"] for c in docs.columns])

@@ -47,6 +47,8 @@ def _grams(pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
 
     A character outside ASCII has one of the signs 36-63, by its code point.
     """
+    if not pieces:
+        return np.empty(0, np.uint64), np.empty(0, np.int64)
     codes = np.frombuffer(" ".join([p.decode("utf-8", "replace") for p in pieces] + [""]).encode("utf-32-le", "surrogatepass"), np.uint32)
     signs = np.where(codes < 128, _ASCII[np.minimum(codes, 127)], 36 + codes.astype(np.uint64) % np.uint64(28))
     edges = codes == 32
@@ -98,7 +100,7 @@ class LetterModel:
             keys, n_before = np.unique(tables[0][0] & np.uint64((1 << BITS * n) - 1), return_counts=True)
             tables.insert(0, (keys, n_before.astype(np.float64)))
         self.levels: list[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]] = []
-        for keys, own in tables:
+        for keys, own in tables if len(grams) else []:  # without any text all signs are equally likely
             once = [max(float((own == k).sum()), 1e-9) for k in (1, 2, 3, 4)]
             share = once[0] / (once[0] + 2 * once[1])
             cut = np.clip([k - (k + 1) * share * once[k] / once[k - 1] for k in (1, 2, 3)], 0.05, [0.95, 1.9, 2.85])
@@ -156,16 +158,15 @@ def _measures(block: W.Texts, w: W.Spans, hashes: np.ndarray) -> list[np.ndarray
     row = np.repeat(rows, np.diff(w.rows))
     repeated = np.zeros(len(hashes), bool)
     if len(hashes) > 2:
-        inside = row[2:] == row[:-2]
+        at = np.flatnonzero(row[2:] == row[:-2])  # windows within one text
         factor = np.uint64(0x9E3779B97F4A7C15)
-        keys = W.mix(W.mix(W.mix(hashes[:-2]) + hashes[1:-1]) * factor + hashes[2:] + row[2:].astype(np.uint64) * factor)
+        keys = W.mix(W.mix(W.mix(hashes[at]) + hashes[at + 1]) * factor + hashes[at + 2] + row[at].astype(np.uint64) * factor)
         order = np.argsort(keys)
         same = keys[order][1:] == keys[order][:-1]
         twice = np.zeros(len(keys), bool)
         twice[order[1:][same]] = twice[order[:-1][same]] = True
-        twice &= inside
         for k in range(3):
-            repeated[k : k + len(twice)] |= twice
+            repeated[at[twice] + k] = True
     out.append(np.bincount(row[repeated], minlength=n))
     return out
 

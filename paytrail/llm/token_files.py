@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import re
 import zlib
 from collections.abc import Iterator
 
@@ -49,12 +50,17 @@ class ByteLevelEncoder:
     a single space or line break between visible characters and between a
     letter and a following mark.  The tokenizers library encodes each distinct
     piece once.
+
+    With ``special``, strings of special tokens inside a text get their ids, as
+    the library does unless told otherwise; else they are ordinary text.
     """
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, special: bool = False):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         library = tokenizers.Tokenizer.from_file(path)
-        library.encode_special_tokens = True  # their strings are ordinary text
+        library.encode_special_tokens = not special
+        tokens = [t.content.encode() for t in library.get_added_tokens_decoder().values()] if special else []
+        self._special = re.compile(b"|".join(map(re.escape, sorted(tokens, key=len, reverse=True)))) if tokens else None
         self.size = library.get_vocab_size()
 
         def compute(pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -79,6 +85,12 @@ class ByteLevelEncoder:
         starts |= breaks
         starts[1:] |= breaks[:-1]
         starts[1:] |= _LETTER[data[:-1]] & _MARK[data[1:]]
+        for found in self._special.finditer(data) if self._special else ():
+            a, b = found.span()
+            if np.searchsorted(offsets, a, "right") == np.searchsorted(offsets, b - 1, "right"):  # not across two texts
+                starts[a:b] = False
+                starts[a] = True
+                starts[b : b + 1] = True
         starts[offsets[:-1][np.diff(offsets) > 0]] = True
         begins = np.flatnonzero(starts)
         ends = np.append(begins[1:], len(data))[: len(begins)]
@@ -92,7 +104,7 @@ _encoders: dict[str, ByteLevelEncoder] = {}
 
 def _encoder(name: str) -> ByteLevelEncoder:
     if name not in _encoders:
-        _encoders[name] = ByteLevelEncoder(SparkFiles.get(name))
+        _encoders[name] = ByteLevelEncoder(SparkFiles.get(name), special=True)
     return _encoders[name]
 
 
@@ -117,21 +129,28 @@ def train_dictionary(docs: DataFrame, tokenizer_path: str, end_id: int, sample:
     """
     name = ship(docs.sparkSession, tokenizer_path)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, samples = _encoder(name), []
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = _encoder(name)
         for batch in batches:
             for block in W.blocks(batch["text"]):
                 ids, rows = encoder.encode(block)
                 ids = ids.astype(f"<u{_width(encoder.size, end_id)}")
-                samples += [x.tobytes() for a, b in zip(rows[:-1].tolist(), rows[1:].tolist()) for x in _spread(ids[a:b])]
+                pieces = [x.tobytes() for a, b in zip(rows[:-1].tolist(), rows[1:].tolist()) for x in _spread(ids[a:b])]
+                yield pa.record_batch({"piece": pa.array(pieces, pa.binary())})
+
+    def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        samples = [x for batch in batches for x in batch["piece"].to_pylist()]
         try:
             content = zstandard.train_dictionary(size, samples).as_bytes()
         except zstandard.ZstdError:
             content = b"".join(samples)[:size]
         yield pa.record_batch({"hash": pa.array([hashlib.sha256(content).hexdigest()]), "content": pa.array([content], pa.binary())})
 
-    some = W.texts_of(docs).orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
-    return some.coalesce(1).mapInArrow(run, "hash string, content binary")
+    # the ids are chosen before any text is fetched, and only short pieces of texts meet in one task
+    texts = W.texts_of(docs)
+    chosen = texts.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
+    pieces = texts.join(F.broadcast(chosen), "doc_id", "left_semi").mapInArrow(pick, "piece binary")
+    return pieces.repartition(1).mapInArrow(train, "hash string, content binary")
 
 
 def _dictionary(content: bytes) -> zstandard.ZstdCompressionDict | None:

@@ -113,3 +113,9 @@ def test_long_chain(spark):
 
 def test_no_documents(spark):
     assert near_duplicates(documents(spark, [])).count() == 0
+
+
+def test_rows_without_an_id_come_back(spark):
+    docs = spark.createDataFrame([(None, "one two three four five six"), (None, None), (1, "one two three four five six"), (2, "one two three four five six")], "doc_id long, text string")
+    got = sorted(((r.doc_id or 0, r.n_shingles, r.component_id, r.kept) for r in near_duplicates(docs).collect()), key=str)
+    assert got == [(0, 0, None, True), (0, 2, None, True), (1, 2, 1, True), (2, 2, 1, False)]

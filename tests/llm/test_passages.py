@@ -63,3 +63,13 @@ def test_no_documents(spark):
     none = documents(spark, [])
     assert shared_passages(none).count() == 0
     assert without_repeats(none, shared_passages(none)).count() == 0
+
+
+def test_rows_that_repeat_an_id_all_stay(spark):
+    words = [f"w{i}" for i in range(200)]
+    shared = " ".join(words[:80])
+    rows = [(1, shared + " first end"), (2, "second " + shared), (2, "second " + shared), (None, shared), (3, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    left = without_repeats(docs, shared_passages(docs))
+    assert left.columns == docs.columns
+    assert sorted(map(str, left.collect())) == sorted(map(str, spark.createDataFrame([rows[0], (2, "second "), (2, "second "), rows[3], rows[4]], docs.schema).collect()))

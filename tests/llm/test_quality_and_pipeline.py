@@ -43,6 +43,21 @@ def test_measures_and_verdicts(spark):
     assert not any(rows[i].kept for i in range(220, 225)), "random characters go"
 
 
+def test_repeats_are_counted_within_each_text(spark):
+    # the last words of one made-up text and the first of the next form a window that the next text has as well
+    texts = ["a b c", "a b x y z a b c a", "b c a b", *["p q", "r p q r"] * 40]
+    for r in judge(documents(spark, texts).coalesce(1)).collect():
+        assert r.n_repeat_words == expected(texts[r.doc_id])[-1], texts[r.doc_id]
+
+
+def test_tables_without_a_word_and_without_rows(spark):
+    docs = documents(spark, [None, "", " \n\t", "\n\n"])
+    assert {(r.n_words, r.nats, r.base_failed, r.kept) for r in judge(docs).collect()} == {(0, None, True, False)}
+    assert judge(docs.where("false")).count() == 0
+    for stage in (corpus_pipeline.keep_good_texts, corpus_pipeline.keep_one_of_each_group, corpus_pipeline.cut_shared_passages):
+        assert stage(spark, docs.where("false"), "").count() == 0
+
+
 def test_probabilities_add_up_to_one():
     words = [b"banana", b"bandana", b"cab", b"abba", b"a"]
     grams, counts = np.unique(_grams(words)[0], return_counts=True)

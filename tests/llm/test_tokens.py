@@ -18,7 +18,7 @@ MODEL, BYTE_LEVEL = "piece_bpe_32k.model", "byte_bpe_50k.json"
 
 
 def texts() -> list[str | None]:
-    parts = ["a", "the", " ", "  ", "\n", "é", "▁", "中", "ing", ".", ",", "'s", "23", "\t", "<s>", "er", "tion", "aaaa", "=", " ", "!!"]
+    parts = ["<|endoftext|>", "a", "the", " ", "  ", "\n", "é", "▁", "中", "ing", ".", ",", "'s", "23", "\t", "<s>", "er", "tion", "aaaa", "=", " ", "!!"]
     rng = random.Random(5)
     return ODD_TEXTS + ["".join(rng.choices(parts, k=rng.randint(0, 20))) for _ in range(2000)]
 
@@ -50,7 +50,6 @@ def token_folder(spark, tmp_path_factory):
 
 def test_token_files_round_trip(spark, token_folder):
     library = tokenizers.Tokenizer.from_file(tokenizer(BYTE_LEVEL))
-    library.encode_special_tokens = True
     start = 0
     rows = sorted(token_files.token_checksums(spark, token_folder).collect())
     assert [r.doc_id for r in rows] == list(range(len(texts())))
