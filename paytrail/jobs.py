@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paytrail.functions.cleaning import OUT_MONEY
-from paytrail.plans import bank, catalog, charges, geography, history, overview, packets, products, returns, sales
+from paytrail.plans import bank, catalog, charges, geography, history, overview, packets, products, returns, sales, taxes
 from paytrail.plans import ledger as L
 from paytrail.session import fresh_folder
 from paytrail.sources import csv_files, files, workbooks
@@ -309,6 +309,12 @@ def order_charges(spark: SparkSession, folder: str) -> DataFrame:
     return charges.order_charges(_reports(spark, folder).fwd, pattern="555")
 
 
+def tax_credit_statement(spark: SparkSession, folder: str) -> DataFrame:
+    """Taxes withheld and given back per month and state."""
+    r = _reports(spark, folder)
+    return taxes.tax_credit_statement(r.fwd, r.rev)
+
+
 # --- bank settlements ------------------------------------------------------
 
 

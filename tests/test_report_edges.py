@@ -7,6 +7,7 @@ from decimal import Decimal
 
 from paytrail.operators.ranking import global_rank
 from paytrail.plans import bank, catalog, overview, products, returns
+from paytrail.plans.taxes import tax_credit_statement
 from paytrail.sources.reports import load_bank_statement, load_forward_report, load_reverse_report
 from tests.helpers import raw
 from pyspark.sql import functions as F
@@ -201,3 +202,18 @@ def test_unreadable_amounts_lists_cells_as_given(spark):
     cells = raw(spark, columns, [("1", "a", " 1,200.00 ", "1e3"), ("2", "b", " ", "NaN"), ("3", "c", None, " 12.50 ")])
     got = {(r["line_no"], r["column_name"], r["cell_text"]) for r in catalog.unreadable_amounts({"pg_forward": cells}).collect()}
     assert got == {(1, "seller_product_amount", " 1,200.00 "), (2, "total_actual_settlement", "NaN")}
+
+
+def test_a_payment_reported_again_claims_no_tax_twice(spark):
+    # made-up packets: p1 is reported again a month later, and two lines have no packet id
+    columns = ["order_release_id", "packet_id", "shipping_state", "seller_product_amount", "tcs_amount", "tds_amount", "total_actual_settlement"]
+    january = raw(spark, columns, [("1", "p1", "Goa", 100, "-5", "-1", 1), ("2", None, "Goa", 50, "-2", "NA", 1), ("3", " ", None, 10, "-1", "-1", 1)])
+    february = raw(spark, columns, [("1", " p1", "Goa", 100, "-5", "-1", 1)], month="February 2026", start=9)
+    back = raw(spark, columns, [("1", "p1", "Goa", 40, "2", "1", -1)], month="February 2026")
+    found = tax_credit_statement(load_forward_report(january.union(february)), load_reverse_report(back)).collect()
+    got = {(r.report_month, r.shipping_state): tuple(map(int, tuple(r)[2:])) for r in found}
+    assert got == {
+        ("January 2026", "Goa"): (150, 0, 7, 0, 7, 1, 0, 1),
+        ("January 2026", None): (10, 0, 1, 0, 1, 1, 0, 1),
+        ("February 2026", "Goa"): (0, 40, 0, 2, -2, 0, 1, -1),
+    }
