@@ -1,137 +1,217 @@
 """Reject documents by simple text rules and by n-gram perplexity.
 
-Spark counts the letter n-grams of all words of the corpus.  A modified
-Kneser-Ney model made from the counts gives every word a probability, and so
-every document a perplexity.  For each language the usual range of perplexity
-is taken from all its documents; texts far above it (garbled, wrong language,
-tables) or far below it (a few words over and over) are rejected.
-
-Letters fold to 64 signs, so a model of any corpus has at most 64 ** 4
-n-grams and fits into every task.
+Spark counts all neighbouring word pairs of the corpus, each language for
+itself, and a modified Kneser-Ney model made from the counts gives every
+document two perplexities: that of its words in their order, and that of its
+words alone, by the number of different words each one follows.  For each
+language the usual ranges are taken from all its documents; texts outside
+(garbled or foreign words, bare lists, a few words over and over) are rejected.
+
+The pair counts grow with the corpus and never come together in one place.
+Tasks send their pairs as sorted, packed codes to the owners of the codes'
+ranges.  An owner holds its share of the model in sorted arrays, scores the
+pairs that it gets and answers with a sum for each document.  Only tables of
+fixed size go to every task: what is known of each word class, and the few
+pairs so frequent that their owners would be flooded.
 """
 
 from __future__ import annotations
 
-import uuid
+import zlib
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paytrail.llm import words as W
-from paytrail.llm.segments import SegmentTable
 from paytrail.session import fresh_folder
 
-ORDER, BITS = 4, 6
-_SIGN = np.uint64((1 << BITS) - 1)
+#: Words fall into this many classes by hash; in very large corpora rare words share one. Class 0 is the start of a text.
+BITS = 20
+#: A pair that makes up more than one in this many of all pairs is scored where it occurs.
+FREQUENT = 50_000
+#: A task packs this many pairs together; an owner gets the pairs of about this many bytes of text.
+PART, OWNED = 1 << 21, 40 << 20
+
+_CODES = np.uint64((1 << 2 * BITS) - 1)
+_SPREAD = 0x9E3779B97F4A7C15 & int(_CODES)
+_GATHER = np.uint64(pow(_SPREAD, -1, 1 << 2 * BITS))
+
+
+def _code(before: np.ndarray, word: np.ndarray) -> np.ndarray:
+    """Evenly spread codes of pairs of word classes."""
+    return (before << np.uint64(BITS) | word) * np.uint64(_SPREAD) & _CODES
+
+
+def _pair(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The two classes behind each code."""
+    pairs = (codes * _GATHER & _CODES).astype(np.int64)
+    return pairs >> BITS, pairs & (1 << BITS) - 1
+
+
+def pack(values: np.ndarray) -> bytes:
+    """Non-negative integers byte by byte, all lowest bytes first, without high bytes that none of them needs."""
+    size = max(1, (int(values.max()).bit_length() + 7) // 8) if len(values) else 1
+    return values.astype("<u8").view(np.uint8).reshape(-1, 8).T[:size].tobytes()
+
+
+def unpack(n: int, data: bytes) -> np.ndarray:
+    """The ``n`` integers behind :func:`pack`."""
+    out = np.zeros((n, 8), np.uint8)
+    planes = np.frombuffer(data, np.uint8).reshape(-1, n) if n else np.empty((0, 0), np.uint8)
+    out[:, : len(planes)] = planes.T
+    return out.view("<u8")[:, 0].astype(np.uint64)
+
+
+def _classes(hashes: np.ndarray, rows: np.ndarray, langs: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The class of each word, and of the word before it in its text; equal words of two languages differ."""
+    coded = pc.fill_null(langs, "").dictionary_encode()
+    salts = np.array([zlib.crc32(x.encode()) for x in coded.dictionary.to_pylist()], np.uint64)
+    counts = np.diff(rows)
+    own = np.repeat(salts[coded.indices.to_numpy()], counts)
+    word = np.uint64(1) + W.mix(hashes + own) % np.uint64((1 << BITS) - 1)
+    before = np.concatenate([np.zeros(1, np.uint64), word])[:-1]
+    before[rows[:-1][counts > 0]] = 0
+    return before, word
+
+
+class _Outbox:
+    """Pairs that a task has met, sent in parts; each part has one message for each owner."""
+
+    def __init__(self, owners: int, with_rows: bool):
+        self._owners, self._with_rows = owners, with_rows
+        self._codes, self._rows, self._held = [], [], 0
+
+    def add(self, codes: np.ndarray, rows: np.ndarray) -> Iterator[dict[str, list]]:
+        for at in range(0, len(codes), PART):
+            self._codes.append(codes[at : at + PART])
+            self._rows.append(rows[at : at + PART])
+            self._held += len(self._codes[-1])
+            if self._held >= PART:
+                yield self.send()
+
+    def send(self) -> dict[str, list]:
+        names = ["owner", "n", "codes", "times", "base", "rows"]
+        if not self._held:
+            return {name: [] for name in names}
+        codes, rows = np.concatenate(self._codes), np.concatenate(self._rows)
+        self._codes, self._rows, self._held = [], [], 0
+        order = np.argsort(codes, kind="stable")
+        codes, base = codes[order], int(rows.min())
+        rows = (rows - base)[order] if self._with_rows else None
+        first = np.flatnonzero(np.diff(codes, prepend=codes[0] + np.uint64(1)))
+        times, distinct = np.diff(first, append=len(codes)), codes[first]
+        owner = (distinct * np.uint64(self._owners) >> np.uint64(2 * BITS)).astype(np.int64)
+        cuts = np.flatnonzero(np.diff(owner, prepend=-1))
+        out: dict[str, list] = {name: [] for name in names}
+        for a, b in zip(cuts.tolist(), [*cuts[1:].tolist(), len(distinct)]):
+            end = int(first[b]) if b < len(first) else len(codes)
+            row = [int(owner[a]), b - a, pack(np.diff(distinct[a:b], prepend=np.uint64(0))), pack(times[a:b]), base]
+            for name, value in zip(names, [*row, None if rows is None else pack(rows[first[a] : end])]):
+                out[name].append(value)
+        return out
 
 
-def _signs() -> np.ndarray:
-    """Signs of ASCII: 0 edge of a word, 1-26 letters in either case, 27 digits, 28-35 kinds of marks."""
-    table = np.full(128, 35, np.uint64)
-    for c in range(26):
-        table[65 + c] = table[97 + c] = c + 1
-    for sign, group in enumerate(["0123456789", ".", ",", ";:", "!?", "'\"()[]{}", "-_/", "#*$%&|<>=+@\\^~`"], 27):
-        for c in group:
-            table[ord(c)] = sign
-    return table
+_MESSAGE = {"owner": pa.int32(), "n": pa.int32(), "codes": pa.binary(), "times": pa.binary(), "base": pa.int64(), "rows": pa.binary()}
+_MESSAGE_SCHEMA = "owner int, n int, codes binary, times binary, base long, rows binary"
 
 
-_ASCII = _signs()
+def _received(messages: list[dict]) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[np.ndarray]]:
+    """An owner's sorted codes, how often each occurs, the place of each sent code among them, and the times it was sent with."""
+    sent = np.concatenate([np.cumsum(unpack(m["n"], m["codes"])) for m in messages])
+    times = [unpack(m["n"], m["times"]).astype(np.int64) for m in messages]
+    codes, place = np.unique(sent, return_inverse=True)
+    return codes, np.bincount(place, np.concatenate(times), len(codes)).astype(np.int64), place, times
 
 
-def _grams(pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """Codes of all n-grams of the pieces, edges included, and how many each piece has.
+_SUMS = ["times", "once", "twice", "more", "before"]
 
-    A character outside ASCII has one of the signs 36-63, by its code point.
-    """
-    if not pieces:
-        return np.empty(0, np.uint64), np.empty(0, np.int64)
-    codes = np.frombuffer(" ".join([p.decode("utf-8", "replace") for p in pieces] + [""]).encode("utf-32-le", "surrogatepass"), np.uint32)
-    signs = np.where(codes < 128, _ASCII[np.minimum(codes, 127)], 36 + codes.astype(np.uint64) % np.uint64(28))
-    edges = codes == 32
-    signs[edges] = 0
-    ends = np.flatnonzero(edges)
-    counts = np.diff(np.concatenate([[-1], ends]))
-    depth = np.arange(len(codes)) - np.repeat(np.concatenate([[0], ends[:-1] + 1]), counts)
-    grams = signs.copy()
-    for k in range(1, ORDER):
-        before = np.zeros(len(codes), np.uint64)
-        before[k:] = signs[:-k]
-        before[depth < k] = 0
-        grams |= before << np.uint64(BITS * k)
-    return grams, counts
-
-
-def count_ngrams(docs: DataFrame) -> DataFrame:
-    """``gram`` and ``count`` over every word of every text: tasks add up their own first."""
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, sums = np.empty(0, np.uint64), np.empty(0, np.int64)
-        for batch in batches:
-            for block in W.blocks(batch["text"]):
-                w = W.words(block)
-                hashes = W.hash_spans(block.data, w.starts, w.ends)
-                distinct, first, times = np.unique(hashes, return_index=True, return_counts=True)
-                grams, counts = _grams([block.data[a:b].tobytes() for a, b in zip(w.starts[first].tolist(), w.ends[first].tolist())])
-                keys, back = np.unique(np.concatenate([keys, grams]), return_inverse=True)
-                sums = np.bincount(back, np.concatenate([sums, np.repeat(times, counts)]), len(keys)).astype(np.int64)
-        yield pa.record_batch({"gram": pa.array(keys.astype(np.int64)), "count": pa.array(sums)})
+def _tally(messages: pa.Table) -> pa.Table:
+    """What an owner's pairs add to the model: counts of counts (level 0), word classes (1) and pairs that may be frequent (2)."""
+    codes, counts, _, _ = _received(messages.to_pylist())
+    before, word = _pair(codes)
+    size = 1 << BITS
+    sums = [np.bincount(before, counts, size)]
+    sums += [np.bincount(before[chosen], minlength=size) for chosen in (counts == 1, counts == 2, counts > 2)]
+    sums.append(np.bincount(word, minlength=size))
+    seen = np.flatnonzero((sums[0] > 0) | (sums[-1] > 0))
+    often = np.flatnonzero(counts * FREQUENT >= counts.sum())
+    few = np.arange(1, 5)
+    level = np.repeat(np.arange(3), [len(few), len(seen), len(often)])
+    columns = {"level": level, "key": np.concatenate([few, seen, codes[often].astype(np.int64)])}
+    for name, values in zip(_SUMS, sums):
+        rest = [(counts == k).sum() for k in few] if name == "times" else np.zeros(len(few))
+        columns[name] = np.concatenate([rest, values[seen], counts[often] if name == "times" else np.zeros(len(often))])
+    return pa.table({name: pa.array(values.astype(np.int64)) for name, values in columns.items()})
 
-    counted = docs.select(docs["text"].cast("string")).mapInArrow(run, "gram long, count long")
-    return counted.groupBy("gram").agg(F.sum("count").alias("count"))
 
+class WordModel(NamedTuple):
+    """What every task knows of the Kneser-Ney model; the counts of other pairs stay with their owners."""
 
-class LetterModel:
-    """Modified Kneser-Ney probabilities of n-grams, held in sorted arrays.
+    discounts: np.ndarray  # taken from pairs seen 0, 1, 2 and more times
+    total: np.ndarray  # of each class: pairs that begin with it,
+    left: np.ndarray  # the share of them left to unseen pairs,
+    alone: np.ndarray  # and its probability after any word
+    frequent: np.ndarray  # sorted codes of frequent pairs
+    counts: np.ndarray
 
-    ``levels[n]`` has the sorted codes of the seen (n+1)-grams with their
-    log-probabilities, and the sorted codes of contexts with the logarithm of
-    what each leaves to the next lower order.
-    """
+    def surprise(self, codes: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """Minus log-probability of each pair's second word after its first, given how often the pair occurs elsewhere."""
+        before, word = _pair(codes)
+        known = np.maximum(counts - self.discounts[np.minimum(counts, 3)], 0) / np.maximum(self.total[before], 1)
+        return -np.log(known + self.left[before] * self.alone[word])
 
-    def __init__(self, grams: np.ndarray, counts: np.ndarray):
-        order = np.argsort(grams)
-        keys, own = grams[order].astype(np.uint64), counts[order].astype(np.float64)
-        tables = [(keys, own)]
-        for n in range(ORDER - 1, 0, -1):  # lower orders count the different signs that come before
-            keys, n_before = np.unique(tables[0][0] & np.uint64((1 << BITS * n) - 1), return_counts=True)
-            tables.insert(0, (keys, n_before.astype(np.float64)))
-        self.levels: list[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]] = []
-        for keys, own in tables if len(grams) else []:  # without any text all signs are equally likely
-            once = [max(float((own == k).sum()), 1e-9) for k in (1, 2, 3, 4)]
-            share = once[0] / (once[0] + 2 * once[1])
-            cut = np.clip([k - (k + 1) * share * once[k] / once[k - 1] for k in (1, 2, 3)], 0.05, [0.95, 1.9, 2.85])
-            less = cut[np.minimum(own, 3).astype(np.int64) - 1] if len(own) else own
-            contexts, back = np.unique(keys >> np.uint64(BITS), return_inverse=True)
-            total = np.bincount(back, own, len(contexts))
-            left = np.bincount(back, less, len(contexts)) / total
-            lower = np.exp(self.score(keys)) if self.levels else np.full(len(keys), 2.0**-BITS)
-            self.levels.append((keys, np.log((own - less) / total[back] + left[back] * lower), contexts, np.log(left)))
-
-    def score(self, grams: np.ndarray) -> np.ndarray:
-        """Log-probability of each gram's last sign after the signs before it."""
-        out = np.full(len(grams), -BITS * np.log(2))
-        for n, (keys, known, contexts, left) in enumerate(self.levels):
-            own = grams & np.uint64((1 << BITS * (n + 1)) - 1)
-            out += _look(contexts, left, own >> np.uint64(BITS), 0.0)
-            out = _look(keys, known, own, out)
-        return out
+
+def _discounts(seen: list[float]) -> np.ndarray:
+    """Modified Kneser-Ney discounts from the numbers of pairs seen once, twice, three and four times."""
+    n = [max(x, 1e-9) for x in seen]
+    share = n[0] / (n[0] + 2 * n[1])
+    return np.concatenate([[0], np.clip([k - (k + 1) * share * n[k] / n[k - 1] for k in (1, 2, 3)], 0.05, [0.95, 1.9, 2.85])])
 
 
-def _look(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, other: np.ndarray | float) -> np.ndarray:
-    if not len(keys):
-        return np.broadcast_to(other, wanted.shape)
-    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-    return np.where(keys[at] == wanted, values[at], other)
+def _texts(docs: DataFrame) -> DataFrame:
+    return docs.select(docs["doc_id"].cast("long"), docs["text"].cast("string"), docs["lang"].cast("string"))
 
 
-def fit_letter_model(docs: DataFrame) -> LetterModel:
-    """The model of all words in ``docs``."""
-    table = count_ngrams(docs).toArrow()
-    return LetterModel(table["gram"].to_numpy(), table["count"].to_numpy())
+def fit_word_model(docs: DataFrame, owners: int) -> WordModel:
+    """Count the word pairs of all ``docs``; each task adds up its own first."""
+    spark = docs.sparkSession
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        box = _Outbox(owners, with_rows=False)
+        for batch in batches:
+            for block in W.blocks(batch["text"]):
+                w = W.words(block)
+                codes = _code(*_classes(W.hash_spans(block.data, w.starts, w.ends), w.rows, W.part(batch["lang"], block)))
+                for sent in box.add(codes, np.zeros(len(codes), np.int64)):
+                    yield pa.record_batch([pa.array(sent[k], t) for k, t in _MESSAGE.items()], list(_MESSAGE))
+        yield pa.record_batch([pa.array(v, _MESSAGE[k]) for k, v in box.send().items()], list(_MESSAGE))
+
+    sent = _texts(docs).mapInArrow(run, _MESSAGE_SCHEMA).select("owner", "n", "codes", "times")
+    tallies = sent.groupBy("owner").applyInArrow(_tally, "level long, key long, " + ", ".join(f"{x} long" for x in _SUMS))
+    tallies.groupBy("level", "key").agg(*(F.sum(x).alias(x) for x in _SUMS)).write.parquet(folder := fresh_folder(spark, "word-model"))
+    stored = spark.read.schema("level long, key long, " + ", ".join(f"{x} long" for x in _SUMS)).parquet(folder)
+
+    seen = {r["key"]: r["times"] for r in stored.where("level = 0").collect()}
+    discounts = _discounts([float(seen.get(k, 0)) for k in (1, 2, 3, 4)])
+    known = stored.where("level = 1").drop("level").toArrow()  # a row for each class at most
+    table = {name: np.bincount(known["key"].to_numpy(), known[name].to_numpy(), 1 << BITS) for name in _SUMS}
+    total = table["times"]
+    less = sum(cut * table[name] for cut, name in zip(discounts[1:], _SUMS[1:4]))
+    left = np.where(total > 0, less / np.maximum(total, 1), 1.0)
+    # the lowest order gives a part of its own to all classes alike
+    before, cut = table["before"], discounts[1]
+    every = max(before.sum(), 1.0)
+    alone = np.maximum(before - cut, 0) / every
+    alone += (1 - alone.sum()) / len(alone)
+    often = stored.where(F.col("level") == 2).where(F.col("times") * FREQUENT >= float(total.sum())).orderBy("key").toArrow()
+    return WordModel(discounts, total, left, alone, often["key"].to_numpy().astype(np.uint64), often["times"].to_numpy())
 
 
 MEASURES = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long"
@@ -171,74 +251,105 @@ def _measures(block: W.Texts, w: W.Spans, hashes: np.ndarray) -> list[np.ndarray
     return out
 
 
-#: Word scores under the latest model, kept by a Python worker from task to task.
-_scores: dict[str, SegmentTable] = {}
-
-
-def measure(docs: DataFrame, model: LetterModel) -> DataFrame:
-    """``doc_id``, ``lang``, the text measures and ``nats``, the mean surprise of a letter.
+def measure(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``lang``, the text measures and the mean surprise of a word, ``nats`` in its place and ``word_nats`` alone.
 
     ``n_repeat_words`` counts the words in three-word windows that occur twice
     or more in the text; ``n_dup_lines`` the lines with a word that equal an
-    earlier line.  Null, empty and wordless texts have zeros and no ``nats``.
+    earlier line.  Each occurrence of a word pair is judged by the others, so
+    a text can't vouch for itself.  Null, empty and wordless texts have zeros
+    and neither of the two means.
     """
-    shared, key = docs.sparkSession.sparkContext.broadcast(model), uuid.uuid4().hex
-    schema = f"doc_id long, lang string, {MEASURES}, nats double"
+    spark = docs.sparkSession
+    size = docs.agg(F.sum(F.octet_length(docs["text"].cast("string")))).first()[0] or 0
+    owners = 1 + size // OWNED
+    shared = spark.sparkContext.broadcast(fit_word_model(docs, owners))
     names = [x.split()[0] for x in MEASURES.split(", ")]
+    found_types = {"row": pa.int64(), "doc_id": pa.int64(), "lang": pa.string()} | dict.fromkeys(names, pa.int64())
+    found_types |= {"word_nats": pa.float64(), "nats": pa.float64()}
+    found_schema = f"row long, doc_id long, lang string, {MEASURES}, word_nats double, nats double"
+    everything = pa.schema(list(_MESSAGE.items()) + list(found_types.items()))
+
+    def rows_of(columns: dict) -> pa.RecordBatch:
+        n = len(columns["owner"])
+        return pa.record_batch([pa.array(columns[f.name], f.type) if f.name in columns else pa.nulls(n, f.type) for f in everything], schema=everything)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def compute(pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-            grams, counts = _grams(pieces)
-            sums = np.concatenate([[0], np.cumsum(shared.value.score(grams))])
-            return np.diff(sums[np.concatenate([[0], np.cumsum(counts)])]), np.ones(len(pieces), np.int64)
-
-        if key not in _scores:
-            _scores.clear()
-            _scores[key] = SegmentTable(compute, np.float64)
-        table = _scores[key]
+        model, box = shared.value, _Outbox(owners, with_rows=True)
+        at = TaskContext.get().partitionId() << 40
         for batch in batches:
             for block in W.blocks(batch["text"]):
-                w = W.words(block)
+                w, n = W.words(block), len(block.offsets) - 1
                 hashes = W.hash_spans(block.data, w.starts, w.ends)
                 found = _measures(block, w, hashes)
-                places = table.find(hashes, lambda i: block.data[w.starts[i] : w.ends[i]].tobytes())
-                row = np.repeat(np.arange(len(w.rows) - 1), found[0])
-                total = np.bincount(row, table.values[table.offsets[places]], len(w.rows) - 1)
-                signs = found[1] + found[0]
-                nats = pa.array(-total / np.maximum(signs, 1), mask=signs == 0)
-                columns = {"doc_id": W.part(batch["doc_id"], block), "lang": W.part(batch["lang"], block)}
-                yield pa.record_batch(columns | {k: pa.array(v, pa.int64()) for k, v in zip(names, found)} | {"nats": nats})
-
-    columns = docs.select(docs["doc_id"].cast("long"), docs["text"].cast("string"), docs["lang"].cast("string"))
-    return columns.mapInArrow(run, schema)
-
-
-def judge(docs: DataFrame, spread: float = 5.0) -> DataFrame:
+                before, word = _classes(hashes, w.rows, W.part(batch["lang"], block))
+                row, codes = np.repeat(np.arange(n), found[0]), _code(before, word)
+                place = np.searchsorted(model.frequent, codes)
+                often = np.append(model.frequent, _CODES + np.uint64(1))[place] == codes
+                here = model.surprise(codes[often], model.counts[place[often]] - 1)
+                columns = {"owner": np.arange(n) % owners, "row": at + np.arange(n), "doc_id": W.part(batch["doc_id"], block), "lang": W.part(batch["lang"], block)}
+                columns |= dict(zip(names, found))
+                columns |= {"word_nats": np.bincount(row, -np.log(model.alone[word.astype(np.int64)]), n), "nats": np.bincount(row[often], here, n)}
+                yield rows_of(columns)
+                for sent in box.add(codes[~often], at + row[~often]):
+                    yield rows_of(sent)
+                at += n
+        yield rows_of(box.send())
+
+    def score(received: pa.Table) -> pa.Table:
+        texts = received.filter(pc.is_valid(received["row"])).select(list(found_types))
+        messages = received.filter(pc.is_valid(received["n"])).select(list(_MESSAGE)).to_pylist()
+        if not messages:
+            return texts
+        codes, counts, place, times = _received(messages)
+        answers, begin = [], 0
+        for m, own in zip(messages, times):
+            here = place[begin : begin + len(own)]
+            begin += len(own)
+            rows = unpack(int(own.sum()), m["rows"]).astype(np.int64)
+            sums = np.bincount(rows, np.repeat(shared.value.surprise(codes[here], counts[here] - 1), own))
+            met = np.flatnonzero(sums)
+            answers.append(pa.table({"row": pa.array(met + m["base"]), "nats": pa.array(sums[met])}))
+        return pa.concat_tables([texts, *answers], promote_options="default").select(list(found_types))
+
+    sent = _texts(docs).mapInArrow(run, f"{_MESSAGE_SCHEMA}, {found_schema}")
+    scored = sent.groupBy("owner").applyInArrow(score, found_schema).groupBy("row")
+    scored = scored.agg(*(F.max(x).alias(x) for x in ["doc_id", "lang", *names]), *(F.sum(x).alias(x) for x in ["word_nats", "nats"]))
+    means = [F.when(F.col("n_words") > 0, F.round(F.col(x) / F.col("n_words"), 6)).alias(x) for x in ("word_nats", "nats")]
+    return scored.select("doc_id", "lang", *names, *means)
+
+
+def judge(docs: DataFrame, spread: float = 2.5) -> DataFrame:
     """The measures of every document with ``base_failed`` and ``kept``.
 
     ``base_failed``: fewer than 50 words, or more than half of the words in
-    repeated windows.  The others are kept if their ``nats`` lie within
-    ``spread`` interquartile ranges of their language's quartiles, which are
-    taken over all of its documents that pass the base rules.  The mean of a
-    short text varies more, so its range is wider.  Documents without a
-    language are one group.
+    repeated windows.  The others are kept if their ``word_nats`` lie within
+    ``spread`` interquartile ranges of their language's quartiles, and their
+    ``nats`` not further above theirs.  Quartiles are taken over all documents
+    of the language that pass the base rules.  ``nats`` have no lower limit, as
+    copies of a good text lower them.  The mean of a short text varies more, so
+    its range is wider.  Documents without a language are one group.
     """
     spark = docs.sparkSession
-    measured = measure(docs, fit_letter_model(docs))
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
-    measured.withColumn("base_failed", failed).write.parquet(folder := fresh_folder(spark, "measures"))
+    measure(docs).withColumn("base_failed", failed).write.parquet(folder := fresh_folder(spark, "measures"))
     measured = spark.read.parquet(folder).withColumn("group", F.coalesce("lang", F.lit("")))
-    low, high = F.percentile_approx("nats", 0.25, 10000), F.percentile_approx("nats", 0.75, 10000)
-    bands = measured.where("not base_failed").groupBy("group").agg(low.alias("q1"), high.alias("q3"))
-    # texts of one language differ by a few hundredths; a narrower range would only measure chance
-    room = spread * F.greatest(F.col("q3") - F.col("q1"), F.lit(0.01))
+    quartiles = [F.percentile_approx(x, q, 10000).alias(f"{x}_{name}") for x in ("word_nats", "nats") for name, q in (("low", 0.25), ("high", 0.75))]
+    bands = measured.where("not base_failed").groupBy("group").agg(*quartiles)
     # most documents may share one language, so each language's band is repeated for every part of its documents
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    bands = bands.select("group", "q1", "q3", room.alias("room"), F.explode(F.sequence(F.lit(0), F.lit(parts - 1))).alias("part"))
+    bands = bands.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
     out = measured.withColumn("part", F.pmod(F.hash("doc_id"), F.lit(parts))).join(bands, ["group", "part"], "left")
-    out = out.withColumn("room", F.col("room") * F.sqrt(1 + 100 / F.greatest(F.col("n_words"), F.lit(1))))
-    usual = F.col("nats").between(F.col("q1") - F.col("room"), F.col("q3") + F.col("room"))
-    return out.withColumn("kept", ~F.col("base_failed") & F.coalesce(usual, F.lit(False))).drop("group", "part", "lang", "q1", "q3", "room")
+    wider = spread * F.sqrt(1 + 50 / F.greatest(F.col("n_words"), F.lit(1)))
+
+    def room(x: str) -> Column:
+        # texts of one language differ by some hundredths; a narrower range would only measure chance
+        return wider * F.greatest(F.col(f"{x}_high") - F.col(f"{x}_low"), F.lit(0.05))
+
+    usual = F.col("word_nats").between(F.col("word_nats_low") - room("word_nats"), F.col("word_nats_high") + room("word_nats"))
+    usual &= F.col("nats") <= F.col("nats_high") + room("nats")
+    kept = ~F.col("base_failed") & F.coalesce(usual, F.lit(False))
+    return out.select("doc_id", *(x.split()[0] for x in MEASURES.split(", ")), "word_nats", "nats", "base_failed", kept.alias("kept"))
 
 
 def rejected(docs: DataFrame) -> DataFrame:

@@ -59,7 +59,7 @@ def byte_shards(spark: SparkSession, folder: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Text measures, the base rules and the perplexity verdict of every document."""
     return quality.judge(documents(spark, folder)).select(
-        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "nats"
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "nats", "word_nats"
     )
 
 

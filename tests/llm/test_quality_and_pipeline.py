@@ -1,15 +1,19 @@
-"""Text measures against plain Python, the letter model's sums, and the stages together."""
+"""Text measures and the word model against plain Python, and the stages together."""
 
 from __future__ import annotations
 
+import math
 import random
 import re
 from collections import Counter
 
 import numpy as np
+import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
-from paytrail.llm.quality import _SIGN, LetterModel, _grams, judge
+from paytrail.llm import quality
+from paytrail.llm.quality import BITS, _discounts, judge, measure, pack, unpack
 from tests.llm.support import ODD_TEXTS, documents
 
 
@@ -58,13 +62,71 @@ def test_tables_without_a_word_and_without_rows(spark):
         assert stage(spark, docs.where("false"), "").count() == 0
 
 
-def test_probabilities_add_up_to_one():
-    words = [b"banana", b"bandana", b"cab", b"abba", b"a"]
-    grams, counts = np.unique(_grams(words)[0], return_counts=True)
-    model = LetterModel(grams, counts)
-    for context in (0, 2, 2 << 6 | 1, 1 << 12 | 14 << 6 | 1, 33 << 12):
-        every = np.uint64(context << 6) | np.arange(int(_SIGN) + 1, dtype=np.uint64)
-        assert abs(np.exp(model.score(every)).sum() - 1) < 1e-9
+def plain_surprises(texts: list[str | None]) -> list[tuple[float, float] | None]:
+    """Mean surprise of each text's words in their order and alone, from dictionaries of whole words."""
+    pairs = [list(zip(["", *words], words)) for words in (re.findall(r"[^\x20\x09-\x0D]+", t or "") for t in texts)]
+    counts = Counter(p for own in pairs for p in own)
+    n = [sum(c == k for c in counts.values()) for k in (1, 2, 3, 4)]
+    cut = _discounts([float(x) for x in n])
+    total, left, before = Counter(), Counter(), Counter()
+    for (a, b), c in counts.items():
+        total[a] += c
+        left[a] += cut[min(c, 3)]
+        before[b] += 1
+    known = {b: (c - cut[1]) / sum(before.values()) for b, c in before.items()}
+    rest = (1 - sum(known.values())) / (1 << BITS)
+
+    def surprise(a: str, b: str) -> float:
+        others = counts[a, b] - 1
+        share = left[a] / total[a] if total[a] else 1
+        return -math.log(max(others - cut[min(others, 3)], 0) / max(total[a], 1) + share * (known[b] + rest))
+
+    return [(sum(surprise(*p) for p in own) / len(own), -sum(math.log(known[b] + rest) for _, b in own) / len(own)) if own else None for own in pairs]
+
+
+@pytest.mark.parametrize(("frequent", "owned"), [(50_000, 40 << 20), (60, 3_000)])
+def test_surprises_equal_a_plain_model(spark, monkeypatch, frequent, owned):
+    monkeypatch.setattr(quality, "FREQUENT", frequent)
+    monkeypatch.setattr(quality, "OWNED", owned)
+    rng = random.Random(3)
+    words = [f"w{i}" for i in range(80)]
+    texts = [" ".join(rng.choices(words, [1 / (i + 1) for i in range(80)], k=rng.randint(1, 90))) for _ in range(150)]
+    texts += ["one pair " * 400, "once", None, "", " \n"]
+    got = {r.doc_id: r for r in measure(documents(spark, texts).repartition(3)).collect()}
+    for i, expect in enumerate(plain_surprises(texts)):
+        assert (got[i].nats, got[i].word_nats) == (pytest.approx(expect, abs=2e-6) if expect else (None, None)), texts[i]
+
+
+def test_order_and_case_of_words_count(spark):
+    rng = random.Random(4)
+    after = {f"w{i}": [f"w{rng.randrange(300)}" for _ in range(4)] for i in range(300)}
+    texts = []
+    for _ in range(300):
+        words = [rng.choice(list(after))]
+        while len(words) < 120:
+            words.append(rng.choice(after[words[-1]]))
+        texts.append(" ".join(words))
+    shuffled = texts[0].split()
+    rng.shuffle(shuffled)
+    rows = {r.doc_id: r for r in judge(documents(spark, [*texts, " ".join(shuffled), texts[1].upper()])).collect()}
+    usual = max(rows[i].nats for i in range(300))
+    assert rows[300].nats > usual + 1 and rows[301].nats > usual + 1
+    assert not rows[300].kept and not rows[301].kept and all(rows[i].kept for i in range(300))
+
+
+def test_languages_repeated_ids_and_other_columns(spark):
+    text = " ".join(f"w{i * i % 97}" for i in range(80))
+    # made-up rows; the extra columns have names that the operator uses itself
+    rows = [(1, text, "en", 5), (1, text, None, 6), (None, text, "de", 7), (None, None, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, nats int").withColumns({"row": F.lit("x"), "owner": F.lit("y")})
+    found = judge(docs).collect()
+    assert sorted((r.doc_id or 0, r.n_words) for r in found) == [(0, 0), (0, 80), (1, 80), (1, 80)]
+
+
+def test_packed_numbers_read_back():
+    for values in ([], [0], [0, 255, 256], [1 << 39, 3, (1 << 40) - 1]):
+        numbers = np.array(values, np.uint64)
+        assert unpack(len(values), pack(numbers)).tolist() == values
 
 
 def test_stages(spark, tmp_path):
