@@ -33,8 +33,8 @@ from paytrail.session import fresh_folder
 
 #: Words fall into this many classes by hash; in very large corpora rare words share one. Class 0 is the start of a text.
 BITS = 20
-#: A pair that makes up more than one in this many of all pairs is scored where it occurs.
-FREQUENT = 50_000
+#: A pair that occurs once or more in this many bytes of text is scored where it occurs; there are half as many at most.
+FREQUENT = 1 << 20
 #: A task packs this many pairs together; an owner gets the pairs of about this many bytes of text.
 PART, OWNED = 1 << 21, 40 << 20
 
@@ -121,34 +121,60 @@ _MESSAGE = {"owner": pa.int32(), "n": pa.int32(), "codes": pa.binary(), "times":
 _MESSAGE_SCHEMA = "owner int, n int, codes binary, times binary, base long, rows binary"
 
 
-def _received(messages: list[dict]) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[np.ndarray]]:
-    """An owner's sorted codes, how often each occurs, the place of each sent code among them, and the times it was sent with."""
-    sent = np.concatenate([np.cumsum(unpack(m["n"], m["codes"])) for m in messages])
-    times = [unpack(m["n"], m["times"]).astype(np.int64) for m in messages]
-    codes, place = np.unique(sent, return_inverse=True)
-    return codes, np.bincount(place, np.concatenate(times), len(codes)).astype(np.int64), place, times
+def _sent(message: dict) -> tuple[np.ndarray, np.ndarray]:
+    return np.cumsum(unpack(message["n"], message["codes"])), unpack(message["n"], message["times"]).astype(np.int64)
 
 
-_SUMS = ["times", "once", "twice", "more", "before"]
+def _received(messages: list[dict]) -> tuple[np.ndarray, np.ndarray]:
+    """An owner's sorted codes and how often each occurs."""
+    codes = np.concatenate([_sent(m)[0] for m in messages])
+    codes.sort()
+    codes = codes[np.diff(codes, prepend=codes[0] + np.uint64(1)) != 0]
+    counts = np.zeros(len(codes), np.int64)
+    for m in messages:
+        own, times = _sent(m)
+        counts[np.searchsorted(codes, own)] += times  # a message has each code once
+    return codes, counts
 
 
-def _tally(messages: pa.Table) -> pa.Table:
-    """What an owner's pairs add to the model: counts of counts (level 0), word classes (1) and pairs that may be frequent (2)."""
-    codes, counts, _, _ = _received(messages.to_pylist())
+#: Sums over the pairs of a word class travel packed, for this many classes together.
+_GROUP = 1 << 12
+_TALLY = "level int, key long, part int, count long, sums binary"
+
+
+def _tally(messages: pa.Table, least: float) -> pa.Table:
+    """What an owner's pairs add to the model: counts of counts (level 0), sums of word classes (1) and frequent pairs (2).
+
+    The sums of a class are the pairs that begin with it, how many different
+    ones occur once, twice and more, and how many different pairs end with it.
+    """
+    owner = messages["owner"][0].as_py()
+    codes, counts = _received(messages.select(["n", "codes", "times"]).to_pylist())
     before, word = _pair(codes)
     size = 1 << BITS
-    sums = [np.bincount(before, counts, size)]
-    sums += [np.bincount(before[chosen], minlength=size) for chosen in (counts == 1, counts == 2, counts > 2)]
-    sums.append(np.bincount(word, minlength=size))
-    seen = np.flatnonzero((sums[0] > 0) | (sums[-1] > 0))
-    often = np.flatnonzero(counts * FREQUENT >= counts.sum())
-    few = np.arange(1, 5)
-    level = np.repeat(np.arange(3), [len(few), len(seen), len(often)])
-    columns = {"level": level, "key": np.concatenate([few, seen, codes[often].astype(np.int64)])}
-    for name, values in zip(_SUMS, sums):
-        rest = [(counts == k).sum() for k in few] if name == "times" else np.zeros(len(few))
-        columns[name] = np.concatenate([rest, values[seen], counts[often] if name == "times" else np.zeros(len(often))])
-    return pa.table({name: pa.array(values.astype(np.int64)) for name, values in columns.items()})
+    sums = np.stack(
+        [np.bincount(before, counts, size).astype(np.int64)]
+        + [np.bincount(before[chosen], minlength=size) for chosen in (counts == 1, counts == 2, counts > 2)]
+        + [np.bincount(word, minlength=size)]
+    )
+    rows = [(0, k, 0, int((counts == k).sum()), None) for k in (1, 2, 3, 4)]
+    rows += [(1, k, owner, 0, pack(sums[:, k * _GROUP : (k + 1) * _GROUP].ravel())) for k in range(size // _GROUP)]
+    often = np.flatnonzero(counts >= least)
+    rows += [(2, code, 0, count, None) for code, count in zip(codes[often].tolist(), counts[often].tolist())]
+    return _tally_table(rows)
+
+
+def _tally_table(rows: list[tuple]) -> pa.Table:
+    types = {"level": pa.int32(), "key": pa.int64(), "part": pa.int32(), "count": pa.int64(), "sums": pa.binary()}
+    return pa.table({name: pa.array(column, t) for (name, t), column in zip(types.items(), zip(*rows))})
+
+
+def _add(tallies: pa.Table) -> pa.Table:
+    """One row for the sums of the same classes."""
+    total = np.zeros(5 * _GROUP, np.uint64)
+    for sums in tallies["sums"]:
+        total += unpack(len(total), sums.as_py())
+    return _tally_table([(1, tallies["key"][0].as_py(), tallies["part"][0].as_py(), 0, pack(total))])
 
 
 class WordModel(NamedTuple):
@@ -179,9 +205,9 @@ def _texts(docs: DataFrame) -> DataFrame:
     return docs.select(docs["doc_id"].cast("long"), docs["text"].cast("string"), docs["lang"].cast("string"))
 
 
-def fit_word_model(docs: DataFrame, owners: int) -> WordModel:
-    """Count the word pairs of all ``docs``; each task adds up its own first."""
-    spark = docs.sparkSession
+def fit_word_model(docs: DataFrame, owners: int, size: int) -> WordModel:
+    """Count the word pairs of all ``docs``, which have ``size`` bytes of text; each task adds up its own first."""
+    spark, least = docs.sparkSession, size / FREQUENT
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         box = _Outbox(owners, with_rows=False)
@@ -194,24 +220,25 @@ def fit_word_model(docs: DataFrame, owners: int) -> WordModel:
         yield pa.record_batch([pa.array(v, _MESSAGE[k]) for k, v in box.send().items()], list(_MESSAGE))
 
     sent = _texts(docs).mapInArrow(run, _MESSAGE_SCHEMA).select("owner", "n", "codes", "times")
-    tallies = sent.groupBy("owner").applyInArrow(_tally, "level long, key long, " + ", ".join(f"{x} long" for x in _SUMS))
-    tallies.groupBy("level", "key").agg(*(F.sum(x).alias(x) for x in _SUMS)).write.parquet(folder := fresh_folder(spark, "word-model"))
-    stored = spark.read.schema("level long, key long, " + ", ".join(f"{x} long" for x in _SUMS)).parquet(folder)
+    tallies = sent.groupBy("owner").applyInArrow(lambda messages: _tally(messages, least), _TALLY)
+    tallies.write.parquet(folder := fresh_folder(spark, "word-model"))
+    stored = spark.read.schema(_TALLY).parquet(folder)
 
-    seen = {r["key"]: r["times"] for r in stored.where("level = 0").collect()}
+    seen = {r["key"]: r["n"] for r in stored.where("level = 0").groupBy("key").agg(F.sum("count").alias("n")).collect()}
     discounts = _discounts([float(seen.get(k, 0)) for k in (1, 2, 3, 4)])
-    known = stored.where("level = 1").drop("level").toArrow()  # a row for each class at most
-    table = {name: np.bincount(known["key"].to_numpy(), known[name].to_numpy(), 1 << BITS) for name in _SUMS}
-    total = table["times"]
-    less = sum(cut * table[name] for cut, name in zip(discounts[1:], _SUMS[1:4]))
-    left = np.where(total > 0, less / np.maximum(total, 1), 1.0)
+    # sums of many owners are added in two steps, so no task gets those of all
+    classes = stored.where("level = 1").withColumn("part", (F.col("part") / 256).cast("int"))
+    classes = classes.groupBy("key", "part").applyInArrow(_add, _TALLY).groupBy("key").applyInArrow(_add, _TALLY)
+    table = np.zeros((5, 1 << BITS), np.int64)
+    for r in classes.select("key", "sums").collect():  # a fixed number of rows
+        table[:, r["key"] * _GROUP : (r["key"] + 1) * _GROUP] = unpack(5 * _GROUP, bytes(r["sums"])).reshape(5, -1)
+    total, before = table[0], table[4]
+    left = np.where(total > 0, discounts[1:] @ table[1:4] / np.maximum(total, 1), 1.0)
     # the lowest order gives a part of its own to all classes alike
-    before, cut = table["before"], discounts[1]
-    every = max(before.sum(), 1.0)
-    alone = np.maximum(before - cut, 0) / every
+    alone = np.maximum(before - discounts[1], 0) / max(before.sum(), 1)
     alone += (1 - alone.sum()) / len(alone)
-    often = stored.where(F.col("level") == 2).where(F.col("times") * FREQUENT >= float(total.sum())).orderBy("key").toArrow()
-    return WordModel(discounts, total, left, alone, often["key"].to_numpy().astype(np.uint64), often["times"].to_numpy())
+    often = stored.where("level = 2").select("key", "count").toArrow().sort_by("key")
+    return WordModel(discounts, total, left, alone, often["key"].to_numpy().astype(np.uint64), often["count"].to_numpy())
 
 
 MEASURES = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long"
@@ -263,7 +290,7 @@ def measure(docs: DataFrame) -> DataFrame:
     spark = docs.sparkSession
     size = docs.agg(F.sum(F.octet_length(docs["text"].cast("string")))).first()[0] or 0
     owners = 1 + size // OWNED
-    shared = spark.sparkContext.broadcast(fit_word_model(docs, owners))
+    shared = spark.sparkContext.broadcast(fit_word_model(docs, owners, size))
     names = [x.split()[0] for x in MEASURES.split(", ")]
     found_types = {"row": pa.int64(), "doc_id": pa.int64(), "lang": pa.string()} | dict.fromkeys(names, pa.int64())
     found_types |= {"word_nats": pa.float64(), "nats": pa.float64()}
@@ -301,13 +328,12 @@ def measure(docs: DataFrame) -> DataFrame:
         messages = received.filter(pc.is_valid(received["n"])).select(list(_MESSAGE)).to_pylist()
         if not messages:
             return texts
-        codes, counts, place, times = _received(messages)
-        answers, begin = [], 0
-        for m, own in zip(messages, times):
-            here = place[begin : begin + len(own)]
-            begin += len(own)
-            rows = unpack(int(own.sum()), m["rows"]).astype(np.int64)
-            sums = np.bincount(rows, np.repeat(shared.value.surprise(codes[here], counts[here] - 1), own))
+        codes, counts = _received(messages)
+        answers = []
+        for m in messages:
+            own, times = _sent(m)
+            nats = shared.value.surprise(own, counts[np.searchsorted(codes, own)] - 1)
+            sums = np.bincount(unpack(int(times.sum()), m["rows"]).astype(np.int64), np.repeat(nats, times))
             met = np.flatnonzero(sums)
             answers.append(pa.table({"row": pa.array(met + m["base"]), "nats": pa.array(sums[met])}))
         return pa.concat_tables([texts, *answers], promote_options="default").select(list(found_types))

@@ -84,7 +84,7 @@ def plain_surprises(texts: list[str | None]) -> list[tuple[float, float] | None]
     return [(sum(surprise(*p) for p in own) / len(own), -sum(math.log(known[b] + rest) for _, b in own) / len(own)) if own else None for own in pairs]
 
 
-@pytest.mark.parametrize(("frequent", "owned"), [(50_000, 40 << 20), (60, 3_000)])
+@pytest.mark.parametrize(("frequent", "owned"), [(1 << 20, 40 << 20), (300, 3_000)])
 def test_surprises_equal_a_plain_model(spark, monkeypatch, frequent, owned):
     monkeypatch.setattr(quality, "FREQUENT", frequent)
     monkeypatch.setattr(quality, "OWNED", owned)
