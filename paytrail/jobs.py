@@ -8,11 +8,13 @@ returns a lazy DataFrame; nothing runs until the caller acts on it.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paytrail.functions.cleaning import OUT_MONEY
-from paytrail.plans import bank, catalog, charges, geography, history, overview, packets, products, returns, sales, taxes
+from paytrail.plans import bank, catalog, charges, claims, forecast, geography, history, overview, packets, products, returns, sales, taxes
 from paytrail.plans import ledger as L
 from paytrail.session import fresh_folder
 from paytrail.sources import csv_files, files, workbooks
@@ -353,6 +355,28 @@ def uncredited_orders(spark: SparkSession, folder: str) -> DataFrame:
     return bank.uncredited_orders(utr_ledger(spark, folder), load_bank_statement(read_raw_report(spark, folder, "bank_statement")))
 
 
+def claims_file(spark: SparkSession, folder: str) -> DataFrame:
+    """All money to claim from the marketplace, exported as a headed CSV file and read back from it."""
+    r = _reports(spark, folder)
+    ledger = L.order_settlement(r.sales, r.fwd, r.rev, r.rto, r.rt)
+    missing = bank.uncredited_orders(bank.utr_ledger(r.fwd), load_bank_statement(read_raw_report(spark, folder, "bank_statement")))
+    path = f"{fresh_folder(spark, 'claims')}/claims"
+    return export_proved(claims.claims(ledger, missing, r.sales, r.fwd, r.rev, r.rto, r.rt), path)
+
+
+def ledger_tie_out(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every report line went; raises ``TieOutError`` if the ledger's totals aren't made of its lines."""
+    r = load_report_set(spark, folder)
+    lines = {name: getattr(r, key) for key, name in REPORT_FILES.items()}
+    return claims.check_tie_out(claims.ledger_tie_out(lines), L.order_settlement(r.sales, r.fwd, r.rev, r.rto, r.rt))
+
+
+def payout_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Payouts expected after March 2026 beside what was paid."""
+    r = _reports(spark, folder)
+    return forecast.payout_forecast(r.sales, r.fwd, dt.date(2026, 3, 31))
+
+
 # --- products --------------------------------------------------------------
 
 
@@ -506,6 +530,14 @@ def export_checked(report: DataFrame, path: str) -> tuple[DataFrame, int, int]:
     return back, *files.compare_rows(rows, back).first()
 
 
+def export_proved(report: DataFrame, path: str) -> DataFrame:
+    """Write a report as headed CSV and return its rows as read back; raises ``ExportError`` if they differ."""
+    back, missing, extra = export_checked(report, path)
+    if missing or extra:
+        raise ExportError(f"{path} lacks {missing} rows and has {extra} others")
+    return back
+
+
 def export_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Export the full reports as CSV and prove that each file reads back as its report.
 
