@@ -24,6 +24,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -55,15 +56,15 @@ def _pair(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def pack(values: np.ndarray) -> bytes:
-    """Non-negative integers byte by byte, all lowest bytes first, without high bytes that none of them needs."""
+    """Non-negative integers byte by byte, all lowest bytes first, compressed; most high bytes are alike."""
     size = max(1, (int(values.max()).bit_length() + 7) // 8) if len(values) else 1
-    return values.astype("<u8").view(np.uint8).reshape(-1, 8).T[:size].tobytes()
+    return zstandard.ZstdCompressor(level=1).compress(values.astype("<u8").view(np.uint8).reshape(-1, 8).T[:size].tobytes())
 
 
 def unpack(n: int, data: bytes) -> np.ndarray:
     """The ``n`` integers behind :func:`pack`."""
     out = np.zeros((n, 8), np.uint8)
-    planes = np.frombuffer(data, np.uint8).reshape(-1, n) if n else np.empty((0, 0), np.uint8)
+    planes = np.frombuffer(zstandard.ZstdDecompressor().decompress(data), np.uint8).reshape(-1, n) if n else np.empty((0, 0), np.uint8)
     out[:, : len(planes)] = planes.T
     return out.view("<u8")[:, 0].astype(np.uint64)
 
