@@ -10,7 +10,7 @@ language the usual ranges are taken from all its documents; texts outside
 The pair counts grow with the corpus and never come together in one place.
 Tasks send their pairs as sorted, packed codes to the owners of the codes'
 ranges.  An owner holds its share of the model in sorted arrays, scores the
-pairs that it gets and answers with a sum for each document.  Only tables of
+pairs that it gets and answers with the sums of many documents at once.  Only tables of
 fixed size go to every task: what is known of each word class, and the few
 pairs so frequent that their owners would be flooded.
 """
@@ -38,6 +38,8 @@ BITS = 20
 FREQUENT = 1 << 20
 #: A task packs this many pairs together; an owner gets the pairs of about this many bytes of text.
 PART, OWNED = 1 << 21, 40 << 20
+#: Owners answer for stretches of 2 to the power of this many texts at a time.
+STRETCH = 10
 
 _CODES = np.uint64((1 << 2 * BITS) - 1)
 _SPREAD = 0x9E3779B97F4A7C15 & int(_CODES)
@@ -326,22 +328,40 @@ def measure(docs: DataFrame) -> DataFrame:
 
     def score(received: pa.Table) -> pa.Table:
         texts = received.filter(pc.is_valid(received["row"])).select(list(found_types))
+        for name in ("places", "sums"):
+            texts = texts.append_column(name, pa.nulls(len(texts), pa.binary()))
         messages = received.filter(pc.is_valid(received["n"])).select(list(_MESSAGE)).to_pylist()
         if not messages:
             return texts
         codes, counts = _received(messages)
-        answers = []
+        answers = {"row": [], "places": [], "sums": []}
         for m in messages:
             own, times = _sent(m)
             nats = shared.value.surprise(own, counts[np.searchsorted(codes, own)] - 1)
             sums = np.bincount(unpack(int(times.sum()), m["rows"]).astype(np.int64), np.repeat(nats, times))
             met = np.flatnonzero(sums)
-            answers.append(pa.table({"row": pa.array(met + m["base"]), "nats": pa.array(sums[met])}))
-        return pa.concat_tables([texts, *answers], promote_options="default").select(list(found_types))
+            rows = met + m["base"]
+            cuts = np.flatnonzero(np.diff(rows >> STRETCH, prepend=-1)).tolist()
+            for a, b in zip(cuts, [*cuts[1:], len(rows)]):
+                answers["row"].append(int(rows[a]))
+                answers["places"].append(pack(rows[a:b] - rows[a]))
+                answers["sums"].append(sums[met[a:b]].tobytes())
+        types = {"row": pa.int64(), "places": pa.binary(), "sums": pa.binary()}
+        answered = pa.table({name: pa.array(column, types[name]) for name, column in answers.items()})
+        return pa.concat_tables([texts, answered], promote_options="default")
+
+    def add_answers(received: pa.Table) -> pa.Table:
+        """The texts of a stretch, with what all owners answered for them."""
+        texts = received.filter(pc.is_null(received["sums"])).sort_by("row")
+        rows, nats = texts["row"].to_numpy(), texts["nats"].to_numpy().copy()
+        for answer in received.filter(pc.is_valid(received["sums"])).select(["row", "places", "sums"]).to_pylist():
+            sums = np.frombuffer(answer["sums"])
+            nats[np.searchsorted(rows, answer["row"] + unpack(len(sums), answer["places"]).astype(np.int64))] += sums
+        return texts.select([x for x in found_types if x != "nats"]).append_column("nats", pa.array(nats))
 
     sent = _texts(docs).mapInArrow(run, f"{_MESSAGE_SCHEMA}, {found_schema}")
-    scored = sent.groupBy("owner").applyInArrow(score, found_schema).groupBy("row")
-    scored = scored.agg(*(F.max(x).alias(x) for x in ["doc_id", "lang", *names]), *(F.sum(x).alias(x) for x in ["word_nats", "nats"]))
+    scored = sent.groupBy("owner").applyInArrow(score, f"{found_schema}, places binary, sums binary")
+    scored = scored.withColumn("stretch", F.shiftright("row", STRETCH)).groupBy("stretch").applyInArrow(add_answers, found_schema)
     means = [F.when(F.col("n_words") > 0, F.round(F.col(x) / F.col("n_words"), 6)).alias(x) for x in ("word_nats", "nats")]
     return scored.select("doc_id", "lang", *names, *means)
 
