@@ -253,7 +253,8 @@ def store_links(docs: DataFrame, folder: str, a_path: str, b_path: str) -> None:
         if held:
             yield _packed(number, held)
 
-    W.texts_of(docs).mapInArrow(run, _STORE).write.parquet(folder)
+    # Parquet writers and readers hold many rows at once, which are large here, so each has a file of its own
+    W.texts_of(docs).mapInArrow(run, _STORE).write.option("maxRecordsPerFile", 1).parquet(folder)
 
 
 def token_links(spark: SparkSession, folder: str) -> DataFrame:

@@ -82,3 +82,10 @@ def test_repeated_rows_null_ids_and_empty_tables(spark):
     assert sorted(r.doc_id or 0 for r in got) == [0, 4, 4]
     assert {r.count_sum for r in got} == {3 * got[0].n_links}
     assert alignment.alignment_digests(docs.where("false"), tokenizer(A), tokenizer(B)).count() == 0
+
+
+def test_each_stored_row_has_its_own_file(spark, scratch):
+    docs = documents(spark, ["alpha beta " * 770_000, "gamma"]).coalesce(1)
+    alignment.store_links(docs, f"{scratch}/links", tokenizer(A), tokenizer(B))
+    stored = spark.read.parquet(f"{scratch}/links").groupBy("_metadata.file_path").count().collect()
+    assert [r["count"] for r in stored] == [1, 1]
