@@ -89,12 +89,8 @@ def _needed(wordings: list[list[str]], share: float) -> list[str]:
 _LINE = 1 << 32
 
 
-def _runs(vocabulary: Column, share: float, most: int) -> Column:
-    """Runs of two or more sentences, or of one in a longer line, with enough of the vocabulary to be a notice.
-
-    Each shared word pair begins with a word of the vocabulary, so a run of
-    ``n`` pairs needs ``share * n`` of these.
-    """
+def _stretches(vocabulary: Column, most: int) -> Column:
+    """The sentences of a text, in stretches that begin every ``most`` sentences and are twice as long."""
 
     def sentences(line: Column, i: Column) -> Column:
         pieces = F.split(line, r"(?<=[.!?;:])(?=\s)")
@@ -103,28 +99,40 @@ def _runs(vocabulary: Column, share: float, most: int) -> Column:
     def counted(u: Column) -> Column:
         return F.struct(u["at"], u["piece"], u["words"], F.size(u["words"]).alias("n"), F.size(F.filter(u["words"], lambda w: F.array_contains(vocabulary, w))).alias("k"))
 
-    def ends(units: Column, i: Column) -> Column:
-        """How many sentences the runs that begin at the ``i``-th have."""
-        start = F.struct(F.lit(0).alias("n"), F.lit(0).alias("k"), F.lit(0).alias("long"), F.array().cast("array<int>").alias("found"))
+    units = F.filter(F.transform(F.flatten(F.transform(F.split("text", "\n"), sentences)), counted), lambda u: u["n"] > 0)
+    # the outer transform gives the array a name, so that it is worked out once
+    cut = F.transform(F.array(units), lambda us: F.when(F.size(us) > 0, F.transform(F.sequence(F.lit(1), F.size(us), F.lit(most)), lambda i: F.slice(us, i, 2 * most))).otherwise(F.array()))
+    return F.flatten(cut)
 
-        def step(x: Column, u: Column) -> Column:
-            n, k, long = x["n"] + u["n"], x["k"] + u["k"], x["long"] + 1
-            fits = (u["k"] > 0) & (n > 1) & (n - 1 <= most) & (k >= share * (n - 1) - 1e-9)
-            return F.struct(n.alias("n"), k.alias("k"), long.alias("long"), F.when(fits, F.concat(x["found"], F.array(long))).otherwise(x["found"]).alias("found"))
 
+def _starts(units: Column, share: float, most: int) -> Column:
+    """Where runs begin in the first half of a stretch: the ``units`` from there on, and how many of them each run has.
+
+    Runs have two or more sentences, or one in a longer line, and enough of the
+    vocabulary to be a notice.  Each shared word pair begins with a word of the
+    vocabulary, so a run of ``n`` pairs needs ``share * n`` of these.
+    """
+    start = F.struct(F.lit(0).alias("n"), F.lit(0).alias("k"), F.lit(0).alias("long"), F.array().cast("array<int>").alias("found"))
+
+    def step(x: Column, u: Column) -> Column:
+        n, k, long = x["n"] + u["n"], x["k"] + u["k"], x["long"] + 1
+        fits = (u["k"] > 0) & (n > 1) & (n - 1 <= most) & (k >= share * (n - 1) - 1e-9)
+        return F.struct(n.alias("n"), k.alias("k"), long.alias("long"), F.when(fits, F.concat(x["found"], F.array(long))).otherwise(x["found"]).alias("found"))
+
+    def begin(u: Column, i: Column) -> Column:
         # every sentence left has a word, so a run of more is too long
-        return F.aggregate(F.slice(units, i, most + 1), start, step, lambda x: x["found"])
+        rest = F.slice(units, i + 1, most + 1)
+        return F.struct(rest.alias("units"), F.when(u["k"] > 0, F.aggregate(rest, start, step, lambda x: x["found"])).alias("ends"))
 
-    def run(units: Column, i: Column, long: Column) -> Column:
-        part = F.slice(units, i, long)
-        notice = F.regexp_replace(F.array_join(part["piece"], ""), r"^\s+|\s+$", "")
-        first, last = F.element_at(part, 1)["at"], F.element_at(part, -1)["at"]
-        return F.struct(F.floor(first / _LINE).cast("int").alias("line"), notice.alias("notice"), F.flatten(part["words"]).alias("words"), first.alias("first"), last.alias("last"), F.lit(True).alias("run"))
+    return F.filter(F.transform(F.slice(units, 1, most), begin), lambda x: F.size(x["ends"]) > 0)
 
-    units = F.filter(F.transform(F.flatten(F.transform(F.split("text", "\n"), sentences)), counted), lambda u: u["n"] > 0)
-    # the inner transform gives the array a name, so that it is worked out once
-    found = F.transform(F.array(units), lambda us: F.flatten(F.transform(us, lambda u, i: F.when(u["k"] > 0, F.transform(ends(us, i + 1), lambda long: run(us, i + 1, long))).otherwise(F.array()))))
-    return F.flatten(found)
+
+def _run(units: Column, long: Column) -> Column:
+    """The run of the first ``long`` sentences."""
+    part = F.slice(units, 1, long)
+    first, last = F.element_at(part, 1)["at"], F.element_at(part, -1)["at"]
+    line = F.floor(first / _LINE).cast("int")
+    return F.struct(line.alias("line"), F.array_join(part["piece"], "").alias("notice"), F.flatten(part["words"]).alias("words"), first.alias("first"), last.alias("last"), F.lit(True).alias("run"))
 
 
 def find_licenses(docs: DataFrame, at_least: float = 0.8, templates: list[tuple[str, str]] | None = None) -> DataFrame:
@@ -156,8 +164,13 @@ def find_licenses(docs: DataFrame, at_least: float = 0.8, templates: list[tuple[
     lines = texts_of(docs).select("doc_id", "text", F.explode(F.array(each)).alias("lines"))
     words = F.flatten("lines.words")
     whole = F.array(F.struct(F.lit(0).alias("line"), F.col("text").alias("notice"), words.alias("words"), *place(F.lit(0), F.lit((1 << 63) - 1))))
-    runs = F.when(F.arrays_overlap(words, F.array(*map(F.lit, _needed(wordings, share)))), _runs(F.array(*map(F.lit, vocabulary)), share, most)).otherwise(F.array())
-    parts = lines.select("doc_id", F.explode(F.concat(F.when(F.size("lines") > 1, F.concat("lines", whole)).otherwise(F.col("lines")), runs)).alias("part"))
+    runs = F.when(F.arrays_overlap(words, F.array(*map(F.lit, _needed(wordings, share)))), _stretches(F.array(*map(F.lit, vocabulary)), most)).otherwise(F.array())
+    own = F.transform(F.when(F.size("lines") > 1, F.concat("lines", whole)).otherwise(F.col("lines")), lambda x: F.struct(x.alias("part"), F.lit(None).alias("units")))
+    parts = lines.select("doc_id", F.explode(F.concat(own, F.transform(runs, lambda x: F.struct(F.lit(None).alias("part"), x.alias("units"))))).alias("x"))
+    # the runs of a text can be thousands of times as large as the text, so they are put together for one start at a time
+    parts = parts.select("doc_id", "x.part", F.explode_outer(_starts(F.col("x.units"), share, most)).alias("start"))
+    found = F.when(F.col("part").isNotNull(), F.array("part")).otherwise(F.transform("start.ends", lambda long: _run(F.col("start.units"), long)))
+    parts = parts.select("doc_id", F.explode(found).alias("part"))
     parts = parts.select("doc_id", "part.*", (F.size("part.words") - 1).alias("size")).where("size > 0")
     # k different words make at most k * k different pairs, and this many pairs must be shared
     least = share * F.col("size")
@@ -167,6 +180,7 @@ def find_licenses(docs: DataFrame, at_least: float = 0.8, templates: list[tuple[
     # the templates are a short list that the caller gives, so they fit into every task
     near = parts.join(F.broadcast(known), "size").withColumn("shared", F.size(F.array_intersect("pairs", "own")))
     near = near.withColumn("dice", 2 * F.col("shared") / (F.col("size") + F.col("own_size"))).where(F.col("dice") >= at_least)
+    near = near.withColumn("notice", F.when(F.col("run"), F.regexp_replace("notice", r"^\s+|\s+$", "")).otherwise(F.col("notice")))
     best = F.min_by("license", F.struct(-F.col("dice"), F.col("license")))
     found = near.groupBy("doc_id", "line", "notice", "first", "last", "run").agg(best.alias("license"), F.max("dice").alias("dice"))
     row = F.struct("run", (-F.col("dice")).alias("order"), "first", "last", "line", "notice", "license", "dice")

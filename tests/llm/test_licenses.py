@@ -5,7 +5,9 @@ from __future__ import annotations
 import re
 import textwrap
 
-from paytrail.llm.licenses import TEMPLATES, find_licenses
+from pyspark.sql import functions as F
+
+from paytrail.llm.licenses import TEMPLATES, _starts, _stretches, find_licenses
 from tests.llm.support import ODD_TEXTS, documents
 
 
@@ -49,5 +51,15 @@ def test_notices_over_several_lines_and_inside_a_line(spark):
     assert got[0, 3, "GPL-3.0"] == header and got[1, 1, "MIT"] == "Released under the MIT License."
 
 
+def test_runs_of_a_text_are_not_held_at_once(spark):
+    # made up for the test: short lines with words of a licence, where runs begin at each line
+    lines, most = ["the", "software", "is", "any"] * 100, 20
+    stretches = documents(spark, ["\n".join(lines)]).select(F.explode(_stretches(F.array(*map(F.lit, lines[:4])), most)).alias("units"))
+    rows = stretches.select(F.size("units").alias("held"), _starts(F.col("units"), 0.5, most).alias("starts")).collect()
+    assert len(rows) == 20 and max(r.held for r in rows) == 2 * most
+    runs = sorted((x.units[0].at, long) for r in rows for x in r.starts for long in x.ends)
+    assert runs == [(i << 32, n) for i in range(1, 401) for n in range(2, most + 2) if i + n <= 401]
+
+
 def test_no_documents(spark):
     assert find_licenses(documents(spark, [])).count() == 0
