@@ -11,6 +11,7 @@ doubles it.  Folders of replaced saves stay until their owner removes them.
 from __future__ import annotations
 
 import datetime as dt
+import threading
 import uuid
 from collections.abc import Sequence
 from typing import NamedTuple
@@ -149,6 +150,7 @@ class HistoryStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._publishing = threading.Lock()
 
     def path(self, table: str) -> str:
         return f"{self.root}/{table}"
@@ -168,12 +170,14 @@ class HistoryStore:
 
         The catalog gets one new file, so a job that stops before or while it is
         written leaves every table as it was.  A save without rows clears its month.
+        Threads that share a store publish one after the other.
         """
         if not saves:
             return
-        last = self._entries().agg(F.max("number")).first()[0] or 0
-        rows = [(s.table_name, s.month_label, s.rows, _aware(s.saved_at), s.save, last + 1) for s in saves]
-        self.spark.createDataFrame(rows, _ENTRY_SCHEMA).coalesce(1).write.mode("append").parquet(self.path(CATALOG_TABLE))
+        with self._publishing:
+            last = self._entries().agg(F.max("number")).first()[0] or 0
+            rows = [(s.table_name, s.month_label, s.rows, _aware(s.saved_at), s.save, last + 1) for s in saves]
+            self.spark.createDataFrame(rows, _ENTRY_SCHEMA).coalesce(1).write.mode("append").parquet(self.path(CATALOG_TABLE))
 
     def save(self, df: DataFrame, table: str, month: str, saved_at: dt.datetime) -> int:
         """Replace ``month`` of ``table`` with ``df``'s rows, log it and return how many were written."""

@@ -5,6 +5,7 @@ from __future__ import annotations
 import dataclasses
 import datetime as dt
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import functions as F
@@ -176,3 +177,12 @@ def test_shared_pass_without_checkpoint_folder(spark, small, monkeypatch):
     lazy = P.month_and_all_months(reports)
     for a, b in zip(with_folder, lazy):
         assert sorted(rows_of_spark(a), key=str) == sorted(rows_of_spark(b), key=str)
+
+
+def test_threads_publish_one_after_the_other(spark, scratch):
+    store = H.HistoryStore(spark, f"{scratch}/shared")
+    months = ["January 2026", "February 2026", "March 2026"]
+    saves = [H.Save(H.SALES_TABLE, m, 1, H.close_time(m), m) for m in months]
+    with ThreadPoolExecutor(3) as pool:
+        list(pool.map(lambda s: store.publish([s]), saves))
+    assert sorted(r["number"] for r in store._entries().collect()) == [1, 2, 3]
