@@ -160,9 +160,10 @@ class HistoryStore:
 
         Rows are stamped with the month and save time.
         """
-        stamped = stamp_snapshot(sanitize_columns(df.drop("month_label", "saved_at")), month, saved_at)
         save, seen = uuid.uuid4().hex, Observation(f"save_{table}")
-        stamped.observe(seen, F.count(F.lit(1)).alias("rows")).write.partitionBy("month_label").parquet(f"{self.path(table)}/save={save}")
+        # counted before they are stamped: Spark then sees that all rows have one month, and doesn't sort them by it
+        counted = sanitize_columns(df.drop("month_label", "saved_at")).observe(seen, F.count(F.lit(1)).alias("rows"))
+        stamp_snapshot(counted, month, saved_at).write.partitionBy("month_label").parquet(f"{self.path(table)}/save={save}")
         return Save(table, month, int(seen.get["rows"]), saved_at, save)
 
     def publish(self, saves: Sequence[Save]) -> None:
