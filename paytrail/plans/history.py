@@ -35,7 +35,7 @@ from paytrail.plans.ledger import (
     ledger_sql_ctes,
     order_base,
 )
-from paytrail.plans.order_sums import first_sales, ledger_from_sums, order_sums
+from paytrail.plans.order_sums import ledger_from_sums, ledger_of_sold, order_sums
 from paytrail.session import checkpoint_root, has_checkpoint_dir
 from paytrail.sources import history as H
 from paytrail.sources.reports import ReportSet
@@ -257,12 +257,11 @@ def monthly_close(
 
     Only lines whose ``report_month`` is ``month`` are used.  All six tables of
     the month are replaced at once, when everything is written; a table
-    without lines then has none for the month.  The ledger is built from the
-    reports as stored.
+    without lines then has none for the month.  The ledger is built from what
+    the reports as stored add up to for each order.
     """
     saves = _stage_reports(reports.for_month(month), month, saved_at, store)
-    ledger = build_ledger(*_staged(saves, store).tables())
-    saves.append(store.stage(ledger, H.LEDGER_TABLE, month, saved_at))
+    saves.append(store.stage(ledger_of_sold(_staged_sums(saves, store)), H.LEDGER_TABLE, month, saved_at))
     store.publish(saves)
     return [(s.table_name, s.month_label, s.rows) for s in saves if s.rows and s.table_name != H.SUMS_TABLE]
 
@@ -279,6 +278,10 @@ def _staged(saves: list[H.Save], store: H.HistoryStore) -> ReportSet:
     return ReportSet(*(store.open(s.table_name, [s.save] if s.rows else []) for s in saves[:5]))
 
 
+def _staged_sums(saves: list[H.Save], store: H.HistoryStore) -> DataFrame:
+    return store.open(H.SUMS_TABLE, [saves[5].save] if saves[5].rows else [])
+
+
 def close_all_so_far(reports: ReportSet, month: str, saved_at: dt.datetime, store: H.HistoryStore) -> DataFrame:
     """Save a month's reports and the ledger of every order sold up to then, against all payments up to then.
 
@@ -289,10 +292,10 @@ def close_all_so_far(reports: ReportSet, month: str, saved_at: dt.datetime, stor
     """
     saves = _stage_reports(reports, month, saved_at, store)
     earlier = [m for m in store.months(H.SUMS_TABLE) if H.month_start(m) < H.month_start(month)]
-    sums = store.open(H.SUMS_TABLE, [saves[5].save] if saves[5].rows else [])
+    sums = _staged_sums(saves, store)
     if earlier:
         sums = sums.unionByName(store.scan(H.SUMS_TABLE, earlier))
-    ledger = ledger_from_sums(first_sales(sums), sums)
+    ledger = ledger_of_sold(sums)
     if closed := [m for m in store.months(H.CLOSED_TABLE) if m in earlier]:
         before = store.scan(H.CLOSED_TABLE, closed[-1:]).select("order_id", F.col("payment_status").alias("previous_status"))
         ledger = ledger.join(before, "order_id", "left")

@@ -44,18 +44,27 @@ def order_sums(reports: ReportSet) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def first_sales(sums: DataFrame) -> DataFrame:
-    """Each sold order with its first sales line over all months of ``sums``."""
+def _paid() -> dict[str, str]:
+    """What the rows of an order add up to in the payment and return reports, by column."""
+    found = {f"{p}_{c}": f"sum({c}) FILTER (WHERE source = '{s}')" for p, s in (("f", "pg_forward"), ("r", "pg_reverse")) for c in _SUMS}
+    for name, source in (("rto", "rto_report"), ("rt", "rt_report")):
+        found[f"{name}_value"] = f"max_by(value, line_no) FILTER (WHERE source = '{source}')"
+        found[f"_in_{name}"] = f"count_if(source = '{source}') > 0"
+    return found
+
+
+def ledger_of_sold(sums: DataFrame) -> DataFrame:
+    """The order ledger of every order with a sale in ``sums``, from one pass over them.
+
+    An order's sale is its first sales line over all months of ``sums``.
+    """
     fields = f"struct(value AS seller_price, {', '.join(_TEXTS)})"
-    sold = sums.where("source = 'sales_sheet'").groupBy("order_id").agg(F.expr(f"min_by({fields}, line_no)").alias("first"))
-    return sold.select("order_id", "first.*")
+    found = {"first": f"min_by({fields}, line_no) FILTER (WHERE source = 'sales_sheet')", "_sold": "count_if(source = 'sales_sheet') > 0"}
+    orders = sums.groupBy("order_id").agg(*[F.expr(e).alias(n) for n, e in (found | _paid()).items()])
+    return ledger_from_parts(orders.where("_sold").select("*", "first.*"))
 
 
 def ledger_from_sums(sold: DataFrame, sums: DataFrame) -> DataFrame:
     """The order ledger of the ``sold`` orders over all payments and returns in ``sums``."""
-    found = {f"{p}_{c}": f"sum({c}) FILTER (WHERE source = '{s}')" for p, s in (("f", "pg_forward"), ("r", "pg_reverse")) for c in _SUMS}
-    for name, source in (("rto", "rto_report"), ("rt", "rt_report")):
-        found[f"{name}_value"] = f"max_by(value, line_no) FILTER (WHERE source = '{source}')"
-        found[f"_in_{name}"] = f"count_if(source = '{source}') > 0"
-    paid = sums.where("source <> 'sales_sheet'").groupBy("order_id").agg(*[F.expr(e).alias(n) for n, e in found.items()])
+    paid = sums.where("source <> 'sales_sheet'").groupBy("order_id").agg(*[F.expr(e).alias(n) for n, e in _paid().items()])
     return ledger_from_parts(sold.join(paid, "order_id", "left"))

@@ -186,3 +186,17 @@ def test_threads_publish_one_after_the_other(spark, scratch):
     with ThreadPoolExecutor(3) as pool:
         list(pool.map(lambda s: store.publish([s]), saves))
     assert sorted(r["number"] for r in store._entries().collect()) == [1, 2, 3]
+
+
+def test_a_close_reads_the_reports_once_for_its_ledger(spark, small, tmp_path, monkeypatch):
+    reports = load_report_set(spark, small)
+    store = H.HistoryStore(spark, str(tmp_path / "history"))
+    stage, read = store.stage, {}
+
+    def noting(df, table, month, saved_at):
+        read[table] = df.inputFiles()
+        return stage(df, table, month, saved_at)
+
+    monkeypatch.setattr(store, "stage", noting)
+    P.monthly_close(reports, "March 2026", _close("March 2026"), store)
+    assert read[H.LEDGER_TABLE] and all(f"/{H.SUMS_TABLE}/" in f for f in read[H.LEDGER_TABLE])
