@@ -36,6 +36,7 @@ _NS = {
     "r": "http://schemas.openxmlformats.org/officeDocument/2006/relationships",
     "pr": "http://schemas.openxmlformats.org/package/2006/relationships",
 }
+_ROW, _CELL, _INLINE, _TEXT, _VALUE = (f"{{{_NS['m']}}}{tag}" for tag in ("row", "c", "is", "t", "v"))
 _CELL_REF = re.compile(r"^([A-Z]+)([0-9]+)$")
 
 
@@ -76,9 +77,13 @@ def _shared_strings(z: zipfile.ZipFile) -> list[str]:
 def _cell_text(cell: ET.Element, shared: list[str]) -> str | None:
     kind = cell.get("t")
     if kind == "inlineStr":
-        node = cell.find("m:is", _NS)
-        return None if node is None else "".join(t.text or "" for t in node.iter(f"{{{_NS['m']}}}t"))
-    value = cell.find("m:v", _NS)
+        node = cell.find(_INLINE)
+        if node is None:
+            return None
+        if len(node) == 1 and node[0].tag == _TEXT and not len(node[0]):
+            return node[0].text or ""
+        return "".join(t.text or "" for t in node.iter(_TEXT))
+    value = cell.find(_VALUE)
     if value is None or value.text is None:
         return None
     if kind == "s":
@@ -93,20 +98,24 @@ def sheet_rows(content: bytes) -> Iterator[list[str | None]]:
     with zipfile.ZipFile(io.BytesIO(content)) as z:
         shared = _shared_strings(z)
         part = _first_sheet_part(z)
+        places: dict[str, int] = {}  # of the columns seen, by their letters
         with z.open(part) as fh:
             for _, elem in ET.iterparse(fh, events=("end",)):
-                if elem.tag != f"{{{_NS['m']}}}row":
+                if elem.tag != _ROW:
                     continue
-                values: dict[int, str | None] = {}
+                values: list[str | None] = []
                 next_col = 0
-                for cell in elem.findall("m:c", _NS):
-                    ref = cell.get("r")
-                    match = _CELL_REF.match(ref) if ref else None
-                    col = column_index(match.group(1)) if match else next_col
+                for cell in elem.iterfind(_CELL):
+                    ref = cell.get("r", "")
+                    letters = ref.rstrip("0123456789")
+                    if letters not in places and _CELL_REF.match(ref):
+                        places[letters] = column_index(letters)
+                    col = places[letters] if letters != ref and letters in places else next_col
+                    if col >= len(values):
+                        values.extend([None] * (col + 1 - len(values)))
                     values[col] = _cell_text(cell, shared)
                     next_col = col + 1
-                width = max(values) + 1 if values else 0
-                yield [values.get(i) for i in range(width)]
+                yield values
                 elem.clear()
 
 
@@ -202,8 +211,8 @@ def _decode_bound(places: dict[str, tuple[tuple[str, ...], int | None]]):
                 at = [S.place_of(header, *place) for place in places.values()]
                 filled = ((i, row) for i, row in enumerate(rows, start=1) if any(row))
                 while some := list(islice(filled, 10_000)):
-                    records = [[(row[k] or None) if k is not None and k < len(row) else None for k in at] + [path, i] for i, row in some]
-                    yield pd.DataFrame(records, columns=[*places, "_source_file", "_sheet_row"], dtype=object)
+                    cells = {c: [(row[k] or None) if k is not None and k < len(row) else None for _, row in some] for c, k in zip(places, at)}
+                    yield pd.DataFrame(cells | {"_source_file": path, "_sheet_row": [i for i, _ in some]}, dtype=object)
 
     return run
 
