@@ -35,7 +35,7 @@ from paytrail.plans.ledger import (
     ledger_sql_ctes,
     order_base,
 )
-from paytrail.plans.order_sums import ledger_from_sums, ledger_of_sold, order_sums
+from paytrail.plans.order_sums import ledger_from_sums, ledger_of_month, ledger_of_sold, order_sums
 from paytrail.session import checkpoint_root, has_checkpoint_dir
 from paytrail.sources import history as H
 from paytrail.sources.reports import ReportSet
@@ -261,7 +261,7 @@ def monthly_close(
     the reports as stored add up to for each order.
     """
     saves = _stage_reports(reports.for_month(month), month, saved_at, store)
-    saves.append(store.stage(ledger_of_sold(_staged_sums(saves, store)), H.LEDGER_TABLE, month, saved_at))
+    saves.append(store.stage(ledger_of_month(_staged_sums(saves, store)), H.LEDGER_TABLE, month, saved_at))
     store.publish(saves)
     return [(s.table_name, s.month_label, s.rows) for s in saves if s.rows and s.table_name != H.SUMS_TABLE]
 

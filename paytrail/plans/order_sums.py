@@ -64,6 +64,16 @@ def ledger_of_sold(sums: DataFrame) -> DataFrame:
     return ledger_from_parts(orders.where("_sold").select("*", "first.*"))
 
 
+def ledger_of_month(sums: DataFrame) -> DataFrame:
+    """The order ledger of one month's sums, which have one row for each report and order.
+
+    An order then has one sale, which is joined to what its other rows add up
+    to; those are numbers, so Spark adds them up without sorting.
+    """
+    sold = sums.where("source = 'sales_sheet'").select("order_id", F.col("value").alias("seller_price"), *_TEXTS)
+    return ledger_from_sums(sold, sums)
+
+
 def ledger_from_sums(sold: DataFrame, sums: DataFrame) -> DataFrame:
     """The order ledger of the ``sold`` orders over all payments and returns in ``sums``."""
     paid = sums.where("source <> 'sales_sheet'").groupBy("order_id").agg(*[F.expr(e).alias(n) for n, e in _paid().items()])

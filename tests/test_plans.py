@@ -42,6 +42,15 @@ def test_packet_matching_uses_equi_joins(spark, sf0001):
     assert plan.count("LeftAnti") == 2 and "FullOuter" not in plan
 
 
+def test_a_months_ledger_adds_up_without_sorting(spark, sf0001):
+    from paytrail.plans.order_sums import ledger_of_month, ledger_of_sold, order_sums
+
+    sums = order_sums(load_report_set(spark, sf0001).for_month("March 2026")).localCheckpoint()
+    ledger = ledger_of_month(sums)
+    assert "SortAggregate" not in _plan(ledger)
+    assert sorted(map(str, ledger.collect())) == sorted(map(str, ledger_of_sold(sums).collect()))
+
+
 def test_results_survive_repartitioning(spark, sf0001):
     r = load_report_set(spark, sf0001)
     from paytrail.plans.ledger import order_settlement
