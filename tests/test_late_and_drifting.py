@@ -33,6 +33,8 @@ def test_a_batch_that_reruns_after_compaction_loses_nothing(spark, scratch):
     last = spark.createDataFrame([("c", 2)], schema)
     changelog.write_batch(last, path, 1)
     assert changelog.compact(spark, path, ["k"]) == 1 == changelog.compact(spark, path, ["k"])
+    full = changelog.latest_row(spark, path, ["k"])
+    assert "Aggregate" not in full._jdf.queryExecution().toString() and full.count() == 3
     changelog.write_batch(last, path, 1)
     changelog.write_batch(spark.createDataFrame([("a", 3)], schema), path, 2)
     assert sorted(map(tuple, changelog.latest_row(spark, path, ["k"]).collect())) == [("a", 3), ("b", 1), ("c", 2)]
